@@ -57,10 +57,9 @@ def bar_adjustments(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """
     order = [F.col(c) for c in ("date", "kind", "category", "c1", "c2", "c3", "c4", "load_order")]
     w = Window.partitionBy("symbol").orderBy(*order)
-    dup = (
-        (F.col("kind") == BAR)
-        & (F.lag("kind").over(w) == BAR)
-        & (F.lag("date").over(w) == F.col("date"))
+    dup = F.coalesce(
+        (F.col("kind") == BAR) & (F.lag("kind").over(w) == BAR) & (F.lag("date").over(w) == F.col("date")),
+        F.lit(False),
     )
     rows = _timeline(bars, actions).withColumn("dup", dup).where(~F.col("dup"))
 
