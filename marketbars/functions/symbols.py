@@ -93,3 +93,17 @@ def market_prefix(market_id: Column | str, default: str | None = None) -> Column
 def is_symbol(text: Column | str) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     return t.rlike(SYMBOL_PATTERN)
+
+
+def class_sql(symbol_sql: str) -> str:
+    """The class rule as a SQL CASE expression (longest prefix first), for reference SQL."""
+    rules = sorted(((m + p, c) for m, p, c in CLASS_RULES), key=lambda r: -len(r[0]))
+    whens = " ".join(f"WHEN starts_with({symbol_sql}, '{pre}') THEN '{c}'" for pre, c in rules)
+    return f"(CASE WHEN length({symbol_sql}) < 3 THEN '{UNKNOWN}' {whens} ELSE '{UNKNOWN}' END)"
+
+
+def resolve_sql(code_sql: str) -> str:
+    """Bare code to symbol as a SQL expression (stock, etf and bstock rules only)."""
+    rules = sorted(((p, m) for m, p, c in CLASS_RULES if c in (STOCK, ETF, BSTOCK)), key=lambda r: -len(r[0]))
+    whens = " ".join(f"WHEN starts_with({code_sql}, '{p}') THEN '{m}' || {code_sql}" for p, m in rules)
+    return f"(CASE {whens} END)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import yyyymmdd_to_date
-from marketbars.functions.symbols import resolve_code
+from marketbars.functions.symbols import resolve_code, resolve_sql
 
 # Category 1 moves the previous close (ex-rights / ex-dividend); category 11 is a
 # split or consolidation whose ratio is c3; these change the share capital.
@@ -159,3 +159,13 @@ def ordered_actions(actions: DataFrame, symbol: str | None = None) -> DataFrame:
     """All actions, or one symbol's, in (symbol, date) order."""
     df = actions if symbol is None else actions.where(F.col("symbol") == symbol)
     return df.orderBy("symbol", "date", "category", "c1", "c2", "c3", "c4")
+
+
+# Reference SQL (DuckDB): the actions table from the clear-text records.
+ACTIONS_SQL = (
+    "WITH r AS (SELECT category::BIGINT AS category, " + resolve_sql("code") + " AS symbol, "
+    "date_raw // 10000 AS y, (date_raw % 10000) // 100 AS m, date_raw % 100 AS d, "
+    "c1::DOUBLE AS c1, c2::DOUBLE AS c2, c3::DOUBLE AS c3, c4::DOUBLE AS c4 FROM action_records) "
+    "SELECT category, symbol, (make_date(y::BIGINT, m::BIGINT, 1) + to_days((d - 1)::INTEGER))::DATE AS date, "
+    "c1, c2, c3, c4 FROM r WHERE symbol IS NOT NULL AND m BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31 AND y >= 1"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.symbols import class_sql as symbol_class_sql
 from marketbars.functions.symbols import market_prefix, symbol_class
 
 NAMED_CLASSES = ("stock", "bstock", "etf", "index")
@@ -91,3 +92,33 @@ def listing_coverage(classes: DataFrame, names: DataFrame) -> DataFrame:
         F.coalesce("in_names", F.lit(False)).alias("in_names"),
         F.coalesce("bar_class", "name_class").alias("class"),
     )
+
+
+# Reference SQL (DuckDB) for the builders above.
+_MARKET_SQL = "CASE market WHEN 0 THEN 'sz' WHEN 1 THEN 'sh' WHEN 2 THEN 'bj' END"
+_TRIM_SQL = "regexp_replace({0}, '^[\\s\\x{{3000}}]+|[\\s\\x{{3000}}]+$', '', 'g')"
+
+SYMBOL_NAMES_SQL = (
+    "WITH r AS (SELECT (" + _MARKET_SQL + ") || code AS symbol, " + _TRIM_SQL.format("name") + " AS name "
+    "FROM symbol_listings WHERE market IN (0, 1, 2) AND trim(code) <> '') "
+    "SELECT symbol, name, " + symbol_class_sql("symbol") + " AS class FROM r "
+    "WHERE " + symbol_class_sql("symbol") + " IN ('stock', 'bstock', 'etf', 'index')"
+)
+
+BLOCK_INFO_SQL = (
+    "WITH r AS (SELECT coalesce(" + _MARKET_SQL + ", 'sh') || code AS block_code, list_type, position, name "
+    "FROM block_listings WHERE list_type IN (3, 4, 5, 7, 8, 9)), "
+    "f AS (SELECT DISTINCT ON (block_code) * FROM r ORDER BY block_code, list_type, position) "
+    "SELECT CASE list_type WHEN 3 THEN 'concept' WHEN 4 THEN 'style' WHEN 5 THEN 'region' "
+    "ELSE 'tdx_research' END AS block_type, " + _TRIM_SQL.format("name") + " AS block_name, "
+    "block_code AS block_symbol, block_code, '' AS parent_code, "
+    "CASE list_type WHEN 8 THEN 2 WHEN 9 THEN 3 ELSE 1 END::BIGINT AS block_level FROM f"
+)
+
+BLOCK_MEMBERS_SQL = (
+    "WITH b AS (SELECT DISTINCT ON (code) code, coalesce(" + _MARKET_SQL + ", 'sh') || code AS full_code "
+    "FROM block_listings WHERE list_type IN (3, 4, 5, 7, 8, 9) ORDER BY code, list_type, position) "
+    "SELECT DISTINCT (" + _MARKET_SQL.replace("CASE market", "CASE m.market") + ") || m.code AS stock_symbol, "
+    "b.full_code AS block_code FROM block_members m JOIN b ON b.code = m.block_code "
+    "WHERE m.market IN (0, 1, 2)"
+)

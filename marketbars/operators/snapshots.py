@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import round_half_away, to_f32
-from marketbars.functions.symbols import price_divisor
+from marketbars.functions.symbols import class_sql, price_divisor
 
 # Position of appended rows in load order: after every record a bar file can hold.
 APPENDED_LOAD_ORDER = 1 << 40
@@ -65,3 +65,18 @@ def new_bars_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("_latest").isNull() | (F.col("date") > F.col("_latest")))
         .drop("_latest")
     )
+
+
+# Reference SQL (DuckDB): one day's snapshot pairs to bars.
+SNAPSHOT_BARS_SQL = (
+    "WITH c AS (SELECT market, date, seq, position, market || rtrim(code) AS symbol FROM snapshot_codes "
+    "WHERE trim(code) <> ''), "
+    "q AS (SELECT DISTINCT ON (market, date, seq) * FROM snapshot_quotes), "
+    "j AS (SELECT c.symbol, c.date, c.position, q.*, "
+    "CASE WHEN " + class_sql("c.symbol") + " IN ('etf', 'bstock') THEN 1000.0 ELSE 100.0 END AS dv "
+    "FROM c JOIN q ON c.market = q.market AND c.date = q.date AND c.seq = q.seq "
+    "WHERE NOT (q.volume = 0 AND q.amount = 0) AND q.open > 0 AND q.close > 0), "
+    "f AS (SELECT DISTINCT ON (symbol, date) * FROM j ORDER BY symbol, date, position) "
+    "SELECT symbol, round(open * dv) / dv AS open, round(high * dv) / dv AS high, round(low * dv) / dv AS low, "
+    "round(close * dv) / dv AS close, amount::FLOAT::DOUBLE AS amount, volume::BIGINT AS volume, date FROM f"
+)

@@ -156,3 +156,52 @@ def heavy_hitters(clean: DataFrame, share: float = 0.05) -> DataFrame:
     return with_total.where(F.col("est_ticks") >= F.lit(share) * F.col("day_ticks")).select(
         "date", "symbol", "est_ticks"
     )
+
+
+# Reference SQL (DuckDB, landed tables registered as views by name), used to test
+# the queries above with an independent engine.
+_CLEAN_TICKS_CTE = """
+WITH t AS (
+    SELECT DISTINCT ON (seq) symbol, ts, seq, price, volume
+    FROM ticks WHERE price IS NOT NULL AND volume IS NOT NULL
+)"""
+
+CLEAN_TICKS_SQL = _CLEAN_TICKS_CTE + "\nSELECT symbol, ts, seq, price, volume FROM t"
+
+MINUTE_BARS_SQL = _CLEAN_TICKS_CTE + """
+SELECT symbol,
+       first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, seq) AS close, sum(price * volume) AS amount,
+       sum(volume)::BIGINT AS volume, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS datetime
+FROM t GROUP BY symbol, date_trunc('minute', ts)"""
+
+FIVE_MINUTE_BARS_SQL = """
+WITH m AS (""" + MINUTE_BARS_SQL + """),
+e AS (SELECT *, datetime + to_minutes(((5 - minute(datetime) % 5) % 5)::BIGINT) AS e FROM m)
+SELECT symbol, e AS datetime, first(open ORDER BY datetime) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY datetime) AS close, sum(amount) AS amount, sum(volume)::BIGINT AS volume
+FROM e GROUP BY symbol, e"""
+
+TICK_DAILY_VWAP_SQL = _CLEAN_TICKS_CTE + """
+SELECT symbol, ts::DATE AS date,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap,
+       sum(volume)::BIGINT AS volume, count(*)::BIGINT AS ticks, min(ts) AS first_ts, max(ts) AS last_ts
+FROM t GROUP BY symbol, ts::DATE"""
+
+INTRADAY_VOLUME_PROFILE_SQL = """
+WITH m AS (""" + MINUTE_BARS_SQL + """),
+p AS (SELECT symbol, strftime(datetime, '%H:%M') AS time_of_day, count(*)::BIGINT AS days,
+             sum(volume)::BIGINT AS volume FROM m GROUP BY ALL)
+SELECT symbol, time_of_day, days, volume,
+       CASE WHEN sum(volume) OVER (PARTITION BY symbol) <> 0
+            THEN volume / sum(volume) OVER (PARTITION BY symbol) END AS share
+FROM p"""
+
+ACTIVE_SYMBOLS_SQL = _CLEAN_TICKS_CTE + """
+SELECT date_trunc('minute', ts) + INTERVAL 1 MINUTE AS datetime, count(DISTINCT symbol)::BIGINT AS active_symbols
+FROM t GROUP BY 1"""
+
+HEAVY_HITTERS_SQL = _CLEAN_TICKS_CTE + """,
+c AS (SELECT ts::DATE AS date, symbol, count(*)::BIGINT AS est_ticks FROM t GROUP BY ALL),
+n AS (SELECT *, sum(est_ticks) OVER (PARTITION BY date) AS day_ticks FROM c)
+SELECT date, symbol, est_ticks FROM n WHERE est_ticks >= 0.05 * day_ticks"""

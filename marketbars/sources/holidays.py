@@ -43,3 +43,20 @@ def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     """Holidays from a landed text file (one line per row)."""
     text = spark.read.text(path).select(F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     return parse_holiday_lines(text)
+
+
+# Reference SQL (DuckDB) for the parse above.
+HOLIDAYS_SQL = """
+WITH l AS (
+    SELECT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS line FROM holiday_lines
+), u AS (
+    SELECT list_filter(list_transform(string_split(substr(line, instr(line, '=') + 1), ','),
+                                      lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') AS items
+    FROM l WHERE starts_with(line, 'Y') AND contains(line, '=')
+), i AS (
+    SELECT items[1] AS year, unnest(items[2:]) AS mmdd FROM u WHERE len(items) >= 1
+)
+SELECT try_strptime(year || '-' || mmdd[1:2] || '-' || mmdd[3:4], '%Y-%m-%d')::DATE AS date
+FROM i
+WHERE length(mmdd) = 4 AND regexp_full_match(mmdd, '[0-9]{4}') AND regexp_full_match(year, '[0-9]{4}')
+  AND try_strptime(year || '-' || mmdd[1:2] || '-' || mmdd[3:4], '%Y-%m-%d') IS NOT NULL"""
