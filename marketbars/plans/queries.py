@@ -415,3 +415,96 @@ def approx_active_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
     return ticks.heavy_hitters(_clean_ticks(spark, root))
+
+
+# -- jobs and streams, each on a fresh warehouse under the shared folder ----------------
+
+def _fresh_warehouse(spark: SparkSession, name: str):
+    from marketbars.session import scratch_path
+    from marketbars.sinks.warehouse import Warehouse
+
+    return Warehouse(spark, scratch_path(spark, name))
+
+
+def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Run the full load into a new warehouse and return its daily bars table."""
+    from marketbars.plans.jobs import init_warehouse as run
+
+    wh = _fresh_warehouse(spark, "init-warehouse")
+    run(spark, Landed(spark, root).day_files, wh)
+    return wh.read("raw_kline_daily").select(*BAR_COLUMNS)
+
+
+def _refresh_inputs(landed: Landed):
+    from marketbars.plans.jobs import RefreshInputs
+
+    return RefreshInputs(
+        snapshot_codes=landed.snapshot_codes, snapshot_quotes=landed.snapshot_quotes,
+        action_records=landed.action_records, holiday_lines=landed.holiday_lines,
+        symbol_listings=landed.symbol_listings, block_listings=landed.block_listings,
+        block_members=landed.block_members,
+    )
+
+
+def daily_refresh(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -> DataFrame:
+    """Full load, then the daily refresh for ``today``; returns the daily bars table."""
+    from marketbars.plans.jobs import daily_refresh as refresh, init_warehouse as load
+
+    landed = Landed(spark, root)
+    wh = _fresh_warehouse(spark, "daily-refresh")
+    load(spark, landed.day_files, wh)
+    refresh(spark, _refresh_inputs(landed), wh, today)
+    return wh.read("raw_kline_daily").select(*BAR_COLUMNS)
+
+
+def update_minute_bars(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -> DataFrame:
+    """Minute bars appended to an empty minute table for ``today``."""
+    from marketbars.plans.jobs import update_minute_bars as update
+
+    wh = _fresh_warehouse(spark, "minute-update")
+    update(Landed(spark, root).ticks, wh, today)
+    return wh.read("raw_kline_1min")
+
+
+def stream_daily_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Full load, then the landed snapshot codes as a stream; returns the appended bars."""
+    from marketbars.plans.jobs import init_warehouse as load
+    from marketbars.session import scratch_path
+    from marketbars.streaming.daily_updates import appended_rows, stream_daily_updates as run
+
+    landed = Landed(spark, root)
+    wh = _fresh_warehouse(spark, "stream-daily")
+    load(spark, landed.day_files, wh)
+    run(spark, root, landed.snapshot_quotes, wh, scratch_path(spark, "stream-daily-checkpoint"),
+        file_filter="snapshot_codes.parquet")
+    return appended_rows(wh).select(*BAR_COLUMNS)
+
+
+def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The tick table as a stream into an empty minute table; returns the table."""
+    from marketbars.session import scratch_path
+    from marketbars.streaming.minute_bars import MinuteBarStream
+
+    wh = _fresh_warehouse(spark, "stream-minute")
+    MinuteBarStream(spark, wh, scratch_path(spark, "stream-minute-checkpoint")).run(
+        root, file_filter="ticks.parquet")
+    return wh.read("raw_kline_1min")
+
+
+def write_day_files(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes that the daily snapshot update appends to each symbol's .day file."""
+    from marketbars.sinks.day_files import day_file_appends
+
+    d = _derived(spark, root)
+    return day_file_appends(d.appended_bars, d.landed.day_files)
+
+
+def export_table_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The full-load bars written as CSV and read back with the table's schema."""
+    from marketbars.session import scratch_path
+    from marketbars.sources.csv_files import read_table_csv, write_table_csv
+
+    folder = scratch_path(spark, "bars-csv")
+    bars = init_bars(spark, root).withColumn("load_order", F.lit(None).cast("bigint"))
+    write_table_csv(bars, "raw_kline_daily", folder)
+    return read_table_csv(spark, "raw_kline_daily", folder).select(*BAR_COLUMNS)

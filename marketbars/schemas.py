@@ -39,6 +39,12 @@ MINUTE_BARS = _schema(
     "symbol string, open double, high double, low double, close double, amount double, volume bigint, "
     "datetime timestamp_ntz"
 )
+# Stored daily bars carry their load order, so the first record of a repeated
+# (symbol, date) can still be told apart after storage.
+STORED_DAILY_BARS = _schema(
+    "symbol string, open double, high double, low double, close double, amount double, volume bigint, date date, "
+    "load_order bigint"
+)
 SYMBOL_CLASS = _schema("symbol string, class string")
 FACTORS = _schema("symbol string, date date, hfq_factor double")
 ACTIONS = _schema("category bigint, symbol string, date date, c1 double, c2 double, c3 double, c4 double")
@@ -73,7 +79,7 @@ MEMBER_LISTINGS = _schema("block_code string, market int, code string")
 
 # Warehouse tables: name -> (schema, sort key, date column).
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...], str | None]] = {
-    "raw_kline_daily": (DAILY_BARS, ("symbol", "date"), "date"),
+    "raw_kline_daily": (STORED_DAILY_BARS, ("symbol", "date"), "date"),
     "raw_kline_1min": (MINUTE_BARS, ("symbol", "datetime"), "datetime"),
     "raw_symbol_class": (SYMBOL_CLASS, ("symbol",), None),
     "raw_adjust_factor": (FACTORS, ("symbol", "date"), "date"),

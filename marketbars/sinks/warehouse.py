@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from marketbars.schemas import META, SCHEMA_VERSION, TABLES
 
 MARKER = "_COMMITTED"
+CLUSTERED = ("raw_kline_daily", "raw_kline_1min", "raw_basic_daily", "raw_adjust_factor")
 _GEN = re.compile(r"^g(\d{8})$")
 _BATCH = re.compile(r"^b(\d{8})$")
 
@@ -89,7 +90,11 @@ class Warehouse:
     def _write(self, df: DataFrame, table: str, folder: str) -> None:
         schema, key, _ = TABLES[table]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if key:
+        if key and table in CLUSTERED:
+            # Range-partition on the key so each file covers a narrow key range and a
+            # symbol filter skips whole files and row groups by their statistics.
+            out = out.repartitionByRange(*key).sortWithinPartitions(*key)
+        elif key:
             out = out.sortWithinPartitions(*key)
         out.write.mode("errorifexists").parquet(folder)
 
