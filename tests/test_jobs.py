@@ -139,3 +139,26 @@ def test_stream_minute_bars_matches_batch(spark, sf001):
     got = rows(wh.read("raw_kline_1min"), MINUTE)
     want = rows(q.ticks_to_minute_bars(spark, sf001), MINUTE)
     assert_multiset_match(got, want, MINUTE, rel=1e-9)
+
+
+def test_published_views_answer_sql_and_push_the_symbol_filter(spark, sf001):
+    from marketbars.operators.views import publish_views
+
+    wh = fresh(spark)
+    landed = Landed(spark, sf001)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    jobs.daily_refresh(spark, q._refresh_inputs(landed), wh, dt.date(2024, 12, 31))
+    names = publish_views(spark, wh.read("raw_kline_daily"), wh.read("raw_basic_daily"),
+                          wh.read("raw_adjust_factor"), wh.read("raw_symbol_class"))
+    assert sorted(names) == sorted(f"v_{c}_{k}" for c in ("stock", "etf") for k in ("bfq", "hfq", "qfq"))
+    df = spark.sql("select * from v_stock_qfq where symbol = 'sz302132' order by date")
+    want = rows(q.symbol_qfq_history(spark, sf001), q.symbol_qfq_history(spark, sf001).columns)
+    assert_multiset_match(rows(df, df.columns), want, df.columns, rel=1e-12)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EqualTo(symbol,sz302132)") >= 3, plan
+    for cls in ("stock", "etf"):
+        for kind in ("bfq", "hfq", "qfq"):
+            stored = spark.table(f"v_{cls}_{kind}")
+            fresh_view = getattr(q, f"{cls}_{kind}_view")(spark, sf001)
+            assert_multiset_match(rows(stored, fresh_view.columns), rows(fresh_view, fresh_view.columns),
+                                  fresh_view.columns, rel=1e-12)
