@@ -52,6 +52,23 @@ def snapshot_to_bars(codes: DataFrame, quotes: DataFrame) -> DataFrame:
     return bars.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "position")
 
 
+def with_new_bars(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Stored bars plus the candidates dated after their symbol's latest stored bar.
+
+    Both sides are unioned and one window per symbol finds the latest stored
+    date, so the stored bars are scanned once and no join is needed; the result
+    stays hash-partitioned by symbol for the per-symbol steps that follow.
+    Rows carry ``appended`` (true for accepted candidates).
+    """
+    tagged = stored.withColumn("appended", F.lit(False)).unionByName(
+        candidates.withColumn("appended", F.lit(True)), allowMissingColumns=True
+    )
+    latest = F.max(F.when(~F.col("appended"), F.col("date"))).over(Window.partitionBy("symbol"))
+    return tagged.withColumn("_latest", latest).where(
+        ~F.col("appended") | F.col("_latest").isNull() | (F.col("date") > F.col("_latest"))
+    ).drop("_latest")
+
+
 def new_bars_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates dated after their symbol's latest stored bar; a symbol without
     stored bars takes every candidate. Candidates are one row per (symbol, date).

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketbars.operators.actions import decode_action_records
 from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, of_class
 from marketbars.operators.metrics import basics_of, daily_metrics, factors_of
-from marketbars.operators.snapshots import APPENDED_LOAD_ORDER, new_bars_only, snapshot_to_bars
+from marketbars.operators.snapshots import APPENDED_LOAD_ORDER, snapshot_to_bars, with_new_bars
 from marketbars.schemas import LANDED
 from marketbars.sources.bar_files import read_daily_bars
 
@@ -62,13 +62,15 @@ class Derived:
         return snapshot_to_bars(self.landed.snapshot_codes, self.landed.snapshot_quotes)
 
     @cached_property
-    def appended_bars(self) -> DataFrame:
-        return new_bars_only(self.snapshot_bars, self.init_bars).select(*BAR_COLUMNS)
+    def stored_bars(self) -> DataFrame:
+        """Full-load bars plus the snapshot bars newer than each symbol's history,
+        with ``appended`` marking the latter."""
+        candidates = self.snapshot_bars.withColumn("load_order", F.lit(APPENDED_LOAD_ORDER).cast("bigint"))
+        return with_new_bars(self.init_bars, candidates)
 
     @cached_property
-    def stored_bars(self) -> DataFrame:
-        appended = self.appended_bars.withColumn("load_order", F.lit(APPENDED_LOAD_ORDER).cast("bigint"))
-        return self.init_bars.unionByName(appended)
+    def appended_bars(self) -> DataFrame:
+        return self.stored_bars.where(F.col("appended")).select(*BAR_COLUMNS)
 
     @cached_property
     def symbol_class(self) -> DataFrame:
