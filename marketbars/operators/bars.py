@@ -75,3 +75,10 @@ def table_extent(df: DataFrame, date_col: str, name: str) -> DataFrame:
         F.to_date(F.max(date_col)).alias("max_date"),
         F.count(F.lit(1)).alias("row_count"),
     )
+
+
+def read_ordered(df: DataFrame, sort_key: tuple[str, ...], symbol: str | None = None) -> DataFrame:
+    """A table in its sort-key order, optionally one symbol's rows only
+    (basics by date for a symbol, actions by (symbol, date), holidays by date)."""
+    out = df if symbol is None else df.where(F.col("symbol") == symbol)
+    return out.orderBy(*sort_key)

@@ -205,3 +205,58 @@ def latest_factors(factors: DataFrame) -> DataFrame:
         F.max("date").alias("latest_date"),
         F.max_by("hfq_factor", "date").alias("latest_hfq"),
     )
+
+
+def initial_share_capital(actions: DataFrame) -> DataFrame:
+    """Per symbol, the (float, total) capital before its first share change.
+
+    The first change's (c1, c2) when its c1 > 0, else (c3, c4) of the earliest
+    change with c3 > 0, else zeros. One aggregate per symbol, combined map-side.
+    """
+    share = actions.where(is_share_change())
+    key = F.struct(*[F.col(c) for c in ACTION_ORDER])
+    agg = share.groupBy("symbol").agg(
+        F.min_by(F.struct("c1", "c2"), key).alias("first"),
+        F.min_by(F.struct("c3", "c4"), F.when(F.col("c3") > 0, key)).alias("first_float"),
+    )
+    use_first = F.col("first.c1") > 0
+    return agg.select(
+        "symbol",
+        F.when(use_first, F.col("first.c1")).otherwise(F.coalesce(F.col("first_float.c3"), F.lit(0.0)))
+        .alias("float_shares"),
+        F.when(use_first, F.col("first.c2")).otherwise(F.coalesce(F.col("first_float.c4"), F.lit(0.0)))
+        .alias("total_shares"),
+    )
+
+
+def attach_share_capital(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """(symbol, date, float_shares, total_shares) in force on each bar (backward as-of)."""
+    return bar_adjustments(bars, actions).select("symbol", "date", "float_shares", "total_shares")
+
+
+def with_preclose(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """(symbol, date, close, preclose) of each bar, adjusted for the actions landing on it."""
+    return bar_adjustments(bars, actions).withColumn("preclose", preclose_expr()).select(
+        "symbol", "date", "close", "preclose"
+    )
+
+
+def basic_daily(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """The basics table: one row per stock or etf bar (first record of its day)."""
+    return basics_of(with_metrics(bar_adjustments(bars, actions)))
+
+
+def hfq_factors(basics: DataFrame) -> DataFrame:
+    """Backward factors from a basics table (symbol, date, close, preclose).
+
+    The previous row's close over this row's preclose, multiplied left to right
+    per symbol; the first row is 1 and steps with preclose 0 or a ratio within
+    1e-9 of 1 are skipped.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    prev = F.lag("close").over(w)
+    df = basics.select("symbol", "date", "close", "preclose", prev.alias("prev_close"))
+    df = df.withColumn("first_bar", F.col("prev_close").isNull()).withColumn(
+        "prev_close", F.coalesce("prev_close", "close")
+    )
+    return with_factors(df).select(*FACTOR_COLUMNS)

@@ -85,3 +85,26 @@ def test_symbol_history_is_one_symbol_in_order(spark, case):
     full = [r for r in rows(q.stock_qfq_view(spark, case["root"])) if r["symbol"] == "sz302132"]
     assert [r["date"] for r in got] == sorted(r["date"] for r in got)
     assert_multiset_match(got, full, list(full[0]) if full else [])
+
+
+def test_standalone_steps_agree_with_the_fused_plan(spark, case):
+    from marketbars.operators.metrics import attach_share_capital, hfq_factors, initial_share_capital
+    from marketbars.plans.landed import Derived, Landed
+
+    d = Derived(Landed(spark, case["root"]))
+    basics = q.compute_basic_daily(spark, case["root"])
+    got = rows(hfq_factors(basics))
+    assert_rows_match(got, list(case["metrics"].values()), ("symbol", "date"), ("hfq_factor",), rel=1e-12)
+    cap = rows(attach_share_capital(d.adjustable_bars, d.actions))
+    assert_rows_match(cap, list(case["metrics"].values()), ("symbol", "date"), ("float_shares", "total_shares"))
+    init = {r["symbol"]: (r["float_shares"], r["total_shares"]) for r in rows(initial_share_capital(d.actions))}
+    for sym in init:
+        shares = sorted((a for a in case["acts"] if a["symbol"] == sym and a["category"] in (2, 3, 5, 7, 8, 9, 10)),
+                        key=lambda a: (a["date"], a["category"], a["c1"], a["c2"], a["c3"], a["c4"]))
+        first = shares[0]
+        if first["c1"] > 0:
+            want = (first["c1"], first["c2"])
+        else:
+            pos = [a for a in shares if a["c3"] > 0]
+            want = (pos[0]["c3"], pos[0]["c4"]) if pos else (0.0, 0.0)
+        assert init[sym] == want
