@@ -369,13 +369,20 @@ def trailing_dividend_yield(stock_first_bars: DataFrame, aligned: DataFrame) ->
                       (F.col("cash_per_share") / F.col("close")).alias("dividend_yield"))
 
 
+def _copies(df: DataFrame) -> list:
+    return ["copies"] if "copies" in df.columns else []
+
+
 def closed_day_bars(bars: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Bars dated on a weekend or a holiday (the holiday list is small; broadcast)."""
+    """Bars dated on a weekend or a holiday (the holiday list is small; broadcast).
+
+    A ``copies`` column, when present, is carried through for expansion later.
+    """
     hol = F.broadcast(holidays.select("date").distinct().withColumn("is_holiday", F.lit(True)))
-    j = bars.select("symbol", "date").join(hol, "date", "left")
+    j = bars.select("symbol", "date", *_copies(bars)).join(hol, "date", "left")
     return j.select(
         "symbol", "date", is_weekend(F.col("date")).alias("is_weekend"),
-        F.coalesce("is_holiday", F.lit(False)).alias("is_holiday"),
+        F.coalesce("is_holiday", F.lit(False)).alias("is_holiday"), *_copies(bars),
     ).where(F.col("is_weekend") | F.col("is_holiday"))
 
 
@@ -428,12 +435,15 @@ def bar_quality(bars: DataFrame) -> DataFrame:
     }
     reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in QUALITY_RULES]), lambda x: x.isNotNull())
     return bars.select(*[F.col(x) for x in ("symbol", "open", "high", "low", "close", "amount", "volume", "date")],
-                       reasons.alias("reasons")).where(F.size("reasons") > 0)
+                       reasons.alias("reasons"), *_copies(bars)).where(F.size("reasons") > 0)
+
 
+def duplicate_bars(distinct_rows: DataFrame) -> DataFrame:
+    """(symbol, date) stored more than once, and whether the copies agree.
 
-def duplicate_bars(bars: DataFrame) -> DataFrame:
-    """(symbol, date) stored more than once, and whether the copies agree."""
-    vals = F.struct("open", "high", "low", "close", "amount", "volume")
-    return bars.groupBy("symbol", "date").agg(
-        F.count(F.lit(1)).alias("records"), (F.count_distinct(vals) == 1).alias("identical")
+    Takes distinct bar rows with their ``copies`` (see ``bars.distinct_bars``),
+    so repeats were already combined map-side.
+    """
+    return distinct_rows.groupBy("symbol", "date").agg(
+        F.sum("copies").alias("records"), (F.count(F.lit(1)) == 1).alias("identical")
     ).where(F.col("records") > 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.symbols import symbol_class
@@ -32,10 +32,33 @@ def of_class(df: DataFrame, *classes: str, classes_df: DataFrame | None = None)
     return df.join(wanted, "symbol", "left_semi")
 
 
+VALUE_COLUMNS = ("open", "high", "low", "close", "amount", "volume")
+
+
+def distinct_bars(bars: DataFrame) -> DataFrame:
+    """Distinct bar rows with ``copies`` (how often each was stored) and the
+    earliest ``load_order`` of each.
+
+    Repeated records collapse in the map-side phase of the aggregate, so a
+    symbol or day whose records were stored many times costs one row per
+    distinct record in every later shuffle and window.
+    """
+    return bars.groupBy("symbol", "date", *VALUE_COLUMNS).agg(
+        F.min("load_order").alias("load_order"), F.count(F.lit(1)).alias("copies")
+    )
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """One row per stored copy again, dropping the ``copies`` column."""
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy", "copies")
+
+
 def first_per_day(bars: DataFrame) -> DataFrame:
-    """The first record of each (symbol, date) in load order."""
-    w = Window.partitionBy("symbol", "date").orderBy("load_order")
-    return bars.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    """The first record of each (symbol, date) in load order (an aggregate that
+    combines map-side, so repeated days do not pile up in one task)."""
+    cols = [c for c in bars.columns if c not in ("symbol", "date")]
+    first = bars.groupBy("symbol", "date").agg(F.min_by(F.struct(*cols), "load_order").alias("_first"))
+    return first.select("symbol", "date", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def filter_equals(df: DataFrame, conditions: Mapping[str, Any] | None = None) -> DataFrame:

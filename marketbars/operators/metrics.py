@@ -28,15 +28,27 @@ _ACTION_COLS = (("category", "bigint"), ("c1", "double"), ("c2", "double"), ("c3
 
 
 def _timeline(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Bars and the relevant actions of each symbol as one frame.
+
+    Repeated action records are collapsed into one row with ``copies`` by an
+    aggregate that combines map-side, so copies never pile up in a symbol's
+    window; every sum below weighs a row by its copies.
+    """
     b = bars.select(
         "symbol", "date", F.lit(BAR).alias("kind"), F.col("load_order").cast("bigint").alias("load_order"),
-        *_BAR_COLS, *[F.lit(None).cast(t).alias(c) for c, t in _ACTION_COLS],
+        *_BAR_COLS, *[F.lit(None).cast(t).alias(c) for c, t in _ACTION_COLS], F.lit(1).cast("bigint").alias("copies"),
     )
     relevant = (F.col("category") == EX_RIGHTS) | ((F.col("category") == SPLIT) & (F.col("c3") > 0)) | is_share_change()
-    a = actions.where(relevant).select(
-        "symbol", "date", F.lit(ACTION).alias("kind"), F.lit(None).cast("bigint").alias("load_order"),
-        *[F.lit(None).cast("bigint" if c == "volume" else "double").alias(c) for c in _BAR_COLS],
-        *[F.col(c).cast(t).alias(c) for c, t in _ACTION_COLS],
+    a = (
+        actions.where(relevant)
+        .select("symbol", "date", *[F.col(c).cast(t).alias(c) for c, t in _ACTION_COLS])
+        .groupBy("symbol", "date", *[c for c, _ in _ACTION_COLS])
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select(
+            "symbol", "date", F.lit(ACTION).alias("kind"), F.lit(None).cast("bigint").alias("load_order"),
+            *[F.lit(None).cast("bigint" if c == "volume" else "double").alias(c) for c in _BAR_COLS],
+            *[c for c, _ in _ACTION_COLS], "copies",
+        )
     )
     return b.unionByName(a)
 
@@ -85,16 +97,18 @@ def bar_adjustments(bars: DataFrame, actions: DataFrame) -> DataFrame:
     bar_struct = F.struct(
         "date", *_BAR_COLS, "prev_close", "capital", "first_change", "first_float_change"
     )
+    n = F.col("copies")
     merged = rows.groupBy("symbol", "land_id").agg(
         F.max(F.when(is_bar, bar_struct)).alias("bar"),
-        F.count(F.when(ex | sp, 1)).alias("price_actions"),
-        F.coalesce(F.sum(F.when(ex, F.col("c1"))), F.lit(0.0)).alias("cash"),
-        F.coalesce(F.sum(F.when(ex, F.col("c3"))), F.lit(0.0)).alias("bonus"),
-        F.coalesce(F.sum(F.when(ex, F.col("c4"))), F.lit(0.0)).alias("rights"),
+        F.coalesce(F.sum(F.when(ex | sp, n)), F.lit(0)).alias("price_actions"),
+        F.coalesce(F.sum(F.when(ex, F.col("c1") * n)), F.lit(0.0)).alias("cash"),
+        F.coalesce(F.sum(F.when(ex, F.col("c3") * n)), F.lit(0.0)).alias("bonus"),
+        F.coalesce(F.sum(F.when(ex, F.col("c4") * n)), F.lit(0.0)).alias("rights"),
         F.coalesce(F.max_by(F.col("c2"), F.when(ex & (F.col("c2") > 0), action_key)), F.lit(0.0))
         .alias("rights_price"),
-        F.count(F.when(sp, 1)).alias("splits"),
-        F.coalesce(F.product(F.when(sp, F.col("c3"))), F.lit(0.0)).alias("split"),
+        F.coalesce(F.sum(F.when(sp, n)), F.lit(0)).alias("splits"),
+        F.coalesce(F.product(F.when(sp, F.when(n == 1, F.col("c3")).otherwise(F.pow(F.col("c3"), n)))), F.lit(0.0))
+        .alias("split"),
     ).where(F.col("bar").isNotNull())
 
     first = F.col("bar.first_change")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators.actions import decode_action_records
-from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, of_class
+from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, of_class
 from marketbars.operators.calendar import freshness_report
 from marketbars.operators.listings import build_block_info, build_block_members, build_symbol_names
 from marketbars.operators.metrics import basics_of, daily_metrics, factors_of
@@ -132,7 +132,7 @@ def daily_refresh(spark: SparkSession, inputs: RefreshInputs, warehouse: Warehou
         warn("holidays", lambda: warehouse.replace("raw_holidays", parse_holiday_lines(inputs.holiday_lines)))
     if plan["need_basic"] or plan["need_factor"]:
         stored = warehouse.read("raw_kline_daily")
-        metrics = daily_metrics(of_class(stored, "stock", "etf"), warehouse.read("raw_gbbq"))
+        metrics = daily_metrics(of_class(distinct_bars(stored), "stock", "etf"), warehouse.read("raw_gbbq"))
         stage = f"{warehouse.root}/_staging/metrics-{dt.datetime.now():%Y%m%d%H%M%S%f}"
         metrics.write.mode("errorifexists").parquet(stage)
         staged = spark.read.parquet(stage)

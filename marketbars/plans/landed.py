@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators.actions import decode_action_records
-from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, of_class
+from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, expand_copies, of_class
 from marketbars.operators.metrics import basics_of, daily_metrics, factors_of
 from marketbars.operators.snapshots import APPENDED_LOAD_ORDER, snapshot_to_bars, with_new_bars
 from marketbars.schemas import LANDED
@@ -40,8 +40,10 @@ class Landed:
 class Derived:
     """Warehouse tables computed from landed inputs.
 
+    init_rows       distinct records of the landed .day files, with copies
     init_bars       every record of every landed .day file, in load order
     appended_bars   snapshot bars newer than each symbol's stored history
+    stored_rows     distinct stored records with copies
     stored_bars     init_bars plus appended_bars (repeated records kept)
     actions         decoded corporate actions
     metrics         per (symbol, date) of stock and etf bars: adjustments,
@@ -53,28 +55,42 @@ class Derived:
         self.spark = landed.spark
 
     @cached_property
-    def init_bars(self) -> DataFrame:
+    def init_rows(self) -> DataFrame:
+        """Distinct full-load bar rows with their copies and first load order."""
         bars = read_daily_bars(self.landed.day_files)
-        return bars.select(*BAR_COLUMNS, F.col("record").alias("load_order"))
+        return distinct_bars(bars.select(*BAR_COLUMNS, F.col("record").alias("load_order")))
+
+    @cached_property
+    def init_bars(self) -> DataFrame:
+        """Every full-load record, repeats kept."""
+        return expand_copies(self.init_rows)
 
     @cached_property
     def snapshot_bars(self) -> DataFrame:
         return snapshot_to_bars(self.landed.snapshot_codes, self.landed.snapshot_quotes)
 
+    @cached_property
+    def stored_rows(self) -> DataFrame:
+        """Distinct stored rows (full load plus snapshot bars newer than each
+        symbol's history) with ``copies``; ``appended`` marks the snapshot bars."""
+        candidates = self.snapshot_bars.select(
+            *BAR_COLUMNS, F.lit(APPENDED_LOAD_ORDER).cast("bigint").alias("load_order"),
+            F.lit(1).cast("bigint").alias("copies"),
+        )
+        return with_new_bars(self.init_rows, candidates)
+
     @cached_property
     def stored_bars(self) -> DataFrame:
-        """Full-load bars plus the snapshot bars newer than each symbol's history,
-        with ``appended`` marking the latter."""
-        candidates = self.snapshot_bars.withColumn("load_order", F.lit(APPENDED_LOAD_ORDER).cast("bigint"))
-        return with_new_bars(self.init_bars, candidates)
+        """Every stored record, repeats kept."""
+        return expand_copies(self.stored_rows)
 
     @cached_property
     def appended_bars(self) -> DataFrame:
-        return self.stored_bars.where(F.col("appended")).select(*BAR_COLUMNS)
+        return self.stored_rows.where(F.col("appended")).select(*BAR_COLUMNS)
 
     @cached_property
     def symbol_class(self) -> DataFrame:
-        return build_symbol_class(self.stored_bars)
+        return build_symbol_class(self.stored_rows)
 
     @cached_property
     def actions(self) -> DataFrame:
@@ -82,8 +98,8 @@ class Derived:
 
     @cached_property
     def adjustable_bars(self) -> DataFrame:
-        """Stock and etf bars, every record, with load order."""
-        return of_class(self.stored_bars, "stock", "etf")
+        """Distinct stock and etf bar rows, with load order."""
+        return of_class(self.stored_rows, "stock", "etf")
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -150,7 +150,7 @@ def latest_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def _view(spark: SparkSession, root: str, cls: str, kind: str) -> DataFrame:
     d = _derived(spark, root)
-    return price_view_from_metrics(d.stored_bars, d.metrics, cls, kind)
+    return price_view_from_metrics(d.stored_rows, d.metrics, cls, kind)
 
 
 def stock_bfq_view(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +186,7 @@ def symbol_qfq_history(spark: SparkSession, root: str, symbol: str = "sz302132")
     """
     landed = Landed(spark, root)
     d = Derived(_OneSymbol(landed, symbol))
-    view = price_view_from_metrics(d.stored_bars, d.metrics, "stock", "qfq")
+    view = price_view_from_metrics(d.stored_rows, d.metrics, "stock", "qfq")
     return view.where(F.col("symbol") == symbol).orderBy("date")
 
 
@@ -226,7 +226,7 @@ def weekly_hfq_bars(spark: SparkSession, root: str) -> DataFrame:
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
     from marketbars.operators.bars import first_per_day
 
-    bars = first_per_day(_derived(spark, root).stored_bars)
+    bars = first_per_day(_derived(spark, root).stored_rows.select(*BAR_COLUMNS, "load_order"))
     return analytics.monthly_bars(bars)
 
 
@@ -295,7 +295,7 @@ def beta_to_index(spark: SparkSession, root: str, index_symbol: str = "sh000000"
     d = _derived(spark, root)
     from marketbars.operators.bars import first_per_day
 
-    idx = first_per_day(d.stored_bars.where(F.col("symbol") == index_symbol))
+    idx = first_per_day(d.stored_rows.where(F.col("symbol") == index_symbol).select(*BAR_COLUMNS, "load_order"))
     from pyspark.sql import Window
 
     w = Window.partitionBy("symbol").orderBy("date")
@@ -333,17 +333,17 @@ def ex_rights_gaps(spark: SparkSession, root: str) -> DataFrame:
 # -- calendar and quality --------------------------------------------------------------
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.trading_calendar(_derived(spark, root).stored_bars, load_holidays(spark, root))
+    return calendar.trading_calendar(_derived(spark, root).stored_rows, load_holidays(spark, root))
 
 
 def last_trading_day(spark: SparkSession, root: str, until=dt.date(2025, 1, 31)) -> DataFrame:
-    dates = calendar.date_span(_derived(spark, root).stored_bars, extend_to=until)
+    dates = calendar.date_span(_derived(spark, root).stored_rows, extend_to=until)
     return calendar.last_trading_day(dates, load_holidays(spark, root))
 
 
 def pending_dates(spark: SparkSession, root: str, today=dt.date(2025, 1, 3)) -> DataFrame:
     d = _derived(spark, root)
-    latest = d.init_bars.agg(F.max("date")).first()[0]
+    latest = d.init_rows.agg(F.max("date")).first()[0]
     if latest is None:
         return spark.createDataFrame([], "date date, status string")
     landed = Landed(spark, root).snapshot_codes.select("date")
@@ -354,7 +354,7 @@ def freshness_report(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)
     """Freshness of a warehouse just loaded by the full load: basics and factors empty."""
     d = _derived(spark, root)
     empty = spark.createDataFrame([], "date date")
-    return calendar.freshness_report(d.init_bars, empty, empty, load_holidays(spark, root), today, spark)
+    return calendar.freshness_report(d.init_rows, empty, empty, load_holidays(spark, root), today, spark)
 
 
 def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -362,21 +362,26 @@ def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bars_on_closed_days(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.closed_day_bars(_derived(spark, root).stored_bars, load_holidays(spark, root))
+    from marketbars.operators.bars import expand_copies
+
+    rows = _derived(spark, root).stored_rows
+    return expand_copies(analytics.closed_day_bars(rows, load_holidays(spark, root)))
 
 
 def suspension_gaps(spark: SparkSession, root: str) -> DataFrame:
     d = _derived(spark, root)
-    cal = calendar.trading_calendar(d.stored_bars, load_holidays(spark, root))
-    return analytics.suspension_gaps(d.stored_bars, cal)
+    cal = calendar.trading_calendar(d.stored_rows, load_holidays(spark, root))
+    return analytics.suspension_gaps(d.stored_rows, cal)
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.bar_quality(_derived(spark, root).stored_bars)
+    from marketbars.operators.bars import expand_copies
+
+    return expand_copies(analytics.bar_quality(_derived(spark, root).stored_rows))
 
 
 def duplicate_bar_report(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.duplicate_bars(_derived(spark, root).init_bars)
+    return analytics.duplicate_bars(_derived(spark, root).init_rows)
 
 
 # -- ticks -------------------------------------------------------------------------------
