@@ -122,10 +122,16 @@ def align_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
         "symbol", "date", F.lit(0).alias("kind"), F.col("date").alias("bar_date"),
         *[F.lit(None).cast(t).alias(c) for c, t in
           (("category", "bigint"), ("c1", "double"), ("c2", "double"), ("c3", "double"), ("c4", "double"))],
+        F.lit(0).cast("bigint").alias("copies"),
     )
-    a = actions.where(is_price_action()).select(
-        "symbol", "date", F.lit(1).alias("kind"), F.lit(None).cast("date").alias("bar_date"),
-        "category", "c1", "c2", "c3", "c4",
+    # Repeated records are combined map-side and expanded after the scan, so
+    # copies of one action never pile up in a symbol's window.
+    a = (
+        actions.where(is_price_action())
+        .groupBy("symbol", "date", "category", "c1", "c2", "c3", "c4")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select("symbol", "date", F.lit(1).alias("kind"), F.lit(None).cast("date").alias("bar_date"),
+                "category", "c1", "c2", "c3", "c4", "copies")
     )
     w = (
         Window.partitionBy("symbol")
@@ -136,6 +142,7 @@ def align_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
         b.unionByName(a)
         .withColumn("bar_date", F.last("bar_date", ignorenulls=True).over(w))
         .where((F.col("kind") == 1) & F.col("bar_date").isNotNull())
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select("symbol", "date", "category", "c1", "c2", "c3", "c4", "bar_date")
     )
 

@@ -157,10 +157,14 @@ def update_minute_bars(ticks: DataFrame, warehouse: Warehouse, today: dt.date) -
     start = today if latest is None else latest.date() + dt.timedelta(days=1)
     if start > today:
         return None
-    bars = ticks_to_minute_bars(clean_ticks(ticks))
-    day = F.to_date("datetime")
-    todo = bars.where(day.between(F.lit(start), F.lit(today)))
-    tick_days = clean_ticks(ticks).where(F.to_date("ts").between(F.lit(start), F.lit(today))).select(
+    # A range on ts reaches the Parquet scan; a bar ending at 00:00 of ``start``
+    # holds ticks of the minute before, hence the one-minute margin.
+    lo = dt.datetime.combine(start, dt.time()) - dt.timedelta(minutes=1)
+    hi = dt.datetime.combine(today + dt.timedelta(days=1), dt.time())
+    recent = ticks.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    bars = ticks_to_minute_bars(clean_ticks(recent))
+    todo = bars.where(F.to_date("datetime").between(F.lit(start), F.lit(today)))
+    tick_days = clean_ticks(recent).where(F.to_date("ts").between(F.lit(start), F.lit(today))).select(
         F.to_date("ts").alias("d")).distinct().count()
     if tick_days >= MINUTE_BACKLOG_LIMIT:
         raise BacklogError(f"{tick_days} tick days waiting since {start}; load them by hand first")
