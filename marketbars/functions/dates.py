@@ -38,3 +38,8 @@ def packed_minute_date(v: Column) -> Column:
 def is_weekend(date: Column) -> Column:
     """Saturday or Sunday (dayofweek is 1 for Sunday, 7 for Saturday)."""
     return F.dayofweek(date).isin(1, 7)
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal with no time zone conversion on the way."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

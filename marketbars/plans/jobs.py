@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.functions.dates import ntz_literal
 from marketbars.operators.actions import decode_action_records
 from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, of_class
 from marketbars.operators.calendar import freshness_report
@@ -161,7 +162,7 @@ def update_minute_bars(ticks: DataFrame, warehouse: Warehouse, today: dt.date) -
     # holds ticks of the minute before, hence the one-minute margin.
     lo = dt.datetime.combine(start, dt.time()) - dt.timedelta(minutes=1)
     hi = dt.datetime.combine(today + dt.timedelta(days=1), dt.time())
-    recent = ticks.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    recent = ticks.where((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") < ntz_literal(hi)))
     bars = ticks_to_minute_bars(clean_ticks(recent))
     todo = bars.where(F.to_date("datetime").between(F.lit(start), F.lit(today)))
     tick_days = clean_ticks(recent).where(F.to_date("ts").between(F.lit(start), F.lit(today))).select(

@@ -202,3 +202,22 @@ def test_symbol_rules(spark):
     res = {r.code: r.s for r in codes.select("code", resolve_code("code").alias("s")).collect()}
     assert res == {"600000": "sh600000", "900936": "sh900936", "200541": "sz200541", "510300": "sh510300",
                    "000001": "sz000001", "880001": "bj880001", "399001": None, "": None, "39": None}
+
+
+def test_bar_files_read_from_a_folder_tree(spark, sf001):
+    import pathlib
+    import tempfile
+
+    from helpers import day_file_pairs
+    from marketbars.plans import queries as q
+    from marketbars.sources.landing import landed_files
+
+    root = pathlib.Path(tempfile.mkdtemp(prefix="vipdoc-"))
+    for path, content in day_file_pairs(sf001):
+        target = root / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    files = landed_files(spark, str(root), ".day")
+    got = sorted(tuple(r) for r in read_daily_bars(files).drop("record").collect())
+    want = sorted(tuple(r) for r in q.init_bars(spark, sf001).collect())
+    assert got == want
