@@ -205,3 +205,18 @@ HEAVY_HITTERS_SQL = _CLEAN_TICKS_CTE + """,
 c AS (SELECT ts::DATE AS date, symbol, count(*)::BIGINT AS est_ticks FROM t GROUP BY ALL),
 n AS (SELECT *, sum(est_ticks) OVER (PARTITION BY date) AS day_ticks FROM c)
 SELECT date, symbol, est_ticks FROM n WHERE est_ticks >= 0.05 * day_ticks"""
+
+
+def _reconciliation_sql() -> str:
+    from marketbars.operators.snapshots import SNAPSHOT_BARS_SQL
+
+    return _CLEAN_TICKS_CTE + """,
+d AS (SELECT symbol, ts::DATE AS date, sum(volume)::BIGINT AS tick_volume,
+             last(price ORDER BY ts, seq) AS tick_close FROM t GROUP BY ALL),
+s AS (""" + SNAPSHOT_BARS_SQL + """)
+SELECT d.symbol, d.date, tick_volume, s.volume AS snapshot_volume, tick_volume - s.volume AS volume_diff,
+       tick_close, s.close AS snapshot_close
+FROM d JOIN s ON d.symbol = s.symbol AND d.date = s.date"""
+
+
+TICK_SNAPSHOT_RECONCILIATION_SQL = _reconciliation_sql()

@@ -165,7 +165,7 @@ def update_minute_bars(ticks: DataFrame, warehouse: Warehouse, today: dt.date) -
     recent = ticks.where((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") < ntz_literal(hi)))
     bars = ticks_to_minute_bars(clean_ticks(recent))
     todo = bars.where(F.to_date("datetime").between(F.lit(start), F.lit(today)))
-    tick_days = clean_ticks(recent).where(F.to_date("ts").between(F.lit(start), F.lit(today))).select(
+    tick_days = recent.where(F.to_date("ts").between(F.lit(start), F.lit(today))).select(
         F.to_date("ts").alias("d")).distinct().count()
     if tick_days >= MINUTE_BACKLOG_LIMIT:
         raise BacklogError(f"{tick_days} tick days waiting since {start}; load them by hand first")

@@ -21,6 +21,7 @@ CASES = {
     "intraday_volume_profile": (q.intraday_volume_profile, ticks.INTRADAY_VOLUME_PROFILE_SQL),
     "heavy_hitter_symbols": (q.heavy_hitter_symbols, ticks.HEAVY_HITTERS_SQL),
     "load_holidays": (q.load_holidays, holidays.HOLIDAYS_SQL),
+    "tick_snapshot_reconciliation": (q.tick_snapshot_reconciliation, ticks.TICK_SNAPSHOT_RECONCILIATION_SQL),
     "refresh_symbol_names": (q.refresh_symbol_names, listings.SYMBOL_NAMES_SQL),
     "refresh_block_info": (q.refresh_block_info, listings.BLOCK_INFO_SQL),
     "refresh_block_members": (q.refresh_block_members, listings.BLOCK_MEMBERS_SQL),
