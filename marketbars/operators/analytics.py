@@ -19,10 +19,18 @@ from pyspark.sql import types as T
 from marketbars.functions.dates import is_weekend
 from marketbars.functions.numeric import round_half_away
 from marketbars.functions.symbols import symbol_class
+from marketbars.session import shared_root
 from marketbars.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, so that a summary
+    taken from it and the job that uses the summary do not both recompute it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _by_symbol():
     return Window.partitionBy("symbol").orderBy("date")
 
@@ -264,6 +272,7 @@ def pairwise_correlations(returns: DataFrame, symbols_per_block: int = 500, min_
     and the shuffle grows as B x returns. Only the symbol count, one number,
     reaches the driver to size B.
     """
+    returns = _materialized(returns)
     n_sym = returns.select("symbol").distinct().count()
     blocks = max(1, math.ceil(n_sym / symbols_per_block))
     r = returns.select("symbol", F.date_format("date", "yyyy-MM-dd").alias("date"), "ret").withColumn(
@@ -335,6 +344,7 @@ def return_clusters(returns: DataFrame, k: int = 5, seed: int = 7, max_iter: int
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    returns = _materialized(returns)
     span = returns.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
                        F.count_distinct("symbol").alias("n")).first()
     if span is None or span["lo"] is None:
