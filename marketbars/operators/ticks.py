@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 
 def dedup_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per seq; replays of a tick carry identical values."""
-    return ticks.dropDuplicates(["seq"])
+    """One row per seq.
+
+    Replays of a tick carry identical values, so a distinct over all columns
+    is the seq dedup; unlike ``dropDuplicates(["seq"])`` it runs as a hash
+    aggregate with a map-side phase and needs no sort of the feed.
+    """
+    return ticks.select("symbol", "ts", "seq", "price", "volume").distinct()
 
 
 def valid_tick():
@@ -24,12 +29,12 @@ def valid_tick():
 def clean_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with a price and a volume, once per seq; nothing is dropped for
     arriving late or out of session."""
-    return dedup_ticks(ticks).where(valid_tick())
+    return dedup_ticks(ticks.where(valid_tick()))
 
 
 def quarantined_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks missing a price or a volume, once per seq."""
-    return dedup_ticks(ticks).where(~valid_tick())
+    return dedup_ticks(ticks.where(~valid_tick()))
 
 
 def minute_start(ts) -> F.Column:
