@@ -231,6 +231,9 @@ def _pair_stats(min_common: int):
         blk = pdf.drop_duplicates("symbol").set_index("symbol").loc[syms, "blk"].to_numpy()
         x = wide.to_numpy(dtype=np.float64)
         m = ~np.isnan(x)
+        # Centre each series on its own mean first: a constant series becomes
+        # exactly zero (so its variance is exactly 0) and the sums stay small.
+        x = x - np.nanmean(x, axis=1, keepdims=True)
         x0 = np.where(m, x, 0.0)
         mf = m.astype(np.float64)
         n = mf @ mf.T

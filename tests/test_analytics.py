@@ -390,3 +390,16 @@ def test_simple_reads(spark, ctx):
     assert ext["holidays"]["max_date"] == max(ctx["holidays"])
     (fr,) = rows(q.freshness_report(spark, root))
     assert fr["reason"] == "update" and fr["need_daily"] and fr["need_basic"] and fr["need_factor"]
+
+
+def test_correlation_of_a_constant_series_is_null(spark):
+    from marketbars.operators.analytics import pairwise_correlations
+
+    # Made-up returns: "flat" never moves, "a" and "b" move together.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(70)]
+    data = [("flat", d, 0.001) for d in days] + [("a", d, 0.01 * ((i * 7) % 5 - 2)) for i, d in enumerate(days)]
+    data += [("b", d, 0.02 * ((i * 7) % 5 - 2) + 0.001) for i, d in enumerate(days)]
+    df = spark.createDataFrame(data, "symbol string, date date, ret double")
+    got = {(r.symbol_a, r.symbol_b): r.corr for r in pairwise_correlations(df, symbols_per_block=1).collect()}
+    assert got[("a", "flat")] is None and got[("b", "flat")] is None
+    assert abs(got[("a", "b")] - 1.0) < 1e-12
