@@ -96,7 +96,7 @@ def is_symbol(text: Column | str) -> Column:
 
 
 def class_sql(symbol_sql: str) -> str:
-    """The class rule as a SQL CASE expression (longest prefix first), for reference SQL."""
+    """The class rule as a SQL CASE expression (longest prefix first), for test SQL."""
     rules = sorted(((m + p, c) for m, p, c in CLASS_RULES), key=lambda r: -len(r[0]))
     whens = " ".join(f"WHEN starts_with({symbol_sql}, '{pre}') THEN '{c}'" for pre, c in rules)
     return f"(CASE WHEN length({symbol_sql}) < 3 THEN '{UNKNOWN}' {whens} ELSE '{UNKNOWN}' END)"

@@ -168,7 +168,7 @@ def ordered_actions(actions: DataFrame, symbol: str | None = None) -> DataFrame:
     return df.orderBy("symbol", "date", "category", "c1", "c2", "c3", "c4")
 
 
-# Reference SQL (DuckDB): the actions table from the clear-text records.
+# The actions table in SQL for DuckDB, a test of the decoder with an independent engine.
 ACTIONS_SQL = (
     "WITH r AS (SELECT category::BIGINT AS category, " + resolve_sql("code") + " AS symbol, "
     "date_raw // 10000 AS y, (date_raw % 10000) // 100 AS m, date_raw % 100 AS d, "

@@ -11,6 +11,17 @@ from marketbars.functions.symbols import market_prefix, symbol_class
 NAMED_CLASSES = ("stock", "bstock", "etf", "index")
 BLOCK_LIST_TYPES = (3, 4, 5, 7, 8, 9)
 
+# Stored block_type and block_level of each list type: concept, style and region
+# lists are level 1; the three research lists are levels 1, 2 and 3.
+BLOCK_TYPES = {
+    3: ("concept", 1),
+    4: ("style", 1),
+    5: ("region", 1),
+    7: ("tdx_research", 1),
+    8: ("tdx_research", 2),
+    9: ("tdx_research", 3),
+}
+
 # Leading and trailing white space, Unicode separators (U+3000 among them) included.
 _EDGE_SPACE = r"^[\s\p{Z}\u0085]+|[\s\p{Z}\u0085]+$"
 
@@ -32,14 +43,13 @@ def build_symbol_names(listings: DataFrame) -> DataFrame:
 
 
 def _block_type(t):
-    return (
-        F.when(t == 3, "concept").when(t == 4, "style").when(t == 5, "region")
-        .when(t.isin(7, 8, 9), "tdx_research").otherwise("unknown")
-    )
+    names = F.create_map(*[x for k, (name, _) in BLOCK_TYPES.items() for x in (F.lit(k), F.lit(name))])
+    return F.coalesce(F.try_element_at(names, t), F.lit("unknown"))
 
 
 def _block_level(t):
-    return F.when(t == 8, 2).when(t == 9, 3).otherwise(1).cast("bigint")
+    levels = F.create_map(*[x for k, (_, level) in BLOCK_TYPES.items() for x in (F.lit(k), F.lit(level))])
+    return F.coalesce(F.try_element_at(levels, t), F.lit(1)).cast("bigint")
 
 
 def build_block_info(block_listings: DataFrame) -> DataFrame:
@@ -94,7 +104,7 @@ def listing_coverage(classes: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the builders above.
+# The builders above in SQL for DuckDB, to test them with an independent engine.
 _MARKET_SQL = "CASE market WHEN 0 THEN 'sz' WHEN 1 THEN 'sh' WHEN 2 THEN 'bj' END"
 _TRIM_SQL = "regexp_replace({0}, '^[\\s\\x{{3000}}]+|[\\s\\x{{3000}}]+$', '', 'g')"
 

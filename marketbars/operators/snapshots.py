@@ -84,7 +84,7 @@ def new_bars_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): one day's snapshot pairs to bars.
+# Snapshot pairs to bars in SQL for DuckDB, to test the plan with an independent engine.
 SNAPSHOT_BARS_SQL = (
     "WITH c AS (SELECT market, date, seq, position, market || rtrim(code) AS symbol FROM snapshot_codes "
     "WHERE trim(code) <> ''), "

@@ -163,8 +163,8 @@ def heavy_hitters(clean: DataFrame, share: float = 0.05) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, landed tables registered as views by name), used to test
-# the queries above with an independent engine.
+# The same queries in SQL for DuckDB (landed tables registered as views by name),
+# used to test them with an independent engine.
 _CLEAN_TICKS_CTE = """
 WITH t AS (
     SELECT DISTINCT ON (seq) symbol, ts, seq, price, volume

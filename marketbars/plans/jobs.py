@@ -141,9 +141,9 @@ def daily_refresh(spark: SparkSession, inputs: RefreshInputs, warehouse: Warehou
         warehouse.replace("raw_adjust_factor", factors_of(staged), keep_if_empty=True)
         report.ran.append("basics_and_factors")
     warn("symbol_names", lambda: warehouse.replace("raw_symbol_name", build_symbol_names(inputs.symbol_listings)))
-    warn("block_info", lambda: warehouse.replace("raw_tdx_blocks_info", build_block_info(inputs.block_listings)))
+    warn("block_info", lambda: warehouse.replace("raw_block_info", build_block_info(inputs.block_listings)))
     warn("block_members", lambda: warehouse.replace(
-        "raw_tdx_blocks_member", build_block_members(inputs.block_members, inputs.block_listings)))
+        "raw_block_members", build_block_members(inputs.block_members, inputs.block_listings)))
     return report
 
 

@@ -86,8 +86,8 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...], str | None]] = {
     "raw_gbbq": (ACTIONS, ("symbol", "date"), "date"),
     "raw_basic_daily": (BASICS, ("symbol", "date"), "date"),
     "raw_holidays": (HOLIDAYS, (), "date"),
-    "raw_tdx_blocks_info": (BLOCK_INFO, ("block_code",), None),
-    "raw_tdx_blocks_member": (BLOCK_MEMBERS, ("block_code", "stock_symbol"), None),
+    "raw_block_info": (BLOCK_INFO, ("block_code",), None),
+    "raw_block_members": (BLOCK_MEMBERS, ("block_code", "stock_symbol"), None),
     "raw_symbol_name": (SYMBOL_NAMES, ("symbol",), None),
     "_meta": (META, ("key",), None),
 }

@@ -45,7 +45,7 @@ def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     return parse_holiday_lines(text)
 
 
-# Reference SQL (DuckDB) for the parse above.
+# The parse above in SQL for DuckDB, to test it with an independent engine.
 HOLIDAYS_SQL = """
 WITH l AS (
     SELECT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS line FROM holiday_lines

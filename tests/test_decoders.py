@@ -123,7 +123,7 @@ def test_snapshot_names_and_records(spark):
     assert (q.open, q.high, q.low, q.close, q.volume, q.amount) == (100.5, 105.0, 99.0, 103.25, 50000, 5000000.0)
 
 
-def _reference_encrypt(left: int, right: int, p, s) -> tuple[int, int]:
+def _plain_encrypt(left: int, right: int, p, s) -> tuple[int, int]:
     """Blowfish encryption of one block, written out plainly for the test."""
     def f(x):
         return ((((s[0][x >> 24] + s[1][(x >> 16) & 255]) & 0xFFFFFFFF) ^ s[2][(x >> 8) & 255])
@@ -153,11 +153,11 @@ def test_action_file_deciphers(spark):
         head = b""
         for k in range(3):
             left, right = struct.unpack_from("<II", clear, 8 * k)
-            head += struct.pack("<II", *_reference_encrypt(left, right, pl, sl))
+            head += struct.pack("<II", *_plain_encrypt(left, right, pl, sl))
         body += head + clear[24:]
     blob = struct.pack("<I", 2) + body + b"\x07\x07"   # count 2: the third record is not read
     one = np.array([[0x01234567, 0x89ABCDEF]], dtype=np.uint32)
-    enc = np.array([_reference_encrypt(0x01234567, 0x89ABCDEF, pl, sl)], dtype=np.uint32)
+    enc = np.array([_plain_encrypt(0x01234567, 0x89ABCDEF, pl, sl)], dtype=np.uint32)
     assert (blowfish_decrypt(enc, p, s) == one).all()
     files = spark.createDataFrame([("gbbq", blob)], "path string, content binary")
     rows = sorted(read_action_records(files, key, records_per_chunk=1).collect(), key=lambda r: r.rec_no)

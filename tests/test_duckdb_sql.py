@@ -1,4 +1,4 @@
-"""Queries against reference SQL run by DuckDB over the same landed tables."""
+"""Queries against the same rules written in SQL and run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ def as_dicts(rel) -> list[dict]:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_duckdb_sql(spark, data_dir, folder, name):
     root = str(data_dir / folder)
     query, sql = CASES[name]
     df = query(spark, root)
