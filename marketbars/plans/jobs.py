@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.dates import ntz_literal
 from marketbars.operators.actions import decode_action_records
-from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, of_class
+from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, expand_copies, of_class
 from marketbars.operators.calendar import freshness_report
 from marketbars.operators.listings import build_block_info, build_block_members, build_symbol_names
 from marketbars.operators.metrics import basics_of, daily_metrics, factors_of
 from marketbars.operators.snapshots import APPENDED_LOAD_ORDER, new_bars_only, snapshot_to_bars
-from marketbars.operators.ticks import clean_ticks, ticks_to_minute_bars
+from marketbars.operators.analytics import bar_quality
+from marketbars.operators.ticks import clean_ticks, quarantined_ticks, ticks_to_minute_bars
 from marketbars.sinks.warehouse import Warehouse
 from marketbars.sources.bar_files import read_daily_bars
 from marketbars.sources.holidays import parse_holiday_lines
@@ -44,6 +45,7 @@ def init_warehouse(spark: SparkSession, day_files: DataFrame, warehouse: Warehou
     (symbol, date) and derives the symbol class table.
     """
     warehouse.check_version()
+    warehouse.create_tables()
     warehouse.stamp_version()
     if not warehouse.read("raw_kline_daily").isEmpty():
         return False
@@ -171,3 +173,17 @@ def update_minute_bars(ticks: DataFrame, warehouse: Warehouse, today: dt.date) -
         raise BacklogError(f"{tick_days} tick days waiting since {start}; load them by hand first")
     warehouse.append("raw_kline_1min", todo)
     return todo
+
+
+def quarantine_ticks(ticks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the tick quarantine with the ticks missing a price or a volume
+    (once per seq) and return the validated ticks."""
+    warehouse.replace("quarantine_ticks", quarantined_ticks(ticks))
+    return clean_ticks(ticks)
+
+
+def quarantine_bars(warehouse: Warehouse) -> None:
+    """Replace the bar quarantine with the stored bars that break an invariant,
+    each with the names of the broken rules."""
+    bars = distinct_bars(warehouse.read("raw_kline_daily"))
+    warehouse.replace("quarantine_daily", expand_copies(bar_quality(bars)))

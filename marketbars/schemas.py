@@ -77,6 +77,9 @@ SYMBOL_LISTINGS = _schema("market int, code string, name string")
 BLOCK_LISTINGS = _schema("list_type int, position bigint, market int, code string, name string")
 MEMBER_LISTINGS = _schema("block_code string, market int, code string")
 
+TICK_QUARANTINE = _schema("symbol string, ts timestamp_ntz, seq bigint, price double, volume bigint")
+BAR_QUARANTINE = T.StructType(DAILY_BARS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()), True)])
+
 # Warehouse tables: name -> (schema, sort key, date column).
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...], str | None]] = {
     "raw_kline_daily": (STORED_DAILY_BARS, ("symbol", "date"), "date"),
@@ -90,6 +93,8 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...], str | None]] = {
     "raw_block_members": (BLOCK_MEMBERS, ("block_code", "stock_symbol"), None),
     "raw_symbol_name": (SYMBOL_NAMES, ("symbol",), None),
     "_meta": (META, ("key",), None),
+    "quarantine_ticks": (TICK_QUARANTINE, ("symbol", "ts"), "ts"),
+    "quarantine_daily": (BAR_QUARANTINE, ("symbol", "date"), "date"),
 }
 
 LANDED: dict[str, T.StructType] = {

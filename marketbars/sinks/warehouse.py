@@ -124,6 +124,16 @@ class Warehouse:
         self._write(df, table, folder)
         self._mark(folder)
 
+    def create_tables(self) -> None:
+        """Declare every table: a ``_schema.json`` beside the data of each table
+        that has none yet (no Spark job; readers use the declared schemas)."""
+        for table, (schema, _, _) in TABLES.items():
+            path = self._Path(f"{self.root}/{table}/_schema.json")
+            if not self._fs.exists(path):
+                out = self._fs.create(path, False)
+                out.write(bytearray(schema.json().encode("utf-8")))
+                out.close()
+
     # -- schema version --------------------------------------------------------
     def check_version(self) -> None:
         """Refuse a warehouse whose stored major version differs from ours."""

@@ -162,3 +162,22 @@ def test_published_views_answer_sql_and_push_the_symbol_filter(spark, sf001):
             fresh_view = getattr(q, f"{cls}_{kind}_view")(spark, sf001)
             assert_multiset_match(rows(stored, fresh_view.columns), rows(fresh_view, fresh_view.columns),
                                   fresh_view.columns, rel=1e-12)
+
+
+def test_quarantine_jobs(spark, odd):
+    from marketbars.operators.ticks import quarantined_ticks
+
+    wh = fresh(spark)
+    landed = Landed(spark, odd)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    assert os.path.exists(f"{wh.root}/raw_kline_1min/_schema.json")
+    clean = jobs.quarantine_ticks(landed.ticks, wh)
+    bad = wh.read("quarantine_ticks")
+    assert bad.count() == quarantined_ticks(landed.ticks).count() > 0
+    assert bad.where(F.col("price").isNotNull() & F.col("volume").isNotNull()).count() == 0
+    assert clean.count() + bad.count() == landed.ticks.select("seq").distinct().count()
+    jobs.quarantine_bars(wh)
+    stored = wh.read("quarantine_daily")
+    from marketbars.operators.analytics import bar_quality
+
+    assert stored.count() == bar_quality(wh.read("raw_kline_daily")).count()
