@@ -137,6 +137,8 @@ class Warehouse:
     # -- schema version --------------------------------------------------------
     def check_version(self) -> None:
         """Refuse a warehouse whose stored major version differs from ours."""
+        if not self.exists("_meta"):
+            return
         meta = self.read("_meta").where(F.col("key") == "schema_version").select("value").take(1)
         if meta and meta[0][0].split(".")[0] != SCHEMA_VERSION.split(".")[0]:
             raise SchemaVersionError(f"warehouse schema {meta[0][0]} is not compatible with {SCHEMA_VERSION}")
