@@ -34,11 +34,11 @@ def date_span(df: DataFrame, date_col: str = "date", extend_to=None) -> DataFram
 def flag_days(dates: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add is_weekend, is_holiday and is_trading_day to a frame of dates."""
     out = dates.join(_holiday_set(holidays), "date", "left")
-    return out.select(
-        "*",
-    ).withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False))).withColumn(
-        "is_weekend", is_weekend(F.col("date"))
-    ).withColumn("is_trading_day", ~F.col("is_weekend") & ~F.col("is_holiday"))
+    return (
+        out.withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False)))
+        .withColumn("is_weekend", is_weekend(F.col("date")))
+        .withColumn("is_trading_day", ~F.col("is_weekend") & ~F.col("is_holiday"))
+    )
 
 
 def trading_calendar(bars: DataFrame, holidays: DataFrame) -> DataFrame:

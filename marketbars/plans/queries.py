@@ -10,21 +10,30 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators import analytics, calendar, listings, ticks
 from marketbars.operators.actions import align_actions, label_actions, merge_actions, ordered_actions as _ordered
 from marketbars.operators.bars import (
     bars_for_symbol as _bars_for_symbol,
+    expand_copies,
     filter_equals as _filter_equals,
+    first_per_day,
     of_class,
     symbols_by_class as _symbols_by_class,
     table_extent as _table_extent,
 )
 from marketbars.operators.metrics import latest_factors as _latest_factors
 from marketbars.operators.views import price_view_from_metrics
+from marketbars.plans import jobs
 from marketbars.plans.landed import Derived, Landed
+from marketbars.session import scratch_path
+from marketbars.sinks.day_files import day_file_appends
+from marketbars.sinks.warehouse import Warehouse
+from marketbars.sources.csv_files import read_table_csv, write_table_csv
+from marketbars.streaming import daily_updates
+from marketbars.streaming.minute_bars import MinuteBarStream
 from marketbars.sources.bar_files import scan_bar_files as _scan_bar_files
 from marketbars.sources.holidays import parse_holiday_lines
 
@@ -224,8 +233,6 @@ def weekly_hfq_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
-    from marketbars.operators.bars import first_per_day
-
     bars = first_per_day(_derived(spark, root).stored_rows.select(*BAR_COLUMNS, "load_order"))
     return analytics.monthly_bars(bars)
 
@@ -293,11 +300,7 @@ def return_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def beta_to_index(spark: SparkSession, root: str, index_symbol: str = "sh000000") -> DataFrame:
     d = _derived(spark, root)
-    from marketbars.operators.bars import first_per_day
-
     idx = first_per_day(d.stored_rows.where(F.col("symbol") == index_symbol).select(*BAR_COLUMNS, "load_order"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("symbol").orderBy("date")
     iret = idx.select("date", (F.col("close") / F.lag("close").over(w) - 1).alias("ret")).where(
         F.col("ret").isNotNull() & F.col("date").between(YEAR_START, YEAR_END)
@@ -362,8 +365,6 @@ def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bars_on_closed_days(spark: SparkSession, root: str) -> DataFrame:
-    from marketbars.operators.bars import expand_copies
-
     rows = _derived(spark, root).stored_rows
     return expand_copies(analytics.closed_day_bars(rows, load_holidays(spark, root)))
 
@@ -375,8 +376,6 @@ def suspension_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    from marketbars.operators.bars import expand_copies
-
     return expand_copies(analytics.bar_quality(_derived(spark, root).stored_rows))
 
 
@@ -424,26 +423,19 @@ def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 # -- jobs and streams, each on a fresh warehouse under the shared folder ----------------
 
-def _fresh_warehouse(spark: SparkSession, name: str):
-    from marketbars.session import scratch_path
-    from marketbars.sinks.warehouse import Warehouse
-
+def _fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, name))
 
 
 def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Run the full load into a new warehouse and return its daily bars table."""
-    from marketbars.plans.jobs import init_warehouse as run
-
     wh = _fresh_warehouse(spark, "init-warehouse")
-    run(spark, Landed(spark, root).day_files, wh)
+    jobs.init_warehouse(spark, Landed(spark, root).day_files, wh)
     return wh.read("raw_kline_daily").select(*BAR_COLUMNS)
 
 
 def _refresh_inputs(landed: Landed):
-    from marketbars.plans.jobs import RefreshInputs
-
-    return RefreshInputs(
+    return jobs.RefreshInputs(
         snapshot_codes=landed.snapshot_codes, snapshot_quotes=landed.snapshot_quotes,
         action_records=landed.action_records, holiday_lines=landed.holiday_lines,
         symbol_listings=landed.symbol_listings, block_listings=landed.block_listings,
@@ -453,43 +445,33 @@ def _refresh_inputs(landed: Landed):
 
 def daily_refresh(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -> DataFrame:
     """Full load, then the daily refresh for ``today``; returns the daily bars table."""
-    from marketbars.plans.jobs import daily_refresh as refresh, init_warehouse as load
-
     landed = Landed(spark, root)
     wh = _fresh_warehouse(spark, "daily-refresh")
-    load(spark, landed.day_files, wh)
-    refresh(spark, _refresh_inputs(landed), wh, today)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    jobs.daily_refresh(spark, _refresh_inputs(landed), wh, today)
     return wh.read("raw_kline_daily").select(*BAR_COLUMNS)
 
 
 def update_minute_bars(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -> DataFrame:
     """Minute bars appended to an empty minute table for ``today``."""
-    from marketbars.plans.jobs import update_minute_bars as update
-
     wh = _fresh_warehouse(spark, "minute-update")
-    update(Landed(spark, root).ticks, wh, today)
+    jobs.update_minute_bars(Landed(spark, root).ticks, wh, today)
     return wh.read("raw_kline_1min")
 
 
 def stream_daily_updates(spark: SparkSession, root: str) -> DataFrame:
     """Full load, then the landed snapshot codes as a stream; returns the appended bars."""
-    from marketbars.plans.jobs import init_warehouse as load
-    from marketbars.session import scratch_path
-    from marketbars.streaming.daily_updates import appended_rows, stream_daily_updates as run
-
     landed = Landed(spark, root)
     wh = _fresh_warehouse(spark, "stream-daily")
-    load(spark, landed.day_files, wh)
-    run(spark, root, landed.snapshot_quotes, wh, scratch_path(spark, "stream-daily-checkpoint"),
-        file_filter="snapshot_codes.parquet")
-    return appended_rows(wh).select(*BAR_COLUMNS)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    checkpoint = scratch_path(spark, "stream-daily-checkpoint")
+    daily_updates.stream_daily_updates(spark, root, landed.snapshot_quotes, wh, checkpoint,
+                                       file_filter="snapshot_codes.parquet")
+    return daily_updates.appended_rows(wh).select(*BAR_COLUMNS)
 
 
 def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """The tick table as a stream into an empty minute table; returns the table."""
-    from marketbars.session import scratch_path
-    from marketbars.streaming.minute_bars import MinuteBarStream
-
     wh = _fresh_warehouse(spark, "stream-minute")
     MinuteBarStream(spark, wh, scratch_path(spark, "stream-minute-checkpoint")).run(
         root, file_filter="ticks.parquet")
@@ -498,17 +480,12 @@ def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def write_day_files(spark: SparkSession, root: str) -> DataFrame:
     """Bytes that the daily snapshot update appends to each symbol's .day file."""
-    from marketbars.sinks.day_files import day_file_appends
-
     d = _derived(spark, root)
     return day_file_appends(d.appended_bars, d.landed.day_files)
 
 
 def export_table_csv(spark: SparkSession, root: str) -> DataFrame:
     """The full-load bars written as CSV and read back with the table's schema."""
-    from marketbars.session import scratch_path
-    from marketbars.sources.csv_files import read_table_csv, write_table_csv
-
     folder = scratch_path(spark, "bars-csv")
     bars = init_bars(spark, root).withColumn("load_order", F.lit(None).cast("bigint"))
     write_table_csv(bars, "raw_kline_daily", folder)
