@@ -403,3 +403,76 @@ def test_correlation_of_a_constant_series_is_null(spark):
     got = {(r.symbol_a, r.symbol_b): r.corr for r in pairwise_correlations(df, symbols_per_block=1).collect()}
     assert got[("a", "flat")] is None and got[("b", "flat")] is None
     assert abs(got[("a", "b")] - 1.0) < 1e-12
+
+
+def test_classes_labels_and_coverage(spark, ctx):
+    classes = {r["symbol"]: r["class"] for r in rows(q.build_symbol_class(spark, ctx["root"]))}
+    assert classes == {b["symbol"]: bf.classify(b["symbol"]) for b in ctx["stored"]}
+    from marketbars.operators.actions import CATEGORY_EVENTS
+
+    for r in rows(q.label_actions_query(spark, ctx["root"])):
+        assert r["event"] == CATEGORY_EVENTS.get(r["category"])
+        if r["category"] == 1:
+            assert (r["c1_meaning"], r["c2_meaning"], r["c3_meaning"], r["c4_meaning"]) == ("分红", "配股价", "送转股", "配股")
+    names = {r["symbol"]: r["class"] for r in rows(q.refresh_symbol_names(spark, ctx["root"]))}
+    want = [dict(symbol=s, in_bars=True, in_names=False, class_=c) for s, c in classes.items() if s not in names]
+    want += [dict(symbol=s, in_bars=False, in_names=True, class_=c) for s, c in names.items() if s not in classes]
+    got = [dict(symbol=r["symbol"], in_bars=r["in_bars"], in_names=r["in_names"], class_=r["class"])
+           for r in rows(q.listing_coverage(spark, ctx["root"]))]
+    assert_multiset_match(got, want, ("symbol", "in_bars", "in_names", "class_"))
+
+
+def test_block_stats_and_index(spark, ctx):
+    members = {(r["stock_symbol"], r["block_code"]) for r in rows(q.refresh_block_members(spark, ctx["root"]))}
+    m = ctx["m"].set_index("symbol")
+    want = {}
+    for sym, block in members:
+        if sym not in m.index:
+            continue
+        for r in m.loc[[sym]].itertuples():
+            want.setdefault((block, r.date), []).append(r)
+    stats = []
+    for (block, d), rs in want.items():
+        fsum = sum(r.floatmv for r in rs)
+        stats.append(dict(block_code=block, date=d, member_bars=len(rs), total_amount=sum(r.amount for r in rs),
+                          mean_change_pct=sum(r.change_pct for r in rs) / len(rs),
+                          weighted_change_pct=None if fsum == 0 else sum(r.change_pct * r.floatmv for r in rs) / fsum,
+                          total_floatmv=fsum))
+    got = rows(q.block_daily_stats(spark, ctx["root"]))
+    assert_rows_match(got, stats, ("block_code", "date"),
+                      ("member_bars", "total_amount", "mean_change_pct", "weighted_change_pct", "total_floatmv"),
+                      rel=1e-9)
+    levels = []
+    by_block = {}
+    for s in sorted(stats, key=lambda s: (s["block_code"], s["date"])):
+        by_block.setdefault(s["block_code"], []).append(s)
+    for block, ss in by_block.items():
+        level = None
+        for s in ss:
+            w = s["weighted_change_pct"]
+            level = 1000.0 if level is None else (level if w is None else level * (1 + w / 100))
+            levels.append(dict(block_code=block, date=s["date"], level=level))
+    assert_rows_match(rows(q.block_index_series(spark, ctx["root"])), levels, ("block_code", "date"), ("level",),
+                      rel=1e-9)
+
+
+def test_return_clusters_cover_every_series(spark, ctx):
+    got = rows(q.symbol_return_clusters(spark, ctx["root"]))
+    r = returns_of(ctx["m"])
+    r = r[(r["date"] >= dt.date(2024, 1, 1)) & (r["date"] <= dt.date(2024, 12, 31))]
+    assert sorted(g["symbol"] for g in got) == sorted(r["symbol"].unique())
+    assert all(0 <= g["cluster"] < 5 for g in got)
+    days = r.groupby("symbol").size().to_dict()
+    assert all(g["days"] == days[g["symbol"]] for g in got)
+
+
+def test_written_day_files_read_back_as_the_appended_bars(spark, ctx):
+    from pyspark.sql import functions as F
+
+    from marketbars.sources.bar_files import read_daily_bars
+
+    files = q.write_day_files(spark, ctx["root"]).withColumn("length", F.octet_length("content"))
+    back = rows(read_daily_bars(files).drop("record"))
+    want = [dict(b, amount=float(np.float32(b["amount"]))) for b in ctx["stored"] if b["load_order"] == 1 << 40]
+    cols = ("symbol", "open", "high", "low", "close", "amount", "volume", "date")
+    assert_multiset_match(back, want, cols)
