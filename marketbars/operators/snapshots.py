@@ -27,7 +27,9 @@ def snapshot_to_bars(codes: DataFrame, quotes: DataFrame) -> DataFrame:
     to 32-bit float and widened back. Quote rows landed twice count once, and
     two code rows naming one symbol on one day keep the first by position.
     """
-    c = codes.dropDuplicates(["market", "date", "position"]).where(F.trim(F.col("code")) != "").select(
+    # Code rows equal in (market, date, position) are copies of one row, so a
+    # distinct over all columns removes them with a hash aggregate.
+    c = codes.select("market", "date", "position", "code", "seq").distinct().where(F.trim(F.col("code")) != "").select(
         "market", "date", "seq", "position", F.concat(F.col("market"), F.rtrim(F.col("code"))).alias("symbol")
     )
     q = traded_quotes(quotes.dropDuplicates(["market", "date", "seq"]))

@@ -25,7 +25,7 @@ from marketbars.operators.bars import (
     table_extent as _table_extent,
 )
 from marketbars.operators.metrics import latest_factors as _latest_factors
-from marketbars.operators.views import price_view_from_metrics
+from marketbars.operators.views import price_view_from_metrics, view_name
 from marketbars.plans import jobs
 from marketbars.plans.landed import Derived, Landed
 from marketbars.session import scratch_path
@@ -158,8 +158,11 @@ def latest_factors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, root: str, cls: str, kind: str) -> DataFrame:
+    """The view computed from the landed tables, also published for SQL as v_<cls>_<kind>."""
     d = _derived(spark, root)
-    return price_view_from_metrics(d.stored_rows, d.metrics, cls, kind)
+    df = price_view_from_metrics(d.stored_rows, d.metrics, cls, kind)
+    df.createOrReplaceTempView(view_name(cls, kind))
+    return df
 
 
 def stock_bfq_view(spark: SparkSession, root: str) -> DataFrame:

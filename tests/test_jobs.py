@@ -181,3 +181,19 @@ def test_quarantine_jobs(spark, odd):
     from marketbars.operators.analytics import bar_quality
 
     assert stored.count() == bar_quality(wh.read("raw_kline_daily")).count()
+
+
+def test_stream_minute_bars_with_a_lateness_bound_closes_minutes_early(spark, sf001):
+    landed = Landed(spark, sf001)
+    landing = tempfile.mkdtemp(prefix="ticks-") + "/in"
+    by_day = landed.ticks.withColumn("part", F.dayofmonth("ts"))
+    _split_landing(spark, by_day, landing, "part")
+    wh = fresh(spark)
+    # Files hold whole days in day order, so a one-day bound closes every minute
+    # before any of its ticks could still arrive.
+    stream = MinuteBarStream(spark, wh, tempfile.mkdtemp(prefix="ckpt-"), lateness=dt.timedelta(days=1))
+    stream.run(landing + "/*", files_per_batch=4)
+    got = rows(wh.read("raw_kline_1min"), MINUTE)
+    want = rows(q.ticks_to_minute_bars(spark, sf001), MINUTE)
+    assert_multiset_match(got, want, MINUTE, rel=1e-9)
+    assert len(wh.paths("raw_kline_1min")) >= 3
