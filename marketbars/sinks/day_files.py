@@ -76,3 +76,15 @@ def day_file_appends(bars: DataFrame, existing_files: DataFrame | None = None) -
     else:
         enc = enc.withColumn("last_raw_date", F.lit(None).cast("bigint"))
     return enc.groupBy("symbol").applyInPandas(_encode, APPENDS)
+
+
+def updated_day_files(existing_files: DataFrame, appends: DataFrame) -> DataFrame:
+    """The day-file table after appending: (path, length, content) with each file's
+    appended bytes added to its end; files without appends are unchanged and
+    new symbols get new files. Written as Parquet, it is the same landing table
+    that the bar reader takes, so no executor writes loose files."""
+    old = existing_files.select("path", F.col("content").alias("old"))
+    new = appends.select("path", F.col("content").alias("new"))
+    both = old.join(new, "path", "full")
+    content = F.concat(F.coalesce("old", F.lit(b"")), F.coalesce("new", F.lit(b"")))
+    return both.select("path", F.octet_length(content).cast("bigint").alias("length"), content.alias("content"))

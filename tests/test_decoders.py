@@ -221,3 +221,18 @@ def test_bar_files_read_from_a_folder_tree(spark, sf001):
     got = sorted(tuple(r) for r in read_daily_bars(files).drop("record").collect())
     want = sorted(tuple(r) for r in q.init_bars(spark, sf001).collect())
     assert got == want
+
+
+def test_updated_day_files_decode_to_the_full_history(spark, sf001):
+    from helpers import assert_multiset_match
+    from marketbars.plans import queries as q
+    from marketbars.plans.landed import Landed
+    from marketbars.sinks.day_files import updated_day_files
+
+    landed = Landed(spark, sf001)
+    files = updated_day_files(landed.day_files, q.write_day_files(spark, sf001))
+    cols = ("symbol", "open", "high", "low", "close", "amount", "volume", "date")
+    got = [r.asDict() for r in read_daily_bars(files).select(*cols).collect()]
+    merged = q.merge_daily_snapshots(spark, sf001).withColumn("amount", F.col("amount").cast("float").cast("double"))
+    want = [r.asDict() for r in q.init_bars(spark, sf001).unionByName(merged).select(*cols).collect()]
+    assert_multiset_match(got, want, cols)
