@@ -29,8 +29,11 @@ def snapshot_to_bars(codes: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     # Code rows equal in (market, date, position) are copies of one row, so a
     # distinct over all columns removes them with a hash aggregate.
-    c = codes.select("market", "date", "position", "code", "seq").distinct().where(F.trim(F.col("code")) != "").select(
-        "market", "date", "seq", "position", F.concat(F.col("market"), F.rtrim(F.col("code"))).alias("symbol")
+    c = (
+        codes.select("market", "date", "position", "code", "seq")
+        .distinct()
+        .where(F.trim(F.col("code")) != "")
+        .select("market", "date", "seq", "position", F.concat(F.col("market"), F.rtrim(F.col("code"))).alias("symbol"))
     )
     q = traded_quotes(quotes.dropDuplicates(["market", "date", "seq"]))
     joined = c.join(q, ["market", "date", "seq"], "inner")
@@ -50,6 +53,8 @@ def snapshot_to_bars(codes: DataFrame, quotes: DataFrame) -> DataFrame:
         "date",
         "position",
     )
+    # row_number() == 1 runs as a window group limit: each task keeps one row per
+    # (symbol, date) before the shuffle.
     w = Window.partitionBy("symbol", "date").orderBy("position")
     return bars.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "position")
 

@@ -68,7 +68,8 @@ def day_file_appends(bars: DataFrame, existing_files: DataFrame | None = None) -
     enc = bars.select(
         "symbol",
         (F.year("date") * 10000 + F.month("date") * 100 + F.dayofmonth("date")).cast("bigint").alias("date_raw"),
-        *[round_half_away(F.col(c) * div, 0).cast("bigint").alias(f"{c}_ticks") for c in ("open", "high", "low", "close")],
+        *[round_half_away(F.col(c) * div, 0).cast("bigint").alias(f"{c}_ticks")
+          for c in ("open", "high", "low", "close")],
         "amount", "volume",
     )
     if existing_files is not None:

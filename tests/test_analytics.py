@@ -131,7 +131,8 @@ def test_turnover_reports(spark, ctx):
     top = []
     for d, g in st.groupby("date"):
         g = g.sort_values(["turnover", "symbol"], ascending=[False, True]).head(10)
-        top += [dict(date=d, rank=i + 1, symbol=s, turnover=t) for i, (s, t) in enumerate(zip(g["symbol"], g["turnover"]))]
+        top += [dict(date=d, rank=i + 1, symbol=s, turnover=t)
+                for i, (s, t) in enumerate(zip(g["symbol"], g["turnover"]))]
     assert_rows_match(rows(q.top_turnover_daily(spark, ctx["root"])), top, ("date", "rank"), ("symbol", "turnover"))
     anomalies = []
     for sym, g in st.groupby("symbol"):
@@ -327,7 +328,8 @@ def test_dividend_yield_and_board(spark, ctx):
         last, close = g["date"].iloc[-1], g["close"].iloc[-1]
         cps = sum(a["c1"] / 10 for a in aligned if a["symbol"] == sym and a["category"] == 1
                   and last - dt.timedelta(days=365) < a["bar_date"] <= last)
-        want.append(dict(symbol=sym, last_date=last, close=close, cash_per_share=float(cps), dividend_yield=cps / close))
+        want.append(dict(symbol=sym, last_date=last, close=close, cash_per_share=float(cps),
+                         dividend_yield=cps / close))
     assert_rows_match(rows(q.trailing_dividend_yield(spark, ctx["root"])), want, ("symbol",),
                       ("last_date", "close", "cash_per_share", "dividend_yield"), rel=1e-12)
     names = {}
@@ -413,7 +415,8 @@ def test_classes_labels_and_coverage(spark, ctx):
     for r in rows(q.label_actions_query(spark, ctx["root"])):
         assert r["event"] == CATEGORY_EVENTS.get(r["category"])
         if r["category"] == 1:
-            assert (r["c1_meaning"], r["c2_meaning"], r["c3_meaning"], r["c4_meaning"]) == ("分红", "配股价", "送转股", "配股")
+            meanings = (r["c1_meaning"], r["c2_meaning"], r["c3_meaning"], r["c4_meaning"])
+            assert meanings == ("分红", "配股价", "送转股", "配股")
     names = {r["symbol"]: r["class"] for r in rows(q.refresh_symbol_names(spark, ctx["root"]))}
     want = [dict(symbol=s, in_bars=True, in_names=False, class_=c) for s, c in classes.items() if s not in names]
     want += [dict(symbol=s, in_bars=False, in_names=True, class_=c) for s, c in names.items() if s not in classes]
