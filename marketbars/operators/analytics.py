@@ -460,3 +460,45 @@ def duplicate_bars(distinct_rows: DataFrame) -> DataFrame:
     return distinct_rows.groupBy("symbol", "date").agg(
         F.sum("copies").alias("records"), (F.count(F.lit(1)) == 1).alias("identical")
     ).where(F.col("records") > 1)
+
+
+# Daily price limits as a fraction of the previous close: main boards 10 %,
+# ChiNext (sz300, sz301, sz302) 20 % from 2020-08-24 (10 % before), STAR
+# (sh688, sh689) 20 %, Beijing (bj) 30 %. Special-treatment names are not
+# distinguished here.
+LIMIT_MAIN = 0.10
+LIMIT_GROWTH = 0.20
+LIMIT_BEIJING = 0.30
+CHINEXT_20_PCT_FROM = "2020-08-24"
+
+
+def limit_fraction(symbol, date) -> F.Column:
+    """The price limit of a stock on a date, as a fraction of its previous close."""
+    s = F.col(symbol) if isinstance(symbol, str) else symbol
+    d = F.col(date) if isinstance(date, str) else date
+    chinext = F.substring(s, 1, 5).isin("sz300", "sz301", "sz302")
+    star = F.substring(s, 1, 5).isin("sh688", "sh689")
+    return (
+        F.when(F.substring(s, 1, 2) == "bj", LIMIT_BEIJING)
+        .when(star, LIMIT_GROWTH)
+        .when(chinext & (d >= F.lit(CHINEXT_20_PCT_FROM).cast("date")), LIMIT_GROWTH)
+        .otherwise(LIMIT_MAIN)
+    )
+
+
+def limit_moves(stock_metrics: DataFrame) -> DataFrame:
+    """Stock bars that closed at their daily price limit.
+
+    limit_up and limit_down are the previous close (adjusted for actions) times
+    1 plus or minus the board's limit, rounded half away from zero to cents; a
+    bar whose close equals one of them hit that limit. Bars without a positive
+    previous close have no limit.
+    """
+    pct = limit_fraction("symbol", "date")
+    up = round_half_away(F.col("preclose") * (1 + pct), 2)
+    down = round_half_away(F.col("preclose") * (1 - pct), 2)
+    df = stock_metrics.where(F.col("preclose") > 0).select(
+        "symbol", "date", "preclose", "close", up.alias("limit_up"), down.alias("limit_down")
+    )
+    hit = F.when(F.col("close") == F.col("limit_up"), "up").when(F.col("close") == F.col("limit_down"), "down")
+    return df.withColumn("hit", hit).where(F.col("hit").isNotNull())

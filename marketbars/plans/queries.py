@@ -269,6 +269,11 @@ def top_turnover_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.top_turnover(_stock_metrics(_derived(spark, root)))
 
 
+def limit_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Stock bars that closed at the daily limit up or limit down of their board."""
+    return analytics.limit_moves(_stock_metrics(_derived(spark, root)))
+
+
 def turnover_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return analytics.turnover_anomalies(_stock_metrics(_derived(spark, root)))
 

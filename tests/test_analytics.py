@@ -479,3 +479,46 @@ def test_written_day_files_read_back_as_the_appended_bars(spark, ctx):
     want = [dict(b, amount=float(np.float32(b["amount"]))) for b in ctx["stored"] if b["load_order"] == 1 << 40]
     cols = ("symbol", "open", "high", "low", "close", "amount", "volume", "date")
     assert_multiset_match(back, want, cols)
+
+
+def test_limit_moves(spark, ctx):
+    st = ctx["m"][(ctx["m"]["cls"] == "stock") & (ctx["m"]["preclose"] > 0)]
+    want = []
+    for r in st.itertuples():
+        if r.symbol.startswith("bj"):
+            pct = 0.30
+        elif r.symbol[:5] in ("sh688", "sh689") or (r.symbol[:5] in ("sz300", "sz301", "sz302")
+                                                   and r.date >= dt.date(2020, 8, 24)):
+            pct = 0.20
+        else:
+            pct = 0.10
+        up, down = bf.rnd(r.preclose * (1 + pct), 2), bf.rnd(r.preclose * (1 - pct), 2)
+        hit = "up" if r.close == up else "down" if r.close == down else None
+        if hit:
+            want.append(dict(symbol=r.symbol, date=r.date, preclose=r.preclose, close=r.close, limit_up=up,
+                             limit_down=down, hit=hit))
+    got = rows(q.limit_moves(spark, ctx["root"]))
+    assert_rows_match(got, want, ("symbol", "date"), ("preclose", "close", "limit_up", "limit_down", "hit"))
+
+
+def test_limit_moves_on_made_up_bars(spark):
+    from marketbars.operators.analytics import limit_moves
+
+    # Made-up bars at and next to their limits on each board.
+    data = [
+        ("sh600000", dt.date(2024, 3, 1), 10.00, 11.00),   # main board up 10 %
+        ("sh600000", dt.date(2024, 3, 4), 10.00, 9.00),    # main board down 10 %
+        ("sh600000", dt.date(2024, 3, 5), 10.00, 10.99),   # below the limit
+        ("sz300001", dt.date(2020, 8, 21), 10.00, 11.00),  # ChiNext before the 20 % rule
+        ("sz300001", dt.date(2020, 8, 24), 10.00, 12.00),  # ChiNext after it
+        ("sh688001", dt.date(2024, 3, 1), 10.05, 12.06),   # STAR: 10.05 * 1.2 = 12.06
+        ("bj830001", dt.date(2024, 3, 1), 10.00, 7.00),    # Beijing down 30 %
+        ("sh600001", dt.date(2024, 3, 1), 0.0, 1.00),      # no previous close
+    ]
+    df = spark.createDataFrame(data, "symbol string, date date, preclose double, close double")
+    got = {(r.symbol, r.date): r.hit for r in limit_moves(df).collect()}
+    assert got == {
+        ("sh600000", dt.date(2024, 3, 1)): "up", ("sh600000", dt.date(2024, 3, 4)): "down",
+        ("sz300001", dt.date(2020, 8, 21)): "up", ("sz300001", dt.date(2020, 8, 24)): "up",
+        ("sh688001", dt.date(2024, 3, 1)): "up", ("bj830001", dt.date(2024, 3, 1)): "down",
+    }
