@@ -522,3 +522,23 @@ def test_limit_moves_on_made_up_bars(spark):
         ("sz300001", dt.date(2020, 8, 21)): "up", ("sz300001", dt.date(2020, 8, 24)): "up",
         ("sh688001", dt.date(2024, 3, 1)): "up", ("bj830001", dt.date(2024, 3, 1)): "down",
     }
+
+
+def test_return_clusters_recover_planted_groups(spark):
+    from marketbars.operators.analytics import return_clusters
+
+    # Made-up returns: three groups of five symbols, each group following its own
+    # pattern with a little symbol-specific noise; k-means must recover the groups.
+    rng = np.random.default_rng(11)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    base = rng.normal(0, 0.02, size=(3, len(days)))
+    data = []
+    for g in range(3):
+        for j in range(5):
+            noise = rng.normal(0, 0.002, size=len(days))
+            data += [(f"g{g}s{j}", d, float(base[g, i] + noise[i])) for i, d in enumerate(days)]
+    df = spark.createDataFrame(data, "symbol string, date date, ret double")
+    got = {r.symbol: r.cluster for r in return_clusters(df, k=3).collect()}
+    for g in range(3):
+        assert len({got[f"g{g}s{j}"] for j in range(5)}) == 1
+    assert len(set(got.values())) == 3
