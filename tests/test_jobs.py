@@ -105,9 +105,13 @@ def test_minute_update_refuses_backlog_and_reruns_add_nothing(spark, sf001):
 
 
 def _split_landing(spark, df, folder, key):
-    """Write one Parquet file per value of ``key`` into ``folder`` (a landing area)."""
+    """Write one Parquet file per value of ``key`` into ``folder`` (a landing area),
+    landing them one after another in key order."""
     for i, value in enumerate(sorted(r[0] for r in df.select(key).distinct().collect())):
-        df.where(F.col(key) == value).coalesce(1).write.parquet(f"{folder}/part{i:04d}")
+        part = f"{folder}/part{i:04d}"
+        df.where(F.col(key) == value).coalesce(1).write.parquet(part)
+        for name in os.listdir(part):
+            os.utime(os.path.join(part, name), (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
     return folder
 
 
