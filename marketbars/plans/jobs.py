@@ -139,9 +139,12 @@ def daily_refresh(spark: SparkSession, inputs: RefreshInputs, warehouse: Warehou
         stage = f"{warehouse.root}/_staging/metrics-{dt.datetime.now():%Y%m%d%H%M%S%f}"
         metrics.write.mode("errorifexists").parquet(stage)
         staged = spark.read.parquet(stage)
-        warehouse.replace("raw_basic_daily", basics_of(staged), keep_if_empty=True)
-        warehouse.replace("raw_adjust_factor", factors_of(staged), keep_if_empty=True)
-        report.ran.append("basics_and_factors")
+        if staged.isEmpty():
+            report.warnings.append("basics_and_factors: empty result, old tables kept")
+        else:
+            warehouse.replace("raw_basic_daily", basics_of(staged))
+            warehouse.replace("raw_adjust_factor", factors_of(staged))
+            report.ran.append("basics_and_factors")
     warn("symbol_names", lambda: warehouse.replace("raw_symbol_name", build_symbol_names(inputs.symbol_listings)))
     warn("block_info", lambda: warehouse.replace("raw_block_info", build_block_info(inputs.block_listings)))
     warn("block_members", lambda: warehouse.replace(

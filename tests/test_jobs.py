@@ -201,3 +201,21 @@ def test_stream_minute_bars_with_a_lateness_bound_closes_minutes_early(spark, sf
     want = rows(q.ticks_to_minute_bars(spark, sf001), MINUTE)
     assert_multiset_match(got, want, MINUTE, rel=1e-9)
     assert len(wh.paths("raw_kline_1min")) >= 3
+
+
+def test_refresh_keeps_basics_when_the_new_result_is_empty(spark, sf001):
+    wh = fresh(spark)
+    landed = Landed(spark, sf001)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    jobs.daily_refresh(spark, q._refresh_inputs(landed), wh, dt.date(2024, 12, 31))
+    before = {t: wh.paths(t) for t in ("raw_basic_daily", "raw_adjust_factor")}
+    # Replace the bars with an index-only table: no stock or etf bar is left, so the
+    # new basics would be empty and the stored ones must stay.
+    index_bars = wh.read("raw_kline_daily").where(F.col("symbol") == "sh000000")
+    staged = tempfile.mkdtemp(prefix="bars-") + "/b"
+    index_bars.write.parquet(staged)
+    wh.replace("raw_kline_daily", spark.read.parquet(staged))
+    wh.replace("raw_basic_daily", wh.read("raw_basic_daily").where(F.col("date") < F.lit(dt.date(2024, 12, 1))))
+    report = jobs.daily_refresh(spark, q._refresh_inputs(landed), wh, dt.date(2024, 12, 31))
+    assert any("old tables kept" in w for w in report.warnings)
+    assert wh.paths("raw_adjust_factor") == before["raw_adjust_factor"]
