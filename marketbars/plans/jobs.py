@@ -47,7 +47,7 @@ def init_warehouse(spark: SparkSession, day_files: DataFrame, warehouse: Warehou
     warehouse.check_version()
     warehouse.create_tables()
     warehouse.stamp_version()
-    if not warehouse.read("raw_kline_daily").isEmpty():
+    if warehouse.exists("raw_kline_daily") and not warehouse.read("raw_kline_daily").isEmpty():
         return False
     bars = read_daily_bars(day_files).select(*BAR_COLUMNS, F.col("record").alias("load_order"))
     warehouse.replace("raw_kline_daily", bars)
