@@ -8,7 +8,6 @@ with the history of the whole market.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

@@ -7,7 +7,6 @@ append); executors or a later step write them next to the landed files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketbars.operators.actions import decode_action_records
 from marketbars.schemas import ACTION_RECORDS
