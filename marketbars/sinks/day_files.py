@@ -2,12 +2,11 @@
 
 Each symbol's new records are encoded in one group on an executor (a symbol
 appends at most a handful of days per run) and returned as (path, bytes to
-append); executors or a later step write them next to the landed files.
+append); ``updated_day_files`` turns them into the updated landing table.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
