@@ -219,3 +219,52 @@ def test_refresh_keeps_basics_when_the_new_result_is_empty(spark, sf001):
     report = jobs.daily_refresh(spark, q._refresh_inputs(landed), wh, dt.date(2024, 12, 31))
     assert any("old tables kept" in w for w in report.warnings)
     assert wh.paths("raw_adjust_factor") == before["raw_adjust_factor"]
+
+
+def test_stream_daily_updates_recovers_from_a_failed_batch(spark, sf001, monkeypatch):
+    import marketbars.streaming.daily_updates as du
+
+    landed = Landed(spark, sf001)
+    wh = fresh(spark)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    landing = _split_landing(spark, landed.snapshot_codes, tempfile.mkdtemp(prefix="codes-") + "/in", "date")
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+    real = du.append_new_bars
+    calls = []
+
+    def crash_after_appending(warehouse, candidates):
+        n = real(warehouse, candidates)
+        calls.append(n)
+        if len(calls) == 3:
+            raise RuntimeError("simulated loss of the job after the third batch appended")
+        return n
+
+    monkeypatch.setattr(du, "append_new_bars", crash_after_appending)
+    with pytest.raises(Exception):
+        du.stream_daily_updates(spark, landing + "/*", landed.snapshot_quotes, wh, ckpt)
+    monkeypatch.setattr(du, "append_new_bars", real)
+    du.stream_daily_updates(spark, landing + "/*", landed.snapshot_quotes, wh, ckpt)
+    got = rows(appended_rows(wh), BARS)
+    want = rows(q.merge_daily_snapshots(spark, sf001), BARS)
+    assert_multiset_match(got, want, BARS)
+
+
+def test_stream_minute_bars_recovers_from_a_failed_batch(spark, sf001):
+    landed = Landed(spark, sf001)
+    landing = tempfile.mkdtemp(prefix="ticks-") + "/in"
+    _split_landing(spark, landed.ticks.withColumn("part", F.pmod(F.col("seq"), F.lit(4))), landing, "part")
+    wh = fresh(spark)
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+
+    class Crashing(MinuteBarStream):
+        def _handle(self, batch, batch_id):
+            super()._handle(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("simulated loss of the job after staging the second batch")
+
+    with pytest.raises(Exception):
+        Crashing(spark, wh, ckpt).run(landing + "/*")
+    MinuteBarStream(spark, wh, ckpt).run(landing + "/*")
+    got = rows(wh.read("raw_kline_1min"), MINUTE)
+    want = rows(q.ticks_to_minute_bars(spark, sf001), MINUTE)
+    assert_multiset_match(got, want, MINUTE, rel=1e-9)
