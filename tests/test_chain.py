@@ -108,3 +108,21 @@ def test_standalone_steps_agree_with_the_fused_plan(spark, case):
             pos = [a for a in shares if a["c3"] > 0]
             want = (pos[0]["c3"], pos[0]["c4"]) if pos else (0.0, 0.0)
         assert init[sym] == want
+
+
+@pytest.mark.parametrize("name", ["compute_basic_daily", "compute_hfq_factors", "stock_qfq_view",
+                                  "ticks_to_minute_bars", "block_index_series", "return_correlations"])
+def test_results_do_not_depend_on_the_partition_count(spark, sf001, name):
+    results = []
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("1", "8", "37"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            df = getattr(q, name)(spark, sf001)
+            results.append(sorted(tuple(r) for r in df.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    cols = list(range(len(results[0][0])))
+    first = [dict(zip(cols, r)) for r in results[0]]
+    for other in results[1:]:
+        assert_multiset_match([dict(zip(cols, r)) for r in other], first, cols, rel=1e-12)
