@@ -398,20 +398,38 @@ def closed_day_bars(bars: DataFrame, holidays: DataFrame) -> DataFrame:
     ).where(F.col("is_weekend") | F.col("is_holiday"))
 
 
+def trading_day_numbers(calendar: DataFrame) -> DataFrame:
+    """(date, is_trading_day, ord): ord counts the trading days up to each date.
+
+    Days are numbered within their year by a window partitioned by year, and each
+    year is offset by the trading days of the years before it, taken from a
+    summary of at most one row per year; no window spans the whole calendar.
+    """
+    year = F.year("date")
+    per_year = calendar.groupBy(year.alias("y")).agg(F.sum(F.col("is_trading_day").cast("int")).alias("n"))
+    offsets, total = {}, 0
+    for row in sorted(per_year.collect()):
+        offsets[row["y"]] = total
+        total += row["n"]
+    if not offsets:
+        return calendar.select("date", "is_trading_day", F.lit(0).cast("bigint").alias("ord"))
+    offset_map = F.create_map(*[x for y, o in offsets.items() for x in (F.lit(y), F.lit(o))])
+    within = F.sum(F.col("is_trading_day").cast("int")).over(
+        Window.partitionBy(year).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return calendar.select("date", "is_trading_day", (offset_map[year] + within).cast("bigint").alias("ord"))
+
+
 def suspension_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Maximal runs of trading days without a bar, between a symbol's first and last bar.
 
     ``calendar`` holds every date of the bar history with is_trading_day. Trading
-    days are numbered once (a calendar of a few thousand days); each symbol's
-    boundary bars (trading-day bars plus its first and last bar) are then compared
-    with the next one, and the trading days strictly between them form a run.
+    days are numbered once (see ``trading_day_numbers``); each symbol's boundary
+    bars (trading-day bars plus its first and last bar) are then compared with
+    the next one, and the trading days strictly between them form a run. The
+    numbered calendar is a few thousand rows and is broadcast.
     """
-    cal = calendar.select(
-        "date", "is_trading_day",
-        F.sum(F.col("is_trading_day").cast("int")).over(
-            Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).alias("ord"),
-    )
-    cal = F.broadcast(cal)
+    cal = F.broadcast(trading_day_numbers(calendar))
     days = bars.select("symbol", "date").distinct().join(cal, "date", "inner")
     whole = Window.partitionBy("symbol")
     days = days.withColumn("first", F.min("date").over(whole)).withColumn("last", F.max("date").over(whole))
