@@ -176,3 +176,18 @@ ACTIONS_SQL = (
     "SELECT category, symbol, (make_date(y::BIGINT, m::BIGINT, 1) + to_days((d - 1)::INTEGER))::DATE AS date, "
     "c1, c2, c3, c4 FROM r WHERE symbol IS NOT NULL AND m BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31 AND y >= 1"
 )
+
+
+def _labelled_actions_sql() -> str:
+    def case(values: dict) -> str:
+        whens = " ".join(f"WHEN {k} THEN '{v}'" for k, v in values.items())
+        return f"CASE category {whens} END"
+
+    cols = [case(CATEGORY_EVENTS) + " AS event"]
+    for i in range(4):
+        cols.append(case({k: v[i] for k, v in CATEGORY_MEANINGS.items()}) + f" AS c{i + 1}_meaning")
+    return "SELECT *, " + ", ".join(cols) + " FROM (" + ACTIONS_SQL + ")"
+
+
+# Labelled actions in SQL for DuckDB, to test the dictionary lookups with an independent engine.
+LABELLED_ACTIONS_SQL = _labelled_actions_sql()

@@ -26,6 +26,7 @@ CASES = {
     "refresh_block_info": (q.refresh_block_info, listings.BLOCK_INFO_SQL),
     "refresh_block_members": (q.refresh_block_members, listings.BLOCK_MEMBERS_SQL),
     "load_corporate_actions": (q.load_corporate_actions, actions.ACTIONS_SQL),
+    "label_actions": (q.label_actions_query, actions.LABELLED_ACTIONS_SQL),
     "snapshot_to_bars": (q.snapshot_to_bars, snapshots.SNAPSHOT_BARS_SQL),
 }
 
