@@ -58,14 +58,17 @@ def init_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_symbol_class(spark: SparkSession, root: str) -> DataFrame:
+    """Class of every distinct symbol of the stored bars (unknown kept)."""
     return _derived(spark, root).symbol_class
 
 
 def load_corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Actions table from the clear-text records: codes resolved, bad dates dropped, repeats kept."""
     return _derived(spark, root).actions
 
 
 def load_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """Closed days listed in the exchange holiday lines."""
     return parse_holiday_lines(Landed(spark, root).holiday_lines)
 
 
@@ -75,18 +78,22 @@ def merge_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_to_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Every traded symbol's daily bar from the snapshot pairs, prices on the tick."""
     return _derived(spark, root).snapshot_bars.select(*BAR_COLUMNS)
 
 
 def refresh_symbol_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of listed stocks, bstocks, etfs and indexes."""
     return listings.build_symbol_names(Landed(spark, root).symbol_listings)
 
 
 def refresh_block_info(spark: SparkSession, root: str) -> DataFrame:
+    """One row per sector, concept, style, region or research block."""
     return listings.build_block_info(Landed(spark, root).block_listings)
 
 
 def refresh_block_members(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (stock, block) membership pairs."""
     landed = Landed(spark, root)
     return listings.build_block_members(landed.block_members, landed.block_listings)
 
@@ -94,25 +101,30 @@ def refresh_block_members(spark: SparkSession, root: str) -> DataFrame:
 # -- reads of the warehouse --------------------------------------------------------
 
 def filter_equals(spark: SparkSession, root: str, conditions=None) -> DataFrame:
+    """Full-load bars where every given column equals its value (all rows without conditions)."""
     conditions = {"symbol": "sh600000"} if conditions is None else conditions
     return _filter_equals(init_bars(spark, root), conditions)
 
 
 def bars_for_symbol(spark: SparkSession, root: str, symbol: str = "sz302132", start=dt.date(2024, 1, 1),
                     end=None) -> DataFrame:
+    """One symbol's stored bars between optional inclusive dates, in date order."""
     bars = _derived(spark, root).stored_bars.select(*BAR_COLUMNS)
     return _bars_for_symbol(bars, symbol, start, end)
 
 
 def symbols_by_class(spark: SparkSession, root: str, classes=("stock", "etf")) -> DataFrame:
+    """Sorted symbols of the given classes."""
     return _symbols_by_class(_derived(spark, root).symbol_class, *classes)
 
 
 def ordered_actions(spark: SparkSession, root: str, symbol: str | None = None) -> DataFrame:
+    """All actions (or one symbol's) in (symbol, date) order."""
     return _ordered(_derived(spark, root).actions, symbol)
 
 
 def table_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest date, latest date and row count of the bar, action and holiday tables."""
     d = _derived(spark, root)
     hol = load_holidays(spark, root)
     return (
@@ -123,37 +135,45 @@ def table_extent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_actions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Actions with their event name and the meaning of c1..c4."""
     return label_actions(_derived(spark, root).actions)
 
 
 # -- basics, factors and views -------------------------------------------------------
 
 def align_actions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Price actions moved to their symbol's first bar on or after them."""
     d = _derived(spark, root)
     return align_actions(d.first_bars, d.actions)
 
 
 def merge_actions_query(spark: SparkSession, root: str) -> DataFrame:
+    """One merged adjustment per (symbol, bar) with landed price actions."""
     return merge_actions(align_actions_query(spark, root))
 
 
 def with_preclose(spark: SparkSession, root: str) -> DataFrame:
+    """Previous close of each stock and etf bar, adjusted for the actions landing on it."""
     return _derived(spark, root).metrics.select("symbol", "date", "close", "preclose")
 
 
 def share_capital_by_bar(spark: SparkSession, root: str) -> DataFrame:
+    """Float and total share capital in force on each stock and etf bar."""
     return _derived(spark, root).metrics.select("symbol", "date", "float_shares", "total_shares")
 
 
 def compute_basic_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily basics of every stock and etf bar."""
     return _derived(spark, root).basics
 
 
 def compute_hfq_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Backward-adjustment factor of every basics row."""
     return _derived(spark, root).factors
 
 
 def latest_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's factor on its latest date, the forward-adjustment anchor."""
     return _latest_factors(_derived(spark, root).factors)
 
 
@@ -166,26 +186,32 @@ def _view(spark: SparkSession, root: str, cls: str, kind: str) -> DataFrame:
 
 
 def stock_bfq_view(spark: SparkSession, root: str) -> DataFrame:
+    """Unadjusted stock view with basics and both factors."""
     return _view(spark, root, "stock", "bfq")
 
 
 def stock_hfq_view(spark: SparkSession, root: str) -> DataFrame:
+    """Backward-adjusted stock view, prices rounded to cents."""
     return _view(spark, root, "stock", "hfq")
 
 
 def stock_qfq_view(spark: SparkSession, root: str) -> DataFrame:
+    """Forward-adjusted stock view, anchored at each symbol's latest factor."""
     return _view(spark, root, "stock", "qfq")
 
 
 def etf_bfq_view(spark: SparkSession, root: str) -> DataFrame:
+    """Unadjusted etf view with basics and both factors."""
     return _view(spark, root, "etf", "bfq")
 
 
 def etf_hfq_view(spark: SparkSession, root: str) -> DataFrame:
+    """Backward-adjusted etf view, prices rounded to three places."""
     return _view(spark, root, "etf", "hfq")
 
 
 def etf_qfq_view(spark: SparkSession, root: str) -> DataFrame:
+    """Forward-adjusted etf view, prices rounded to three places."""
     return _view(spark, root, "etf", "qfq")
 
 
@@ -228,44 +254,54 @@ def _stock_metrics(d: Derived) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily total return of each stock and etf bar from backward-adjusted closes."""
     return analytics.daily_returns(_derived(spark, root).metrics)
 
 
 def weekly_hfq_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Monday-to-Sunday bars of backward-adjusted prices."""
     return analytics.weekly_hfq_bars(_derived(spark, root).metrics)
 
 
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar-month unadjusted bars of every symbol."""
     bars = first_per_day(_derived(spark, root).stored_rows.select(*BAR_COLUMNS, "load_order"))
     return analytics.monthly_bars(bars)
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """5, 10, 20 and 60-bar averages of forward-adjusted closes."""
     return analytics.moving_averages(_derived(spark, root).metrics)
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Sample deviation of the last 20 daily returns."""
     return analytics.rolling_volatility(daily_returns(spark, root))
 
 
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Largest fall of the backward-adjusted close below its running peak."""
     return analytics.max_drawdown(_derived(spark, root).metrics)
 
 
 def period_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns over the last 5, 20, 60, 250 bars and year to date."""
     return analytics.period_returns(_derived(spark, root).metrics)
 
 
 def latest_quote_board(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's and etf's latest basics with its name and forward-adjusted close."""
     d = _derived(spark, root)
     return analytics.latest_quote_board(d.metrics, refresh_symbol_names(spark, root))
 
 
 def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: stocks up, down and unchanged, and their traded value."""
     return analytics.market_breadth(_stock_metrics(_derived(spark, root)))
 
 
 def top_turnover_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the ten stocks with the highest turnover."""
     return analytics.top_turnover(_stock_metrics(_derived(spark, root)))
 
 
@@ -275,6 +311,7 @@ def limit_moves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def turnover_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Stock bars whose turnover is three deviations above the previous 20 bars."""
     return analytics.turnover_anomalies(_stock_metrics(_derived(spark, root)))
 
 
@@ -290,11 +327,13 @@ def approx_turnover_quantiles(spark: SparkSession, root: str, accuracy: int = 10
 
 
 def block_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per block and date: member bars, value, mean and float-weighted change."""
     d = _derived(spark, root)
     return analytics.block_daily_stats(d.metrics, refresh_block_members(spark, root))
 
 
 def block_index_series(spark: SparkSession, root: str) -> DataFrame:
+    """Chained float-weighted index level of each block, 1000 on its first date."""
     return analytics.block_index_series(block_daily_stats(spark, root))
 
 
@@ -303,10 +342,12 @@ def _returns_in_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns over 2024 for every pair with 60 common dates."""
     return analytics.pairwise_correlations(_returns_in_year(spark, root))
 
 
 def beta_to_index(spark: SparkSession, root: str, index_symbol: str = "sh000000") -> DataFrame:
+    """Each stock's beta and correlation to an index over 2024."""
     d = _derived(spark, root)
     idx = first_per_day(d.stored_rows.where(F.col("symbol") == index_symbol).select(*BAR_COLUMNS, "load_order"))
     w = Window.partitionBy("symbol").orderBy("date")
@@ -318,14 +359,17 @@ def beta_to_index(spark: SparkSession, root: str, index_symbol: str = "sh000000"
 
 
 def cross_sectional_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, OLS of percent change on log float value and turnover."""
     return analytics.cross_sectional_regression(_stock_metrics(_derived(spark, root)))
 
 
 def symbol_return_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """k-means clusters of stocks and etfs by their 2024 daily returns."""
     return analytics.return_clusters(_returns_in_year(spark, root), k=k)
 
 
 def trailing_dividend_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Cash dividends per share over the year before each stock's last bar, over its close."""
     d = _derived(spark, root)
     stocks = of_class(d.first_bars, "stock")
     return analytics.trailing_dividend_yield(stocks, align_actions(d.first_bars, d.actions))
@@ -344,15 +388,18 @@ def ex_rights_gaps(spark: SparkSession, root: str) -> DataFrame:
 # -- calendar and quality --------------------------------------------------------------
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Each date of the bar history flagged weekend, holiday or trading day."""
     return calendar.trading_calendar(_derived(spark, root).stored_rows, load_holidays(spark, root))
 
 
 def last_trading_day(spark: SparkSession, root: str, until=dt.date(2025, 1, 31)) -> DataFrame:
+    """Latest trading day on or before each date, searching back 29 days."""
     dates = calendar.date_span(_derived(spark, root).stored_rows, extend_to=until)
     return calendar.last_trading_day(dates, load_holidays(spark, root))
 
 
 def pending_dates(spark: SparkSession, root: str, today=dt.date(2025, 1, 3)) -> DataFrame:
+    """Status of each date after the stored bars' latest date up to today."""
     d = _derived(spark, root)
     latest = d.init_rows.agg(F.max("date")).first()[0]
     if latest is None:
@@ -369,25 +416,30 @@ def freshness_report(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)
 
 
 def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols with bars but no name, or a name but no bars."""
     return listings.listing_coverage(_derived(spark, root).symbol_class, refresh_symbol_names(spark, root))
 
 
 def bars_on_closed_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars dated on a weekend or a holiday."""
     rows = _derived(spark, root).stored_rows
     return expand_copies(analytics.closed_day_bars(rows, load_holidays(spark, root)))
 
 
 def suspension_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of trading days without a bar inside each symbol's history."""
     d = _derived(spark, root)
     cal = calendar.trading_calendar(d.stored_rows, load_holidays(spark, root))
     return analytics.suspension_gaps(d.stored_rows, cal)
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars breaking a bar invariant, with the broken rules."""
     return expand_copies(analytics.bar_quality(_derived(spark, root).stored_rows))
 
 
 def duplicate_bar_report(spark: SparkSession, root: str) -> DataFrame:
+    """Full-load days stored more than once, and whether the copies agree."""
     return analytics.duplicate_bars(_derived(spark, root).init_rows)
 
 
@@ -398,34 +450,42 @@ def _clean_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks with a price and a volume, once per seq."""
     return _clean_ticks(spark, root)
 
 
 def ticks_to_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute bars per symbol, labelled by the minute's end."""
     return ticks.ticks_to_minute_bars(_clean_ticks(spark, root))
 
 
 def minute_bars_5min(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute bars resampled from one-minute bars."""
     return ticks.resample_minute_bars(ticks_to_minute_bars(spark, root))
 
 
 def tick_daily_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and day: vwap, volume, tick count, first and last tick."""
     return ticks.tick_daily_vwap(_clean_ticks(spark, root))
 
 
 def intraday_volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's share of volume by minute of the day."""
     return ticks.intraday_volume_profile(ticks_to_minute_bars(spark, root))
 
 
 def tick_snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tick volume and last price against the day's snapshot bar."""
     return ticks.reconcile_with_snapshots(_clean_ticks(spark, root), _derived(spark, root).snapshot_bars)
 
 
 def approx_active_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of symbols trading in each minute."""
     return ticks.active_symbols_per_minute(_clean_ticks(spark, root))
 
 
 def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, symbols with at least 5 % of the day's ticks."""
     return ticks.heavy_hitters(_clean_ticks(spark, root))
 
 
