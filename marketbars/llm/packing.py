@@ -26,7 +26,7 @@ from marketbars.session import shared_root
 from marketbars.shipping import ship_by_value
 
 END_OF_DOCUMENT = 0
-SLOTS = 1 << 20
+SLOT_BITS = 21
 POOLED_IDS = 1 << 23
 
 # Byte kinds. The tokenizer always splits between an ASCII letter or digit and one
@@ -53,9 +53,9 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(SLOTS, np.uint64)
-        self.at = np.zeros(SLOTS, np.int64)
-        self.length = np.zeros(SLOTS, np.int64)
+        self.known = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.at = np.zeros(1 << SLOT_BITS, np.int64)
+        self.length = np.zeros(1 << SLOT_BITS, np.int64)
         self.pool = np.zeros(POOLED_IDS, np.uint32)
         self.pool[0] = END_OF_DOCUMENT
         self.used = 1
@@ -72,7 +72,7 @@ class WordTokens:
         solid = kind[start] != SPACE if len(start) else np.zeros(0, bool)
         start, end = start[solid], end[solid]
         words = self.hasher.spans(self.hasher.sums(block.data), start, end) | np.uint64(1)
-        slot = (words >> np.uint64(44)).astype(np.int64)
+        slot = (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         at, length = self.at[slot], self.length[slot]
         new = np.flatnonzero(self.known[slot] != words)
         if len(new):
@@ -115,7 +115,7 @@ def token_pieces(
     give repeated pieces.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+        memory = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
     inputs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     id_type = inputs.schema["id"].dataType.simpleString()
 
@@ -123,7 +123,12 @@ def token_pieces(
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokens(tokenizer.value)
+        # A Python worker keeps its copy of a broadcast value from task to task, and
+        # with it the words it knows.
+        kept = memory.value
+        if "words" not in kept:
+            kept["words"] = WordTokens(kept["tokenizer"])
+        words = kept["words"]
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 ids, of = words.ids(block)
