@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, language, packing, pii, quality, sharding, toxicity
+from marketbars.llm import decontamination, language, ngram_join, packing, pii, quality, sharding, toxicity
 
 SHARDS = 24
 PSEUDONYM_KEY = "corpus-pseudonyms"
@@ -90,3 +90,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS
     )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.near_copies(read_table(spark, folder, "documents"), words=3, similarity=0.9)
