@@ -47,18 +47,22 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     for all corpora whose values should stay linked.
     """
     text = F.col(f"`{text_col}`")
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    between = F.split(text, ANY, -1)
-    replaced = F.array_join(
+    # No kind spans lines, and every kind holds a digit or an at sign, which few lines do.
+    lines = F.transform(
+        F.split(text, "\n", -1),
+        lambda line: F.when(line.rlike("[0-9@]"), _pseudonymised(line, key)).otherwise(line),
+    )
+    return docs.withColumn(text_col, F.array_join(lines, "\n"))
+
+
+def _pseudonymised(text: Column, key: str) -> Column:
+    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: _pseudonym(value, key))
+    return F.array_join(
         F.zip_with(
-            between,
-            F.transform(found, lambda value: _pseudonym(value, key)),
-            lambda plain, value: F.concat(plain, F.coalesce(value, F.lit(""))),
+            F.split(text, ANY, -1), found, lambda plain, value: F.concat(plain, F.coalesce(value, F.lit("")))
         ),
         "",
     )
-    # Every kind holds a digit or an at sign, which most texts lack.
-    return docs.withColumn(text_col, F.when(text.rlike("[0-9@]"), replaced).otherwise(text))
 
 
 def _pseudonym(value: Column, key: str) -> Column:
@@ -72,13 +76,21 @@ def _pseudonym(value: Column, key: str) -> Column:
         .when(is_a(SECRET), _refill(value, _permuted(value, key, letters=6), "[0-9A-Fa-f]"))
         .when(is_a(ADDRESS), _address(value, key))
         .when(is_a(DATE), _date(value, key))
-        .when(is_a(CARD) & ~is_a(PHONE), F.when(_luhn(digits) == 0, _card(value, digits, key)).otherwise(value))
+        .when(
+            is_a(CARD) & ~is_a(PHONE),
+            _once(digits, lambda card: F.when(_luhn(card) == 0, _card(value, card, key)).otherwise(value)),
+        )
         .otherwise(
             _refill(value, F.concat(F.substr(digits, F.lit(1), F.lit(1)), _permuted(F.substr(digits, F.lit(2)), key)), "[0-9]")
         )
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _digest(key: str, step: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), half).cast("binary"), 512)
 
@@ -111,7 +123,7 @@ def _permuted(value: Column, key: str, letters: int = 26) -> Column:
     def one_round(state: Column, step: Column) -> Column:
         right = state["right"]
         return F.struct(
-            right.alias("left"), shifted(state["left"], _digest(key, step, right)).alias("right")
+            right.alias("left"), _once(_digest(key, step, right), lambda digest: shifted(state["left"], digest)).alias("right")
         )
 
     start = F.struct(
@@ -126,12 +138,15 @@ def _refill(value: Column, filling: Column, places: str) -> Column:
     """``value`` with its characters of class ``places`` replaced, in order, by those
     of ``filling``; upper case stays upper case."""
 
-    def one(char: Column, at: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substr(value, F.lit(1), at), places.replace("[", "[^", 1), ""))
-        new = F.substr(filling, before + 1, F.lit(1))
-        return F.when(char.rlike(places), F.when(char.rlike("[A-Z]"), F.upper(new)).otherwise(new)).otherwise(char)
+    def refilled(filling: Column) -> Column:
+        def one(char: Column, at: Column) -> Column:
+            before = F.length(F.regexp_replace(F.substr(value, F.lit(1), at), places.replace("[", "[^", 1), ""))
+            new = F.substr(filling, before + 1, F.lit(1))
+            return F.when(char.rlike(places), F.when(char.rlike("[A-Z]"), F.upper(new)).otherwise(new)).otherwise(char)
+
+        return F.array_join(F.transform(F.split(value, ""), one), "")
 
-    return F.array_join(F.transform(F.split(value, ""), one), "")
+    return _once(filling, refilled)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -153,9 +168,12 @@ def _luhn(digits: Column) -> Column:
 
 
 def _card(value: Column, digits: Column, key: str) -> Column:
+
+    def with_check(body: Column) -> Column:
+        return F.concat(body, ((10 - _luhn(F.concat(body, F.lit("0")))) % 10).cast("string"))
+
     body = _permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
-    check = (10 - _luhn(F.concat(body, F.lit("0")))) % 10
-    return _refill(value, F.concat(body, check.cast("string")), "[0-9]")
+    return _refill(value, _once(body, with_check), "[0-9]")
 
 
 def _mod97(code: Column) -> Column:
