@@ -2,51 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.session import shared_root
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``edges`` (columns a and b); nodes that are
-    connected, and only they, share a root.
-
-    Each round every node joins the neighbour, or itself, that comes first in a
-    random order, and the graph shrinks to the nodes joined to. That takes a number
-    of rounds that grows with the logarithm of the longest path, whatever the
-    numbering, and keeps all state in tables.
+    """(node, root) for every node of ``edges`` (columns a and b) that has a neighbour;
+    ``root`` is the smallest node it is connected to, possibly itself.
+
+    Edges are rewired until each component is a star around its smallest node. A
+    large-star step links the larger neighbours of a node to its smallest one, a
+    small-star step the smaller ones and the node itself; each is one shuffle, and
+    all state stays in tables (Kiveris et al., 2014). An edge with a null end is
+    left out.
     """
     shared_root(edges.sparkSession)
-    edges = _simple(edges.select("a", "b"))
-    steps = []
-    while steps == [] or not edges.isEmpty():
-        number = len(steps)
-
-        def place(node: Column, number: int = number) -> Column:
-            return F.struct(F.xxhash64(node, F.lit(number)).alias("order"), node.alias("id"))
-
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = F.least(place(F.col("a")), F.col("near"))
-        step = (
-            both.groupBy("a").agg(F.min(place(F.col("b"))).alias("near"))
-            .select(F.col("a").alias("node"), first["id"].alias("next"))
-            .checkpoint()
+    by_node = Window.partitionBy("a")
+    stars = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint()
+    before = None
+    while (state := _state(stars)) != before:
+        before = state
+        both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (
+            both.repartition("a").dropDuplicates(["a", "b"])
+            .select("a", "b", F.least("a", F.min("b").over(by_node)).alias("low"))
+            .where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         )
-        steps.append(step)
-        edges = _simple(
-            edges.join(step.withColumnsRenamed({"node": "a", "next": "a_next"}), "a")
-            .join(step.withColumnsRenamed({"node": "b", "next": "b_next"}), "b")
-            .select(F.col("a_next").alias("a"), F.col("b_next").alias("b"))
+        small = (
+            large.repartition("a").dropDuplicates(["a", "b"])
+            .select("a", "b", F.min("b").over(by_node).alias("low"))
+            # The node itself, once, beside its other smaller neighbours.
+            .select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         )
-    roots = steps.pop().withColumnRenamed("next", "root")
-    while steps:
-        later = roots.withColumnRenamed("node", "next")
-        roots = steps.pop().join(later, "next", "left").select("node", F.coalesce("root", "next").alias("root"))
-    return roots
+        stars = small.checkpoint()
+    spokes = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return spokes.unionAll(stars.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct()
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    return edges.where(F.col("a") != F.col("b")).select(low.alias("a"), high.alias("b")).distinct().checkpoint()
+def _state(edges: DataFrame) -> tuple:
+    """The number of edges and a checksum of them."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

@@ -229,12 +229,19 @@ def near_copies(
     links = _verified(_possible(shown, sets, similarity), sets, inputs, words, similarity).checkpoint()
     parts = connected_components(links)
     rest = _verified(_across(leaves, parts, sets, similarity), sets, inputs, words, similarity)
-    roots = connected_components(links.unionAll(rest))
-    rooted = described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "id", "size", F.when(F.col("size") > 0, F.coalesce("root", "set_id")).alias("root")
+    # What the second search links are whole components.
+    ends = [F.coalesce(f"root_{end}", end).alias(end) for end in ("a", "b")]
+    for end in ("a", "b"):
+        rest = rest.join(parts.withColumnsRenamed({"node": end, "root": f"root_{end}"}).hint("merge"), end, "left")
+    joined = connected_components(rest.select(*ends)).select(F.col("node").alias("root"), F.col("root").alias("last_root"))
+    rooted = (
+        described.join(parts.withColumnRenamed("node", "set_id").hint("merge"), "set_id", "left")
+        .select("id", "size", F.when(F.col("size") > 0, F.coalesce("root", "set_id")).alias("root"))
+        .join(joined.hint("merge"), "root", "left")
+        .select("id", "size", F.coalesce("last_root", "root").alias("root"))
     )
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
-    return rooted.join(smallest, "root", "left").select(
+    return rooted.join(smallest.hint("merge"), "root", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
@@ -259,6 +266,7 @@ def _possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def _verified(pairs: DataFrame, sets: DataFrame, inputs: DataFrame, words: int, similarity: float) -> DataFrame:
     """Pairs whose exact sets are similar enough."""
+    pairs = pairs.checkpoint()
 
     @F.arrow_udf("binary")
     def shingle_set(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -279,7 +287,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, inputs: DataFrame, words: int,
             out.append(both >= similarity * (len(x) + len(y) - both) - 1e-9)
         return pa.array(out, pa.bool_())
 
-    pairs = pairs.checkpoint()
     wanted = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")).distinct()
     texts = inputs.join(sets.join(wanted, "set_id").select("set_id", F.col("first_id").alias("id")), "id")
     known = texts.dropDuplicates(["set_id"]).select("set_id", shingle_set("text").alias("shingles"))
