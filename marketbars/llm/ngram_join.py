@@ -71,20 +71,28 @@ class BlockKeys:
 
     Of two such sets, the larger with b shingles, at most 2 b (1 - s) / (1 + s)
     shingles belong to one set only. Sizes are divided into classes; for each class
-    that the larger set can fall into, a set deals its shingles into one block more
-    than its largest members can differ in, so one block is equal. A block with no
-    or one shingle says little: it gives no key, and a set that has one deals
-    again in another way, as its partner does too. The last deal uses all blocks.
+    that the larger set can fall into, a set deals its shingles into more blocks than
+    its largest members can differ in, so the blocks beyond that number are equal.
+
+    A block with no or one shingle says little and gives no key. There are as many
+    spare blocks as thin ones are expected; a set with more thin blocks than spare
+    ones deals again in another way, as does its partner if they agree on thin blocks
+    alone. The last deal uses all blocks.
     """
 
     def __init__(self, similarity: float) -> None:
         self.similarity = similarity
-        self.differ = 2 * (1 - similarity) / (1 + similarity)
         tops = [1]
         while tops[-1] < 1 << 40:
             tops.append(max(tops[-1] + 1, int(tops[-1] * CLASS_GROWTH)))
         self.tops = np.array(tops)
-        self.blocks = np.floor(self.tops * self.differ + 1e-9).astype(np.int64) + 1
+        self.differ = np.floor(self.tops * 2 * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
+        self.spare = np.zeros_like(self.differ)
+        for _ in range(8):
+            blocks = self.differ + 1 + self.spare
+            filled = self.tops / CLASS_GROWTH / blocks
+            self.spare = np.ceil(1.2 * blocks * np.exp(-filled) * (1 + filled)).astype(np.int64)
+        self.blocks = np.where(self.differ > 0, self.differ + 1 + self.spare, 1)
 
     def of(self, found: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, key) of all sets; sets that can only be linked to equal ones have none."""
@@ -114,11 +122,12 @@ class BlockKeys:
         owner = np.repeat(np.arange(len(at)), blocks)
         number = np.arange(len(owner)) - before[owner]
         thin = np.bincount(block, minlength=len(owner)) < 2
+        again = np.bincount(owner[thin], minlength=len(at)) > self.spare[size_class]
         used = ~thin if deal < DEALS - 1 else np.ones(len(thin), bool)
         name = (size_class[owner] * DEALS + deal).astype(np.uint64) << np.uint64(40) | number.astype(np.uint64)
         rows.append(at[owner[used]])
         keys.append(mix(total + mix(name))[used])
-        return at[np.unique(owner[thin])]
+        return at[again]
 
 
 def needed_overlap(size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:

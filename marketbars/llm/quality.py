@@ -125,12 +125,12 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, grade_col: str, per_grade:
     return fit_ordinal(features, sample["label"].to_numpy())
 
 
-def with_quality(docs: DataFrame, model: QualityModel, good: float, text_col: str = "text") -> DataFrame:
-    """``docs`` with a ``quality`` struct: ``expected_grade`` and ``good_chance``,
+def with_quality(docs: DataFrame, model: QualityModel, good: float, text_col: str = "text", out_col: str = "quality") -> DataFrame:
+    """``docs`` with a struct ``out_col``: ``expected_grade`` and ``good_chance``,
     the probability of grade ``good`` or better.
 
     Whole texts are scored; null and empty texts have no features and get the
-    scores of the thresholds alone. An existing column ``quality`` is replaced.
+    scores of the thresholds alone. An existing column ``out_col`` is replaced.
     """
     grades = np.array(model.grades)
     above = int(np.searchsorted(grades, good)) - 1
@@ -146,7 +146,7 @@ def with_quality(docs: DataFrame, model: QualityModel, good: float, text_col: st
             yield pa.StructArray.from_arrays([pa.array(expected), pa.array(tail)], ["expected_grade", "good_chance"])
 
     # Not repeated when a later filter reads the scores.
-    return docs.withColumn("quality", score.asNondeterministic()(F.col(f"`{text_col}`")))
+    return docs.withColumn(out_col, score.asNondeterministic()(F.col(f"`{text_col}`")))
 
 
 ship_by_value(__name__)

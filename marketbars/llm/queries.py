@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, language, ngram_join, packing, pii, quality, sharding, toxicity
+from marketbars.llm import decontamination, embedding_join, language, ngram_join, packing, pii, quality, sharding, toxicity
 
 SHARDS = 24
 PSEUDONYM_KEY = "corpus-pseudonyms"
@@ -95,3 +95,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.near_copies(read_table(spark, folder, "documents"), words=3, similarity=0.9)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return embedding_join.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.98)
