@@ -74,7 +74,8 @@ class BlockKeys:
     that the larger set can fall into, a set deals its shingles into more blocks than
     its largest members can differ in, so the blocks beyond that number are equal.
 
-    A block with no or one shingle says little and gives no key. There are as many
+    An empty block says nothing and gives no key, and neither does one with a single
+    shingle where blocks hold six or more on average. There are as many
     spare blocks as thin ones are expected; a set with more thin blocks than spare
     ones deals again in another way, as does its partner if they agree on thin blocks
     alone. The last deal uses all blocks.
@@ -88,10 +89,11 @@ class BlockKeys:
         self.tops = np.array(tops)
         self.differ = np.floor(self.tops * 2 * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
         self.spare = np.zeros_like(self.differ)
+        self.least = np.where(self.tops / CLASS_GROWTH >= 6 * (self.differ + 1), 2, 1)
         for _ in range(8):
             blocks = self.differ + 1 + self.spare
             filled = self.tops / CLASS_GROWTH / blocks
-            self.spare = np.ceil(1.2 * blocks * np.exp(-filled) * (1 + filled)).astype(np.int64)
+            self.spare = np.ceil(1.2 * blocks * np.exp(-filled) * np.where(self.least == 2, 1 + filled, 1)).astype(np.int64)
         self.blocks = np.where(self.differ > 0, self.differ + 1 + self.spare, 1)
 
     def of(self, found: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +123,7 @@ class BlockKeys:
         np.add.at(total, block, mix(shingle))
         owner = np.repeat(np.arange(len(at)), blocks)
         number = np.arange(len(owner)) - before[owner]
-        thin = np.bincount(block, minlength=len(owner)) < 2
+        thin = np.bincount(block, minlength=len(owner)) < self.least[size_class][owner]
         again = np.bincount(owner[thin], minlength=len(at)) > self.spare[size_class]
         used = ~thin if deal < DEALS - 1 else np.ones(len(thin), bool)
         name = (size_class[owner] * DEALS + deal).astype(np.uint64) << np.uint64(40) | number.astype(np.uint64)
