@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, embedding_join, language, ngram_join, packing, pii, quality, sharding, toxicity
+from marketbars.llm import decontamination, embedding_join, language, ngram_join, packing, pii, quality, sharding, suffix_dedup, toxicity
 
 SHARDS = 24
 PSEUDONYM_KEY = "corpus-pseudonyms"
@@ -100,3 +100,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.98."""
     return embedding_join.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of earlier documents are removed."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
