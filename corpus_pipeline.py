@@ -38,7 +38,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    return pii.pseudonymise(docs, queries.PSEUDONYM_KEY)
+    hidden = pii.pseudonymise(docs, queries.PSEUDONYM_KEY)
+    length = F.char_length("text").cast("long")
+    return hidden.withColumn("n_chars", F.when(F.col("text").isNotNull(), length).otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ numbers, account numbers, dates and secret tokens are found by pattern, checked
 where their kind has a check (Luhn, mod 97, octet range, calendar), and replaced
 by another value of the same format. The replacement is a keyed Feistel
 permutation, so a value gets the same pseudonym in every document and two
-values never share one, while the text keeps its length and layout.
+values of a kind never share one, while the text keeps its layout. Only IP
+addresses can change in length.
 
 A Feistel round adds a keyed digest of one half to the other half, character by
 character within the character's own class. Everything is built-in column
