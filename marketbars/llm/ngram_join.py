@@ -32,7 +32,8 @@ from marketbars.llm.text_arrays import Hasher, TextBlock, mix, shingles, split_w
 from marketbars.session import shared_root
 from marketbars.shipping import ship_by_value
 
-GROUPS = 64
+FEWEST_GROUPS = 64
+GROUP_SHINGLES = 4
 CLASS_GROWTH = 1.3
 DEALS = 4
 BOX_POINTS = 32
@@ -59,10 +60,20 @@ def set_ids(found: np.ndarray, of: np.ndarray) -> np.ndarray:
     return mix(total[of[1:]] - total[of[:-1]] + np.diff(of).astype(np.uint64)).view(np.int64)
 
 
-def group_counts(found: np.ndarray, of: np.ndarray) -> np.ndarray:
-    row = np.repeat(np.arange(len(of) - 1), np.diff(of))
-    group = (found % np.uint64(GROUPS)).astype(np.int64)
-    return np.bincount(row * GROUPS + group, minlength=(len(of) - 1) * GROUPS).reshape(-1, GROUPS)
+def group_counts(found: np.ndarray, of: np.ndarray) -> list[bytes]:
+    """Each set's numbers of shingles per group, with about ``GROUP_SHINGLES`` in each:
+    the larger a set, the more groups it takes to tell it from another."""
+    out = []
+    for begin, end in zip(of[:-1].tolist(), of[1:].tolist()):
+        groups = max(FEWEST_GROUPS, 1 << ((end - begin) // GROUP_SHINGLES).bit_length())
+        group = (found[begin:end] & np.uint64(groups - 1)).astype(np.int64)
+        out.append(np.bincount(group, minlength=groups).astype("<u2").tobytes())
+    return out
+
+
+def folded(counts: bytes, groups: int) -> np.ndarray:
+    """The counts over fewer groups; both numbers are powers of two."""
+    return np.frombuffer(counts, "<u2").reshape(-1, groups).sum(axis=0, dtype=np.int64)
 
 
 class BlockKeys:
@@ -156,12 +167,13 @@ class CountTree:
         """Positions in both trees' inputs whose summed minima allow a link and whose
         components differ."""
         top = max(len(self.levels), len(other.levels)) - 1
+        step = max(1, (1 << 21) // self.levels[0][0].shape[1])
         a = b = np.zeros(1, np.int64)
         for level in range(top, -1, -1):
             mine, theirs = self.levels[min(level, len(self.levels) - 1)], other.levels[min(level, len(other.levels) - 1)]
             kept_a, kept_b = [], []
-            for at in range(0, len(a), 1 << 15):
-                x, y = a[at : at + (1 << 15)], b[at : at + (1 << 15)]
+            for at in range(0, len(a), step):
+                x, y = a[at : at + step], b[at : at + step]
                 overlap = np.minimum(mine[0][x], theirs[0][y]).sum(axis=1)
                 alive = overlap >= needed_overlap(mine[1][x], theirs[1][y], similarity)
                 one = (mine[3][x] == mine[4][x]) & (theirs[3][y] == theirs[4][y]) & (mine[3][x] == theirs[3][y])
@@ -205,10 +217,9 @@ def near_copies(
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 found, of = distinct_shingles(block, hasher, words)
-                counts = group_counts(found, of).astype("<u4")
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(block.first, block.count), pa.array(np.diff(of)), pa.array(set_ids(found, of)),
-                    pa.array([row.tobytes() for row in counts], pa.binary()),
+                    pa.array(group_counts(found, of), pa.binary()),
                 ], ["id", "size", "set_id", "counts"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,9 +273,12 @@ def _possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
     @F.arrow_udf("boolean")
     def allowed(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(v.to_pylist()), "<u4").reshape(-1, GROUPS) for v in (a, b))
-        needed = needed_overlap(x.sum(axis=1), y.sum(axis=1), similarity)
-        return pa.array(np.minimum(x, y).sum(axis=1) >= needed)
+        out = []
+        for x, y in zip(a.to_pylist(), b.to_pylist()):
+            groups = min(len(x), len(y)) // 2
+            x, y = folded(x, groups), folded(y, groups)
+            out.append(bool(np.minimum(x, y).sum() >= needed_overlap(x.sum(), y.sum(), similarity)))
+        return pa.array(out, pa.bool_())
 
     points = sets.select("set_id", "counts")
     return (
@@ -333,7 +347,9 @@ def _across(leaves: DataFrame, parts: DataFrame, sets: DataFrame, similarity: fl
         own, x = table["own"].to_numpy(), table["x"].to_numpy()[0]
         y = table["y"].to_numpy()[0]
         ids, roots = table["set_id"].to_numpy(), table["root"].to_numpy()
-        points = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        counts = table["counts"].to_pylist()
+        groups = min(map(len, counts)) // 2
+        points = np.array([folded(count, groups) for count in counts])
         sides = [np.flatnonzero(own == block) for block in (x, y)]
         if not len(sides[0]) or not len(sides[1]):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
