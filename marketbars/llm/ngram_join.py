@@ -38,6 +38,7 @@ CLASS_GROWTH = 1.3
 DEALS = 4
 BOX_POINTS = 32
 LEAF_BLOCK = 2048
+PLACES = 1 << 20
 
 
 def distinct_shingles(block: TextBlock, hasher: Hasher, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +104,10 @@ class BlockKeys:
         self.least = np.where(self.tops / CLASS_GROWTH >= 6 * (self.differ + 1), 2, 1)
         for _ in range(8):
             blocks = self.differ + 1 + self.spare
-            filled = self.tops / CLASS_GROWTH / blocks
-            self.spare = np.ceil(1.2 * blocks * np.exp(-filled) * np.where(self.least == 2, 1 + filled, 1)).astype(np.int64)
+            # The smallest set that can be linked to one of the class has the emptiest blocks.
+            filled = similarity * self.tops / CLASS_GROWTH / blocks
+            thin = blocks * np.exp(-filled) * np.where(self.least == 2, 1 + filled, 1)
+            self.spare = np.ceil(thin + np.sqrt(thin)).astype(np.int64)
         self.blocks = np.where(self.differ > 0, self.differ + 1 + self.spare, 1)
 
     def of(self, found: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -313,7 +316,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, inputs: DataFrame, words: int,
         return pa.array(out, pa.bool_())
 
     wanted = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")).distinct()
-    texts = inputs.join(sets.join(wanted, "set_id").select("set_id", F.col("first_id").alias("id")), "id")
+    wanted = sets.join(wanted, "set_id").select("set_id", F.col("first_id").alias("id")).checkpoint()
+    # Leaves out most texts before the shuffle; never more than PLACES rows are broadcast.
+    place = F.pmod(F.xxhash64("id"), F.lit(PLACES))
+    places = F.broadcast(wanted.select(place.alias("place")).distinct())
+    texts = inputs.join(places, place == places["place"], "left_semi").join(wanted.hint("merge"), "id")
     known = texts.dropDuplicates(["set_id"]).select("set_id", shingle_set("text").alias("shingles"))
     return (
         pairs.join(known.withColumnsRenamed({"set_id": "a", "shingles": "set_a"}), "a")
