@@ -33,7 +33,6 @@ from marketbars.session import shared_root
 from marketbars.shipping import ship_by_value
 
 FEWEST_GROUPS = 64
-GROUP_SHINGLES = 4
 CLASS_GROWTH = 1.3
 DEALS = 4
 BOX_POINTS = 32
@@ -62,19 +61,19 @@ def set_ids(found: np.ndarray, of: np.ndarray) -> np.ndarray:
 
 
 def group_counts(found: np.ndarray, of: np.ndarray) -> list[bytes]:
-    """Each set's numbers of shingles per group, with about ``GROUP_SHINGLES`` in each:
-    the larger a set, the more groups it takes to tell it from another."""
+    """Each set's numbers of shingles per group, with more groups than shingles, so that
+    few differences of two sets cancel out within a group."""
     out = []
     for begin, end in zip(of[:-1].tolist(), of[1:].tolist()):
-        groups = max(FEWEST_GROUPS, 1 << ((end - begin) // GROUP_SHINGLES).bit_length())
+        groups = max(FEWEST_GROUPS, 1 << (end - begin).bit_length())
         group = (found[begin:end] & np.uint64(groups - 1)).astype(np.int64)
-        out.append(np.bincount(group, minlength=groups).astype("<u2").tobytes())
+        out.append(np.bincount(group, minlength=groups).astype("u1").tobytes())
     return out
 
 
 def folded(counts: bytes, groups: int) -> np.ndarray:
     """The counts over fewer groups; both numbers are powers of two."""
-    return np.frombuffer(counts, "<u2").reshape(-1, groups).sum(axis=0, dtype=np.int64)
+    return np.frombuffer(counts, "u1").reshape(-1, groups).sum(axis=0, dtype=np.uint16)
 
 
 class BlockKeys:
@@ -278,9 +277,9 @@ def _possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     def allowed(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(a.to_pylist(), b.to_pylist()):
-            groups = min(len(x), len(y)) // 2
+            groups = min(len(x), len(y))
             x, y = folded(x, groups), folded(y, groups)
-            out.append(bool(np.minimum(x, y).sum() >= needed_overlap(x.sum(), y.sum(), similarity)))
+            out.append(bool(np.minimum(x, y).sum() >= needed_overlap(int(x.sum()), int(y.sum()), similarity)))
         return pa.array(out, pa.bool_())
 
     points = sets.select("set_id", "counts")
@@ -355,7 +354,7 @@ def _across(leaves: DataFrame, parts: DataFrame, sets: DataFrame, similarity: fl
         y = table["y"].to_numpy()[0]
         ids, roots = table["set_id"].to_numpy(), table["root"].to_numpy()
         counts = table["counts"].to_pylist()
-        groups = min(map(len, counts)) // 2
+        groups = min(map(len, counts))
         points = np.array([folded(count, groups) for count in counts])
         sides = [np.flatnonzero(own == block) for block in (x, y)]
         if not len(sides[0]) or not len(sides[1]):
