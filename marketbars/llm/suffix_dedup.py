@@ -25,7 +25,7 @@ from marketbars.llm.text_arrays import Hasher, TextBlock, text_blocks
 from marketbars.shipping import ship_by_value
 
 BEGINNING = 16
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 2_000_000
 
 
 def filed_windows(block: TextBlock, hasher: Hasher, passage: int) -> tuple[np.ndarray, ...]:
@@ -58,7 +58,11 @@ def filed_windows(block: TextBlock, hasher: Hasher, passage: int) -> tuple[np.nd
 def refine(data: np.ndarray, depth: int) -> np.ndarray:
     """For each offset of ``data`` with ``depth`` bytes ahead, the number of its bucket:
     equal if and only if those bytes are equal."""
-    bucket, reached = data.astype(np.int64), 1
+    reached = min(depth, 7)
+    first = np.zeros(len(data) - reached + 1, np.int64)
+    for ahead in range(reached):
+        first |= data[ahead : ahead + len(first)].astype(np.int64) << (8 * ahead)
+    bucket = np.unique(first, return_inverse=True)[1]
     while reached < depth:
         later = min(reached, depth - reached)
         pair = bucket[:-later] * (int(bucket.max()) + 1) + bucket[later:]
