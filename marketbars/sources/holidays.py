@@ -26,7 +26,7 @@ def parse_holiday_lines(lines: DataFrame) -> DataFrame:
     )
     parsed = usable.select(items.alias("items")).where(F.size("items") >= 1).select(
         F.col("items")[0].alias("year"),
-        F.explode(F.slice("items", 2, 1 << 20)).alias("mmdd"),
+        F.explode(F.slice("items", 2, F.size("items"))).alias("mmdd"),
     )
     date = F.try_to_date(
         F.concat(F.col("year"), F.lit("-"), F.substring("mmdd", 1, 2), F.lit("-"), F.substring("mmdd", 3, 2)),
