@@ -123,7 +123,7 @@ def freshness_report(bars: DataFrame, basics: DataFrame, factors: DataFrame, hol
     ltd = F.coalesce(F.col("ltd"), F.date_sub(day, LOOKBACK_DAYS + 1))
 
     def before(a, b):
-        return a.isNull() | (b.isNotNull() & (a < b))
+        return b.isNotNull() & (a.isNull() | (a < b))
 
     no_hol = F.col("holidays") == 0
     no_bars = F.col("latest_bar").isNull()
