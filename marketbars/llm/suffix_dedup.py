@@ -7,52 +7,76 @@ the refined identifiers of the one before, so the depth doubles until suffixes i
 one bucket agree on the whole passage length.
 
 Every window of passage length is filed under its smallest 16-byte beginning by
-hash, which equal windows share. Only beginnings that occur in two documents can
-belong to a repeated passage; the windows around them are brought together and
-refined, bucket by bucket.
+hash, which equal windows share. Neighbouring windows filed under one beginning
+form a context. A context that a smaller identifier holds too goes as a whole, so
+copies of texts, lines and passages never travel. What is left is one copy of each
+context whose beginning occurs in others as well; these copies are brought together
+and refined, bucket by bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.llm.text_arrays import Hasher, TextBlock, text_blocks
+from marketbars.llm.text_arrays import Hasher, TextBlock, mix, text_blocks
 from marketbars.shipping import ship_by_value
 
 BEGINNING = 16
 BUCKET_BYTES = 2_000_000
+# Small enough for a block's arrays to stay in a processor's cache.
+BLOCK_BYTES = 1 << 16
 
 
-def filed_windows(block: TextBlock, hasher: Hasher, passage: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows filed under one beginning: its hash, the text, and
-    the first and last window's position in the block."""
+class Contexts(NamedTuple):
+    """Runs of neighbouring windows filed under one beginning: the hashes of the
+    beginning and of all bytes of the run, its text, and its first and last byte's
+    position in the block (the last one exclusive)."""
+
+    begin: np.ndarray
+    content: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    def at(self, chosen: np.ndarray) -> Contexts:
+        return Contexts(*(values[chosen] for values in self))
+
+
+def contexts(block: TextBlock, hasher: Hasher, passage: int) -> Contexts:
     n = len(block.data) - passage + 1
     if n <= 0:
-        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
-    at = np.arange(len(block.data) - BEGINNING + 1)
-    begins = hasher.spans(hasher.sums(block.data), at, at + BEGINNING)
-    bits = np.uint64(max(len(at), 2).bit_length())
+        return Contexts(*(np.zeros(0, np.uint64),) * 2, *(np.zeros(0, np.int64),) * 3)
+    sums = hasher.sums(block.data)
+    begins = hasher.windows(sums, BEGINNING)
+    bits = np.uint64(max(len(begins), 2).bit_length())
     # The leftmost of equal minima, by position in the low bits.
-    low = begins >> bits << bits | at.astype(np.uint64)
+    low = begins >> bits << bits | np.arange(len(begins), dtype=np.uint64)
     width, reach = passage - BEGINNING + 1, 1
     while 2 * reach <= width:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
     low = np.minimum(low[:n], low[width - reach : width - reach + n])
-    chosen = (low & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
     row = np.repeat(np.arange(block.count), np.diff(block.starts))
     whole = np.flatnonzero(row[:n] == row[passage - 1 :])
-    chosen = chosen[whole]
+    chosen = low[whole] & np.uint64((1 << int(bits)) - 1)
     new = np.ones(len(whole), bool)
     new[1:] = (chosen[1:] != chosen[:-1]) | (np.diff(whole) != 1)
+    first, last = runs(new)
+    start, end = whole[first], whole[last] + passage
+    return Contexts(begins[chosen[first].astype(np.int64)], hasher.spans(sums, start, end), row[start], start, end)
+
+
+def runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last position of each run, given where runs begin."""
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(whole)) - 1 if len(first) else first
-    return begins[chosen[first]], row[whole[first]], whole[first], whole[last]
+    return first, (np.append(first[1:], len(new)) - 1 if len(first) else first)
 
 
 def refine(data: np.ndarray, depth: int) -> np.ndarray:
@@ -87,30 +111,50 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                begin, row, _, _ = filed_windows(block, hasher, passage)
-                ids = batch.column("id").take(pa.array(row + block.first))
-                yield pa.RecordBatch.from_arrays([pa.array(begin.view(np.int64)), ids], ["begin", "id"])
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+                found = contexts(block, hasher, passage)
+                # Lines that a text repeats count once.
+                found = found.at(np.unique(found.content + mix(found.row.astype(np.uint64)), return_index=True)[1])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found.begin.view(np.int64)), pa.array(found.content.view(np.int64)),
+                    batch.column("id").take(pa.array(found.row + block.first)),
+                ], ["begin", "content", "id"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            wanted = batch.column("begins")
-            for block in text_blocks(batch.column("text")):
-                begin, row, first, last = filed_windows(block, hasher, passage)
-                of = np.searchsorted(row, np.arange(block.count + 1))
-                keep = np.concatenate([
-                    np.isin(begin[a:b].view(np.int64), wanted[block.first + i].values.to_numpy())
-                    for i, (a, b) in enumerate(zip(of[:-1], of[1:]))
-                ])
-                begin, row, first, last = (values[keep] for values in (begin, row, first, last))
-                texts = [block.data[a : b + passage].tobytes() for a, b in zip(first.tolist(), last.tolist())]
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+                found = contexts(block, hasher, passage)
+                of = np.searchsorted(found.row, np.arange(block.count + 1))
+
+                def listed(name: str) -> Contexts:
+                    lists = batch.column(name)
+                    return found.at(np.concatenate([
+                        np.isin(found.content[a:b].view(np.int64), lists[block.first + i].values.to_numpy())
+                        for i, (a, b) in enumerate(zip(of[:-1], of[1:]))
+                    ]))
+
+                gone, unsure = listed("gone"), listed("unsure")
+                new = np.ones(len(gone.row), bool)
+                new[1:] = (gone.row[1:] != gone.row[:-1]) | (gone.start[1:] > gone.end[:-1])
+                first, last = runs(new)
+                row = np.concatenate([gone.row[first], unsure.row])
+                start = np.concatenate([gone.start[first], unsure.start]) - block.starts[row]
+                end = np.concatenate([gone.end[last], unsure.end]) - block.starts[row]
+                texts = [block.data[a:b].tobytes() for a, b in zip(unsure.start.tolist(), unsure.end.tolist())]
+                ids = batch.column("id").take(pa.array(row + block.first))
+                # Spans that are settled are spread by position; they need no company.
+                key = np.concatenate([mix(ids.to_numpy()[: len(first)].astype(np.uint64) + start[: len(first)].astype(np.uint64)), unsure.begin])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(begin.view(np.int64)), batch.column("id").take(pa.array(row + block.first)),
-                    pa.array(first - block.starts[row]), pa.array(texts, pa.binary()),
-                ], ["begin", "id", "start", "bytes"])
+                    pa.array(key.view(np.int64)), ids, pa.array(start), pa.array(end),
+                    pa.array([None] * len(first) + texts, pa.binary()),
+                ], ["key", "id", "start", "end", "bytes"])
 
     def compare(table: pa.Table) -> pa.Table:
+        settled = table.filter(pc.is_null(table["bytes"])).select(["id", "start", "end"])
+        table = table.filter(pc.is_valid(table["bytes"]))
+        if not len(table):
+            return settled
         texts = table["bytes"].to_pylist()
         length = np.fromiter(map(len, texts), np.int64, len(texts))
         bucket = refine(np.frombuffer(b"".join(texts), np.uint8), passage)
@@ -124,12 +168,10 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
         repeated = np.flatnonzero(first[bucket] < ids)
         new = np.ones(len(repeated), bool)
         new[1:] = (np.diff(repeated) != 1) | (np.diff(row[repeated]) != 0)
-        begin = np.flatnonzero(new)
-        end = np.append(begin[1:], len(repeated)) - 1 if len(begin) else begin
-        start = table["start"].to_numpy()[row[repeated[begin]]]
-        return pa.table({
-            "id": ids[repeated[begin]], "start": start + within[repeated[begin]], "end": start + within[repeated[end]] + passage,
-        })
+        begin, end = (repeated[edge] for edge in runs(new))
+        start = table["start"].to_numpy()[row[begin]]
+        found = pa.table({"id": ids[begin], "start": start + within[begin], "end": start + within[end] + passage})
+        return pa.concat_tables([settled, found])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,17 +190,28 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
                 pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary()),
             ], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    filed = Window.partitionBy("begin").orderBy("id")
+    # Both windows use one shuffle and one sort.
+    filed = Window.partitionBy("begin").orderBy("content", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = Window.partitionBy("begin", "content").orderBy("id")
+    held_before = F.col("id") > F.col("holder")
+    in_company = (F.col("low") < F.col("high")) & (F.col("lowest") < F.col("highest"))
     shared = (
-        inputs.mapInArrow(file, "begin long, id long")
-        .select("begin", "id", F.lag("id").over(filed).alias("before"), F.lead("id").over(filed).alias("after"))
-        .where("before is not null or after is not null")
-        .groupBy("id").agg(F.collect_set("begin").alias("begins"))
+        inputs.where("id is not null").mapInArrow(file, "begin long, content long, id long")
+        .select(
+            "*", F.first("content").over(filed).alias("low"), F.last("content").over(filed).alias("high"),
+            F.min("id").over(filed).alias("lowest"), F.max("id").over(filed).alias("highest"),
+        )
+        .withColumn("holder", F.first("id").over(same))
+        .where(held_before | in_company)
+        .groupBy("id").agg(
+            F.collect_list(F.when(held_before, F.col("content"))).alias("gone"),
+            F.collect_list(F.when(~held_before, F.col("content"))).alias("unsure"),
+        )
     )
-    gathered = inputs.join(shared.hint("merge"), "id").select("id", "text", "begins").mapInArrow(
-        gather, "begin long, id long, start long, bytes binary"
+    gathered = inputs.join(shared.hint("merge"), "id").select("id", "text", "gone", "unsure").mapInArrow(
+        gather, "key long, id long, start long, end long, bytes binary"
     )
-    spans = gathered.groupBy(F.pmod("begin", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "id long, start long, end long")
+    spans = gathered.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "id long, start long, end long")
     by_document = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     result = inputs.join(by_document.hint("merge"), "id", "left").select("id", "text", "spans").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"

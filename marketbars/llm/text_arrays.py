@@ -114,6 +114,10 @@ class Hasher:
     def spans(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((sums[end] - sums[start]) * self.down[start])
 
+    def windows(self, sums: np.ndarray, width: int) -> np.ndarray:
+        """The hash of every run of ``width`` bytes."""
+        return mix((sums[width:] - sums[:-width]) * self.down[: len(sums) - width])
+
 
 class Words(NamedTuple):
     """Word spans of a block in text order; text i owns words ``of[i]:of[i + 1]``."""
