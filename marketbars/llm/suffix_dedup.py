@@ -123,6 +123,7 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column("gone")))
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 found = contexts(block, hasher, passage)
                 of = np.searchsorted(found.row, np.arange(block.count + 1))
@@ -208,7 +209,8 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
             F.collect_list(F.when(~held_before, F.col("content"))).alias("unsure"),
         )
     )
-    gathered = inputs.join(shared.hint("merge"), "id").select("id", "text", "gone", "unsure").mapInArrow(
+    # A left join, like the last one below, so that both read one shuffle of the texts.
+    gathered = inputs.join(shared.hint("merge"), "id", "left").select("id", "text", "gone", "unsure").mapInArrow(
         gather, "key long, id long, start long, end long, bytes binary"
     )
     spans = gathered.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "id long, start long, end long")
