@@ -42,17 +42,19 @@ def init_warehouse(spark: SparkSession, day_files: DataFrame, warehouse: Warehou
 
     Checks and stamps the schema version, loads nothing when the daily bars
     table already has rows, writes the bars range-partitioned and sorted by
-    (symbol, date) and derives the symbol class table.
+    (symbol, date) and derives the symbol class table. A run that was lost between
+    the two is completed by the next one.
     """
     warehouse.check_version()
     warehouse.create_tables()
     warehouse.stamp_version()
-    if warehouse.exists("raw_kline_daily") and not warehouse.read("raw_kline_daily").isEmpty():
-        return False
-    bars = read_daily_bars(day_files).select(*BAR_COLUMNS, F.col("record").alias("load_order"))
-    warehouse.replace("raw_kline_daily", bars)
-    warehouse.replace("raw_symbol_class", build_symbol_class(warehouse.read("raw_kline_daily")))
-    return True
+    load = warehouse.read("raw_kline_daily").isEmpty()
+    if load:
+        bars = read_daily_bars(day_files).select(*BAR_COLUMNS, F.col("record").alias("load_order"))
+        warehouse.replace("raw_kline_daily", bars)
+    if load or not warehouse.exists("raw_symbol_class"):
+        warehouse.replace("raw_symbol_class", build_symbol_class(warehouse.read("raw_kline_daily")))
+    return load
 
 
 @dataclass
@@ -80,6 +82,8 @@ def append_new_bars(warehouse: Warehouse, candidates: DataFrame) -> int:
 
     The batch is staged (written and counted) before it is appended, and the
     comparison is with the committed table, so replaying a batch appends nothing.
+    The class table is written first: if the run is lost in between, the class table
+    knows symbols whose bars the next run appends, never the reverse.
     """
     stored = warehouse.read("raw_kline_daily")
     new = new_bars_only(candidates.select(*BAR_COLUMNS), stored).withColumn(
@@ -90,8 +94,9 @@ def append_new_bars(warehouse: Warehouse, candidates: DataFrame) -> int:
     staged = warehouse.spark.read.parquet(stage)
     count = staged.count()
     if count:
+        symbols = stored.select("symbol").unionByName(staged.select("symbol"))
+        warehouse.replace("raw_symbol_class", build_symbol_class(symbols))
         warehouse.append("raw_kline_daily", staged)
-        warehouse.replace("raw_symbol_class", build_symbol_class(warehouse.read("raw_kline_daily")))
     return count
 
 
@@ -101,18 +106,19 @@ def daily_refresh(spark: SparkSession, inputs: RefreshInputs, warehouse: Warehou
     Bars, actions, basics and factors stop the run on error; holidays, names and
     blocks only warn. When the plan needs nothing, no table changes and names
     and blocks are skipped too. Basics and factors are replaced together and an
-    empty result keeps the old table.
+    empty result keeps the old table. The need for actions and holidays is read off
+    the bars, so bars come after them: a rerun after a lost run still sees the need.
     """
-    warehouse.check_version()
+    warehouse.check_version(loaded=True)
     bars = warehouse.read("raw_kline_daily")
+    if bars.isEmpty():
+        raise RuntimeError("the daily bars table is empty: run the full load first")
     plan_row = freshness_report(
         bars, warehouse.read("raw_basic_daily"), warehouse.read("raw_adjust_factor"),
         warehouse.read("raw_holidays"), today, spark,
     ).first()
     plan = plan_row.asDict()
     report = RefreshReport(plan=plan)
-    if plan["reason"] == "no_bars":
-        raise RuntimeError("the daily bars table is empty: run the full load first")
     needs = [plan[k] for k in ("need_daily", "need_gbbq", "need_holidays", "need_basic", "need_factor")]
     if not any(needs):
         return report
@@ -125,14 +131,14 @@ def daily_refresh(spark: SparkSession, inputs: RefreshInputs, warehouse: Warehou
             log.warning("%s failed: %s", task, exc)
             report.warnings.append(f"{task}: {exc}")
 
-    if plan["need_daily"]:
-        append_new_bars(warehouse, snapshot_to_bars(inputs.snapshot_codes, inputs.snapshot_quotes))
-        report.ran.append("bars")
     if plan["need_gbbq"]:
         warehouse.replace("raw_gbbq", decode_action_records(inputs.action_records))
         report.ran.append("actions")
     if plan["need_holidays"]:
         warn("holidays", lambda: warehouse.replace("raw_holidays", parse_holiday_lines(inputs.holiday_lines)))
+    if plan["need_daily"]:
+        append_new_bars(warehouse, snapshot_to_bars(inputs.snapshot_codes, inputs.snapshot_quotes))
+        report.ran.append("bars")
     if plan["need_basic"] or plan["need_factor"]:
         stored = warehouse.read("raw_kline_daily")
         metrics = daily_metrics(of_class(distinct_bars(stored), "stock", "etf"), warehouse.read("raw_gbbq"))

@@ -542,7 +542,7 @@ def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """The tick table as a stream into an empty minute table; returns the table."""
     wh = _fresh_warehouse(spark, "stream-minute")
     MinuteBarStream(spark, wh, scratch_path(spark, "stream-minute-checkpoint")).run(
-        root, file_filter="ticks.parquet")
+        root, complete=True, file_filter="ticks.parquet")
     return wh.read("raw_kline_1min")
 
 
@@ -555,6 +555,5 @@ def write_day_files(spark: SparkSession, root: str) -> DataFrame:
 def export_table_csv(spark: SparkSession, root: str) -> DataFrame:
     """The full-load bars written as CSV and read back with the table's schema."""
     folder = scratch_path(spark, "bars-csv")
-    bars = init_bars(spark, root).withColumn("load_order", F.lit(None).cast("bigint"))
-    write_table_csv(bars, "raw_kline_daily", folder)
+    write_table_csv(init_bars(spark, root), "raw_kline_daily", folder)
     return read_table_csv(spark, "raw_kline_daily", folder).select(*BAR_COLUMNS)

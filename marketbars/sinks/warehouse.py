@@ -135,11 +135,12 @@ class Warehouse:
                 out.close()
 
     # -- schema version --------------------------------------------------------
-    def check_version(self) -> None:
-        """Refuse a warehouse whose stored major version differs from ours."""
-        if not self.exists("_meta"):
-            return
+    def check_version(self, loaded: bool = False) -> None:
+        """Refuse a warehouse whose stored major version differs from ours and, with
+        ``loaded``, one that has no version because it was never loaded."""
         meta = self.read("_meta").where(F.col("key") == "schema_version").select("value").take(1)
+        if loaded and not meta:
+            raise SchemaVersionError("the warehouse has no schema version: run the full load first")
         if meta and meta[0][0].split(".")[0] != SCHEMA_VERSION.split(".")[0]:
             raise SchemaVersionError(f"warehouse schema {meta[0][0]} is not compatible with {SCHEMA_VERSION}")
 

@@ -13,7 +13,7 @@ from helpers import assert_multiset_match
 from marketbars.plans import jobs
 from marketbars.plans import queries as q
 from marketbars.plans.landed import Landed
-from marketbars.schemas import META
+from marketbars.schemas import META, TICKS
 from marketbars.sinks.warehouse import SchemaVersionError, Warehouse
 from marketbars.streaming.daily_updates import appended_rows, stream_daily_updates
 from marketbars.streaming.minute_bars import MinuteBarStream
@@ -139,7 +139,7 @@ def test_stream_minute_bars_matches_batch(spark, sf001):
     _split_landing(spark, ticks.drop("part").withColumn("part", F.pmod(F.col("seq"), F.lit(5))), landing, "part")
     wh = fresh(spark)
     stream = MinuteBarStream(spark, wh, tempfile.mkdtemp(prefix="ckpt-"))
-    stream.run(landing + "/*")
+    stream.run(landing + "/*", complete=True)
     got = rows(wh.read("raw_kline_1min"), MINUTE)
     want = rows(q.ticks_to_minute_bars(spark, sf001), MINUTE)
     assert_multiset_match(got, want, MINUTE, rel=1e-9)
@@ -196,7 +196,7 @@ def test_stream_minute_bars_with_a_lateness_bound_closes_minutes_early(spark, sf
     # Files hold whole days in day order, so a one-day bound closes every minute
     # before any of its ticks could still arrive.
     stream = MinuteBarStream(spark, wh, tempfile.mkdtemp(prefix="ckpt-"), lateness=dt.timedelta(days=1))
-    stream.run(landing + "/*", files_per_batch=4)
+    stream.run(landing + "/*", complete=True, files_per_batch=4)
     got = rows(wh.read("raw_kline_1min"), MINUTE)
     want = rows(q.ticks_to_minute_bars(spark, sf001), MINUTE)
     assert_multiset_match(got, want, MINUTE, rel=1e-9)
@@ -263,8 +263,75 @@ def test_stream_minute_bars_recovers_from_a_failed_batch(spark, sf001):
                 raise RuntimeError("simulated loss of the job after staging the second batch")
 
     with pytest.raises(Exception):
-        Crashing(spark, wh, ckpt).run(landing + "/*")
-    MinuteBarStream(spark, wh, ckpt).run(landing + "/*")
+        Crashing(spark, wh, ckpt).run(landing + "/*", complete=True)
+    MinuteBarStream(spark, wh, ckpt).run(landing + "/*", complete=True)
     got = rows(wh.read("raw_kline_1min"), MINUTE)
     want = rows(q.ticks_to_minute_bars(spark, sf001), MINUTE)
     assert_multiset_match(got, want, MINUTE, rel=1e-9)
+
+
+def test_late_ticks_of_a_later_landing_are_counted(spark):
+    # Made-up ticks: the second landing brings late ones for minutes of the first.
+    def land(name, ticks):
+        data = [("sh600000", dt.datetime(2024, 12, 2, 9, minute, 30), seq, 10.0, 100) for minute, seq in ticks]
+        spark.createDataFrame(data, TICKS).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    landing, wh, ckpt = tempfile.mkdtemp(prefix="ticks-"), fresh(spark), tempfile.mkdtemp(prefix="ckpt-")
+    land("a", [(31, 1), (33, 2), (33, 3)])
+    MinuteBarStream(spark, wh, ckpt).run(landing + "/*", complete=False)
+    assert wh.read("raw_kline_1min").count() == 0
+    land("b", [(31, 4), (32, 5), (33, 3)])
+    MinuteBarStream(spark, wh, ckpt).run(landing + "/*", complete=True)
+    volumes = {r.datetime.minute: r.volume for r in wh.read("raw_kline_1min").collect()}
+    assert volumes == {32: 200, 33: 100, 34: 200}
+    # Later still: a new minute is added, a tick for a written bar is reported.
+    land("c", [(30, 6), (31, 7)])
+    stream = MinuteBarStream(spark, wh, ckpt)
+    stream.run(landing + "/*", complete=True)
+    volumes = {r.datetime.minute: r.volume for r in wh.read("raw_kline_1min").collect()}
+    assert volumes == {31: 100, 32: 200, 33: 100, 34: 200}
+    assert [(r.datetime.minute, r.volume, r.stored_volume) for r in stream.revised_bars().collect()] == [(32, 300, 200)]
+
+
+def test_refresh_needs_a_loaded_warehouse(spark, sf001):
+    with pytest.raises(SchemaVersionError):
+        jobs.daily_refresh(spark, q._refresh_inputs(Landed(spark, sf001)), fresh(spark), dt.date(2024, 12, 31))
+
+
+@pytest.mark.parametrize("lost_after", ["raw_gbbq", "raw_symbol_class", "raw_kline_daily", "raw_basic_daily"])
+def test_refresh_resumes_after_a_lost_run(spark, sf001, refreshed, lost_after):
+    class Lost(Exception):
+        pass
+
+    class Stopping(Warehouse):
+        def replace(self, table, df, keep_if_empty=False):
+            done = super().replace(table, df, keep_if_empty)
+            if table == lost_after:
+                raise Lost
+            return done
+
+        def append(self, table, df):
+            super().append(table, df)
+            if table == lost_after:
+                raise Lost
+
+    landed, wh = Landed(spark, sf001), fresh(spark)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    with pytest.raises(Lost):
+        jobs.daily_refresh(spark, q._refresh_inputs(landed), Stopping(spark, wh.root), dt.date(2024, 12, 31))
+    jobs.daily_refresh(spark, q._refresh_inputs(landed), wh, dt.date(2024, 12, 31))
+    assert table_digests(wh) == refreshed
+
+
+def table_digests(wh):
+    tables = ("raw_gbbq", "raw_symbol_class", "raw_kline_daily", "raw_basic_daily", "raw_adjust_factor")
+    return {t: tuple(wh.read(t).agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()) for t in tables}
+
+
+@pytest.fixture(scope="module")
+def refreshed(spark, sf001):
+    """Digests of the tables of an undisturbed load and refresh."""
+    landed, wh = Landed(spark, sf001), fresh(spark)
+    jobs.init_warehouse(spark, landed.day_files, wh)
+    jobs.daily_refresh(spark, q._refresh_inputs(landed), wh, dt.date(2024, 12, 31))
+    return table_digests(wh)
