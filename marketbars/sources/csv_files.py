@@ -2,7 +2,7 @@
 
 Written files have a header, ISO dates and RFC 3339 timestamps with the
 exchange's +08:00 offset (empty for a missing time). Reading uses the table's
-declared schema, converts any offset to the exchange wall clock, accepts the
+declared schema without ``load_order`` (0 in what is read), converts any offset to the exchange wall clock, accepts the
 minute-precision form ``yyyy-mm-dd hh:mm`` too, and fails on a malformed line.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marketbars.schemas import TABLES
 
+LOAD_ORDER = "load_order"
 EXCHANGE_OFFSET_MINUTES = 8 * 60
 _TS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 
@@ -21,7 +22,7 @@ _TS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2}
 def _staged_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType, True)
-        for f in schema.fields
+        for f in schema.fields if f.name != LOAD_ORDER
     ])
 
 
@@ -51,8 +52,12 @@ def read_table_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        # What an unquoted empty field reads as; a quoted one stays an empty text.
+        .option("nullValue", "\u0000")
         .csv(path)
     )
+    if LOAD_ORDER in schema.fieldNames():
+        raw = raw.withColumn(LOAD_ORDER, F.lit(0).cast("bigint"))
     cols = [
         parse_wall_clock(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
         for f in schema.fields
@@ -62,18 +67,23 @@ def read_table_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 def format_rfc3339(ts) -> F.Column:
     """RFC 3339 text of an exchange wall-clock time, with its +08:00 offset."""
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+08:00"))
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    exact = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.concat(F.when(exact.endswith(".000000"), whole).otherwise(exact), F.lit("+08:00"))
 
 
 def write_table_csv(df: DataFrame, table: str, path: str) -> None:
-    """Write ``df`` as CSV files with a header, in the table's column order."""
+    """Write ``df`` as CSV files with a header, in the table's column order. A null is
+    an empty field, an empty text a quoted one."""
     schema = TABLES[table][0]
     cols = []
     for f in schema.fields:
+        if f.name == LOAD_ORDER:
+            continue
         c = F.col(f.name).cast(f.dataType)
         if isinstance(f.dataType, T.TimestampNTZType):
             c = format_rfc3339(c)
         elif isinstance(f.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         cols.append(c.alias(f.name))
-    df.select(*cols).write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
+    df.select(*cols).write.mode("errorifexists").option("header", True).csv(path)

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from marketbars.plans import queries as q
+from marketbars.schemas import TABLES
 from marketbars.sources.csv_files import read_table_csv, write_table_csv
 
 MINUTE_DDL = ("symbol string, open double, high double, low double, close double, amount double, volume bigint, "
@@ -46,3 +47,27 @@ def test_offsets_convert_to_exchange_time_and_bad_lines_fail(spark):
         f.write("sh600000,1.0,oops,1.0,1.0,10.0,10,2024-12-02 09:34\n")
     with pytest.raises(Exception):
         read_table_csv(spark, "raw_kline_1min", bad).collect()
+
+
+def test_empty_text_nulls_and_fractions_survive(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up bar and block rows.
+    bar = spark.sql("select 'sh600000' symbol, 1d open, 1d high, 1d low, 1d close, null amount, 10L volume, "
+                    "timestamp_ntz'2024-12-02 09:31:00.25' datetime").select(*spark.createDataFrame([], MINUTE_DDL).columns)
+    write_table_csv(bar, "raw_kline_1min", f"{folder}/minute")
+    assert read_table_csv(spark, "raw_kline_1min", f"{folder}/minute").collect() == bar.collect()
+    schema = TABLES["raw_block_info"][0]
+    texts = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
+    rows = [{name: value for name in texts} | {texts[0]: str(i)} for i, value in enumerate(["", None, "x"])]
+    blocks = spark.createDataFrame(rows, schema)
+    write_table_csv(blocks, "raw_block_info", f"{folder}/blocks")
+    back = read_table_csv(spark, "raw_block_info", f"{folder}/blocks")
+    assert sorted(back.collect(), key=lambda r: r[texts[0]]) == blocks.collect()
+
+
+def test_daily_bars_load_from_eight_columns(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("symbol,open,high,low,close,amount,volume,date\nsh600000,1.0,1.0,1.0,1.0,10.0,10,2024-12-02\n")
+    row = read_table_csv(spark, "raw_kline_daily", folder).first()
+    assert (row.symbol, row.date, row.load_order) == ("sh600000", dt.date(2024, 12, 2), 0)
