@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars.functions.dates import is_weekend
-from marketbars.functions.numeric import round_half_away
+from marketbars.functions.numeric import round_half_away, safe_div
 from marketbars.functions.symbols import symbol_class
 from marketbars.session import shared_root
 from marketbars.shipping import ship_by_value
@@ -44,13 +44,13 @@ def adjusted_close(metrics: DataFrame) -> DataFrame:
 
 
 def daily_returns(metrics: DataFrame) -> DataFrame:
-    """ret = P / P_prev - 1 per bar except each symbol's first."""
+    """ret = P / P_prev - 1 per bar except each symbol's first; null after a close of 0."""
     prev = F.lag("P").over(_by_symbol())
     return (
         adjusted_close(metrics)
         .withColumn("prev", prev)
         .where(F.col("prev").isNotNull())
-        .select("symbol", "date", (F.col("P") / F.col("prev") - 1).alias("ret"))
+        .select("symbol", "date", (safe_div(F.col("P"), F.col("prev")) - 1).alias("ret"))
     )
 
 
@@ -108,7 +108,7 @@ def max_drawdown(metrics: DataFrame) -> DataFrame:
     whole = Window.partitionBy("symbol")
     p = adjusted_close(metrics)
     p = p.withColumn("peak", F.max("P").over(_run()))
-    p = p.withColumn("dd", 1 - F.col("P") / F.col("peak"))
+    p = p.withColumn("dd", 1 - safe_div(F.col("P"), F.col("peak")))
     p = p.withColumn("mdd", F.max("dd").over(whole))
     p = p.withColumn("trough_date", F.min(F.when(F.col("dd") == F.col("mdd"), F.col("date"))).over(whole))
     p = p.withColumn("trough_peak", F.max(F.when(F.col("date") == F.col("trough_date"), F.col("peak"))).over(whole))
@@ -131,8 +131,8 @@ def period_returns(metrics: DataFrame, periods=(5, 20, 60, 250)) -> DataFrame:
         F.max_by(F.struct("P", *[f"p{k}" for k in periods]), "date").alias("last"),
         F.max_by("P", F.when(earlier_year, F.col("date"))).alias("p_ytd"),
     )
-    cols = [(F.col("last.P") / F.col(f"last.p{k}") - 1).alias(f"ret{k}") for k in periods]
-    return agg.select("symbol", "last_date", *cols, (F.col("last.P") / F.col("p_ytd") - 1).alias("ret_ytd"))
+    cols = [(safe_div(F.col("last.P"), F.col(f"last.p{k}")) - 1).alias(f"ret{k}") for k in periods]
+    return agg.select("symbol", "last_date", *cols, (safe_div(F.col("last.P"), F.col("p_ytd")) - 1).alias("ret_ytd"))
 
 
 def latest_quote_board(metrics: DataFrame, names: DataFrame) -> DataFrame:
@@ -230,8 +230,7 @@ def _pair_stats(min_common: int):
         blk = pdf.drop_duplicates("symbol").set_index("symbol").loc[syms, "blk"].to_numpy()
         x = wide.to_numpy(dtype=np.float64)
         m = ~np.isnan(x)
-        # Centre each series on its own mean first: a constant series becomes
-        # exactly zero (so its variance is exactly 0) and the sums stay small.
+        # Centre each series on its own mean first, so that the sums stay small.
         x = x - np.nanmean(x, axis=1, keepdims=True)
         x0 = np.where(m, x, 0.0)
         mf = m.astype(np.float64)
@@ -244,13 +243,19 @@ def _pair_stats(min_common: int):
             va = sxx - sx * sx / n
             vb = va.T
             corr = cov / np.sqrt(va * vb)
+        # A variance this small may be a rounding error: look at the values that both share.
+        const = np.zeros(va.shape, bool)
+        doubtful = (n > 0) & (va <= 1e-9 * sxx)
+        for i in np.flatnonzero(doubtful.any(axis=1)):
+            others = np.flatnonzero(doubtful[i])
+            common = m[others] & m[i]
+            const[i, others] = np.where(common, x0[i], np.inf).min(axis=1) == np.where(common, x0[i], -np.inf).max(axis=1)
         ia, ib = np.nonzero(n >= min_common)
         # A block pair owns the pairs across its two blocks, or within its block.
         keep = (syms[ia] < syms[ib]) & ((blk[ia] != blk[ib]) if lo != hi else True)
         ia, ib = ia[keep], ib[keep]
         c = corr[ia, ib]
-        const = (va[ia, ib] <= 0) | (vb[ia, ib] <= 0)
-        c = np.where(const | ~np.isfinite(c), np.nan, np.clip(c, -1.0, 1.0))
+        c = np.where(const[ia, ib] | const[ib, ia] | ~np.isfinite(c), np.nan, np.clip(c, -1.0, 1.0))
         return pd.DataFrame({"symbol_a": syms[ia], "symbol_b": syms[ib], "n": n[ia, ib].astype(np.int64),
                              "corr": c})
 
@@ -378,7 +383,7 @@ def trailing_dividend_yield(stock_first_bars: DataFrame, aligned: DataFrame) ->
         F.coalesce(F.sum(F.when(in_year, F.col("cps"))), F.lit(0.0)).alias("cash_per_share")
     )
     return agg.select("symbol", "last_date", "close", "cash_per_share",
-                      (F.col("cash_per_share") / F.col("close")).alias("dividend_yield"))
+                      safe_div(F.col("cash_per_share"), F.col("close")).alias("dividend_yield"))
 
 
 def _copies(df: DataFrame) -> list:
@@ -504,18 +509,24 @@ def limit_fraction(symbol, date) -> F.Column:
 
 
 def limit_moves(stock_metrics: DataFrame) -> DataFrame:
-    """Stock bars that closed at their daily price limit.
+    """Stock bars that closed at their board's daily price limit.
 
-    limit_up and limit_down are the previous close (adjusted for actions) times
-    1 plus or minus the board's limit, rounded half away from zero to cents; a
-    bar whose close equals one of them hit that limit. Bars without a positive
-    previous close have no limit.
+    limit_up and limit_down are the previous close (adjusted for actions, in whole
+    cents) times 1 plus or minus the board's limit, rounded half up to cents; a bar
+    whose close equals one of them hit that limit. Bars without a positive previous
+    close have no limit. The narrower limit of stocks under special treatment is not
+    applied: their names are known for today only.
     """
-    pct = limit_fraction("symbol", "date")
-    up = round_half_away(F.col("preclose") * (1 + pct), 2)
-    down = round_half_away(F.col("preclose") * (1 - pct), 2)
-    df = stock_metrics.where(F.col("preclose") > 0).select(
-        "symbol", "date", "preclose", "close", up.alias("limit_up"), down.alias("limit_down")
-    )
-    hit = F.when(F.col("close") == F.col("limit_up"), "up").when(F.col("close") == F.col("limit_down"), "down")
-    return df.withColumn("hit", hit).where(F.col("hit").isNotNull())
+    def cents(price: str) -> F.Column:
+        return F.round(F.col(price) * 100, 0).cast("bigint")
+
+    percent = F.round(limit_fraction("symbol", "date") * 100, 0).cast("bigint")
+    df = stock_metrics.where(F.col("preclose") > 0).withColumns({
+        "up": F.floor((cents("preclose") * (100 + percent) + 50) / 100),
+        "down": F.floor((cents("preclose") * (100 - percent) + 50) / 100),
+    })
+    hit = F.when(cents("close") == F.col("up"), "up").when(cents("close") == F.col("down"), "down")
+    return df.select(
+        "symbol", "date", "preclose", "close", (F.col("up") / 100).alias("limit_up"),
+        (F.col("down") / 100).alias("limit_down"), hit.alias("hit"),
+    ).where(F.col("hit").isNotNull())

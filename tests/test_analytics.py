@@ -492,7 +492,8 @@ def test_limit_moves(spark, ctx):
             pct = 0.20
         else:
             pct = 0.10
-        up, down = bf.rnd(r.preclose * (1 + pct), 2), bf.rnd(r.preclose * (1 - pct), 2)
+        cents, pct = round(bf.rnd(r.preclose, 2) * 100), round(pct * 100)
+        up, down = ((cents * (100 + sign * pct) + 50) // 100 / 100 for sign in (1, -1))
         hit = "up" if r.close == up else "down" if r.close == down else None
         if hit:
             want.append(dict(symbol=r.symbol, date=r.date, preclose=r.preclose, close=r.close, limit_up=up,
@@ -513,6 +514,8 @@ def test_limit_moves_on_made_up_bars(spark):
         ("sz300001", dt.date(2020, 8, 24), 10.00, 12.00),  # ChiNext after it
         ("sh688001", dt.date(2024, 3, 1), 10.05, 12.06),   # STAR: 10.05 * 1.2 = 12.06
         ("bj830001", dt.date(2024, 3, 1), 10.00, 7.00),    # Beijing down 30 %
+        ("sh600002", dt.date(2024, 3, 1), 1.15, 1.27),     # 1.265 is half a cent: rounded up
+        ("sh600002", dt.date(2024, 3, 4), 1.15, 1.26),     # below the limit
         ("sh600001", dt.date(2024, 3, 1), 0.0, 1.00),      # no previous close
     ]
     df = spark.createDataFrame(data, "symbol string, date date, preclose double, close double")
@@ -521,9 +524,38 @@ def test_limit_moves_on_made_up_bars(spark):
         ("sh600000", dt.date(2024, 3, 1)): "up", ("sh600000", dt.date(2024, 3, 4)): "down",
         ("sz300001", dt.date(2020, 8, 21)): "up", ("sz300001", dt.date(2020, 8, 24)): "up",
         ("sh688001", dt.date(2024, 3, 1)): "up", ("bj830001", dt.date(2024, 3, 1)): "down",
+        ("sh600002", dt.date(2024, 3, 1)): "up",
     }
 
 
+def test_a_close_of_zero_gives_no_return(spark):
+    from marketbars.operators.analytics import daily_returns, max_drawdown, period_returns
+
+    closes = [2.0, 0.0, 3.0, 6.0]  # made-up closes with a bad one
+    df = spark.createDataFrame(
+        [("sh600000", dt.date(2024, 1, 1 + i), c, 1.0) for i, c in enumerate(closes)],
+        "symbol string, date date, close double, hfq_factor double")
+    got = {r.date.day: r.ret for r in daily_returns(df).collect()}
+    assert got == {2: -1.0, 3: None, 4: 1.0}
+    assert period_returns(df, (1, 2)).first()["ret2"] is None
+    assert max_drawdown(df).first()["max_drawdown"] == 1.0
+
+
+def test_series_constant_on_common_dates_have_no_correlation(spark):
+    from marketbars.operators.analytics import pairwise_correlations
+
+    # Made-up returns: b is constant on the days it shares with a, but not with c.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    rng = np.random.default_rng(5)
+    data = [("a", d, float(rng.normal())) for d in days[:20]]
+    data += [("b", d, 0.1 if i < 20 else 0.1 * i) for i, d in enumerate(days)]
+    data += [("c", d, float(i)) for i, d in enumerate(days)]
+    df = spark.createDataFrame(data, "symbol string, date date, ret double")
+    got = {(r.symbol_a, r.symbol_b): r["corr"] for r in pairwise_correlations(df, min_common=5).collect()}
+    assert got["a", "b"] is None or np.isnan(got["a", "b"])
+    assert got["b", "c"] == pytest.approx(np.corrcoef([0.1 if i < 20 else 0.1 * i for i in range(30)], range(30))[0, 1])
+
+
 def test_return_clusters_recover_planted_groups(spark):
     from marketbars.operators.analytics import return_clusters
 
