@@ -225,13 +225,16 @@ def near_copies(
                 ], ["id", "size", "set_id", "counts"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, blocks = Hasher(lower=True), BlockKeys(similarity)
+        hasher, blocks, seen = Hasher(lower=True), BlockKeys(similarity), set()
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 found, of = distinct_shingles(block, hasher, words)
+                names = set_ids(found, of)
                 row, key = blocks.of(found, of)
+                # A task gives each set's keys once, so a large group of copies sends few rows to a leaf.
+                new = np.array([name not in seen and not seen.add(name) for name in names.tolist()], bool)[row]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(set_ids(found, of)[row])], ["key", "set_id"]
+                    [pa.array(key[new].view(np.int64)), pa.array(names[row[new]])], ["key", "set_id"]
                 )
 
     described = inputs.mapInArrow(describe, f"id {id_type}, size long, set_id long, counts binary").checkpoint()
@@ -243,9 +246,10 @@ def near_copies(
     leaf = Window.partitionBy("key").orderBy("set_id")
     leaves = (
         inputs.mapInArrow(index, "key long, set_id long")
+        # Dealt by key alone, so that the windows need no second shuffle.
+        .repartition("key").dropDuplicates(["key", "set_id"])
         .select("key", "set_id", F.lag("set_id").over(leaf).alias("before"), F.lead("set_id").over(leaf).alias("after"))
-        # Copies of a set stand side by side; one of them stays.
-        .where("(before is null or before != set_id) and (before is not null or after != set_id)")
+        .where("before is not null or after is not null")
         .select("key", "set_id", "before")
         .checkpoint()
     )

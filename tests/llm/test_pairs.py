@@ -1,10 +1,11 @@
 """Joins and passage removal against brute force."""
 
+import random
 import re
 
 import numpy as np
 import pytest
-from corpus import documents, frame
+from corpus import documents, frame, sentence
 
 from marketbars.llm import embedding_join
 from marketbars.llm.components import connected_components
@@ -51,6 +52,19 @@ def test_near_copies(spark, words, percent):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {key: len(value) for key, value in sets.items()}
 
 
+def test_variants_meet_through_a_stored_twice_original(spark):
+    """Variants with one changed word each are linked to their original only, which has copies."""
+    rng = random.Random(8)
+    texts, family = [], []
+    for original in range(12):
+        words = sentence(rng, 100).split()
+        variants = [" ".join(words[:at] + ["changed"] + words[at + 1 :]) for at in range(5, 95, 11)]
+        texts += [" ".join(words)] * 3 + variants
+        family += [original] * (3 + len(variants))
+    found = near_copies(frame(spark, enumerate(texts)), 3, 0.9).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: family.index(own) for i, own in enumerate(family)}
+
+
 def test_repeated_passages(spark):
     rows = [(key, text) for key, text in documents() if not text or len(text) < 5000]
     seen, wanted = set(), {}
