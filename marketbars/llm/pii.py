@@ -22,13 +22,49 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+# Characters of an account number by country, so that none takes in a word behind it.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+# Digits after the calling code, for countries where (nearly) all numbers have the same.
+PHONE_LENGTHS = {8: "45 47 65 852", 9: "27 31 33 34 40 41 48 56 61 351 380 420", 10: "1 7 30 44 52 57 58 90 91"}
+
+
+def _account_pattern() -> str:
+    def body(length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return rf"\d{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    kinds = "|".join(f"(?:{countries.replace(' ', '|')}){body(length)}" for length, countries in ACCOUNT_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d{{2}})(?:{kinds})(?![A-Za-z0-9])"
+
+
+def _phone_pattern() -> str:
+    """Numbers of a known length; others end with the group that makes ten digits, or
+    with one more pair after a pair; shorter ones take what there is."""
+    end = r"(?![.-]?\d)"
+    known = "|".join(
+        rf"(?:{codes.replace(' ', '|')})(?:[ .-]?\(0\))?(?:\)?[ .-]?\(?\d){{{length}}}" for length, codes in PHONE_LENGTHS.items()
+    )
+    start, group = r"\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})", r"(?:[ .-]?\d{2,4})"
+    # Written out, since a look-behind takes no repeated group.
+    ten_digits = r"\d[ .()-]{0,2}" * 9 + r"\d"
+    ten = rf"{start}{group}{{1,4}}?(?<={ten_digits}){end}(?:(?<=[ .-]\d\d) \d\d{end})?"
+    abroad = rf"\+(?:(?:{known}){end}|{ten}|{start}{group}{{2,4}}(?!\d))"
+    return rf"(?<![\d+])(?:{abroad}|(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}{end})"
+
+
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+ACCOUNT = _account_pattern()
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}|\d{2}-\d{2}-\d{4})(?![./-]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?![ .-]?\d)"
+PHONE = _phone_pattern()
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})(?!\d)"
 KINDS = (EMAIL, ACCOUNT, SECRET, ADDRESS, DATE, SOCIAL, PHONE, CARD)
 ANY = "|".join(f"(?:{kind})" for kind in KINDS)

@@ -93,6 +93,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert texts[11][9:49] not in out[11]
 
 
+def test_pseudonyms_do_not_depend_on_what_follows(spark):
+    # Made-up personal data; the card and account numbers only pass their checks.
+    values = ["+1 (743) 555-3824", "+17435553824", "743-555-3824", "(743) 555-3824", "+44 (0)20 7946 0958", "+33 1 23 45 67 89",
+              "+49 30 1234567", "+43 664 123 45 67", "+86 138 0013 8000", "+354 555 1234", "BE68 5390 0754 7034", "BE68539007547034",
+              "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "4111 1111 1111 1111", "3782 822463 10005", "123-45-6789",
+              "1984-02-29", "10.1.2.3", "bob.7@mail.example.com", "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"]
+    tails = ["", " 5 people", " 2024", " 120 EUR", " EUR", " A1", " OK THEN", ", 7", ". 12"]
+    texts = [value + tail for value in values for tail in tails] + [f"{value} {value}" for value in values]
+    out = [r["text"] for r in pseudonymise(frame(spark, enumerate(texts)), "key").orderBy("doc_id").collect()]
+    alone = out[: len(values) * len(tails) : len(tails)]
+    assert all(new != value for new, value in zip(alone, values))
+    assert out == [new + tail for new in alone for tail in tails] + [f"{new} {new}" for new in alone]
+
+
 def test_ordered_thresholds_recover_grades():
     rng = np.random.default_rng(1)
     features = rng.normal(size=(1500, 6)).astype(np.float32)
