@@ -14,20 +14,35 @@ from marketbars.session import scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+ROW = "_row"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely good than not, by a model of the rated ones."""
+    """Documents that are more likely good than not, by a model of the rated ones, with
+    row numbers for the next stage."""
     model = quality.fit_quality(docs, queries.read_table(spark, sf_dir, "labels"), "quality")
     graded = quality.with_quality(docs, model, queries.GOOD_GRADE, out_col="_quality")
-    return graded.where(F.col("_quality.good_chance") >= queries.KEEP_CHANCE).select(docs.columns)
+    return numbered(graded.where(F.col("_quality.good_chance") >= queries.KEEP_CHANCE).select(docs.columns))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row. It holds only once written: another run of
+    the same plan may number the rows in another way."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest identifier of each group of near copies."""
-    groups = ngram_join.near_copies(docs, SHINGLE_WORDS, SIMILARITY)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest identifier of each group of near copies, and one
+    of them where identifiers repeat or are null."""
+    columns = [name for name in docs.columns if name != ROW]
+    if ROW not in docs.columns:
+        path = scratch_path(spark, "numbered")
+        numbered(docs).write.parquet(path)
+        docs = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW).alias("row"))
+    groups = ngram_join.near_copies(docs.select(place.alias("place"), "text"), SHINGLE_WORDS, SIMILARITY, id_col="place")
+    copies = groups.where("component_id != place").select(F.col("place.row").alias(ROW))
+    return docs.join(copies, ROW, "left_anti").select(columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

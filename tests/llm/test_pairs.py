@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from corpus import documents, frame, sentence
 
+from corpus_pipeline import keep_one_copy
 from marketbars.llm import embedding_join
 from marketbars.llm.components import connected_components
 from marketbars.llm.decontamination import find_items
@@ -65,6 +66,18 @@ def test_variants_meet_through_a_stored_twice_original(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: family.index(own) for i, own in enumerate(family)}
 
 
+def test_one_copy_stays_where_identifiers_repeat_or_are_null(spark):
+    rng = random.Random(4)
+    replayed, unnamed, mixed, alone = (sentence(rng, 60) for _ in range(4))
+    rows = [(7, replayed)] * 3 + [(None, unnamed)] * 2 + [(None, mixed), (9, mixed), (8, mixed)] + [(7, alone), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = [(7, replayed), (None, unnamed), (8, mixed), (7, alone), (None, None), (None, "")]
+    for given in (docs, docs.repartition(3)):
+        kept = keep_one_copy(spark, given, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(wanted, key=str)
+
+
 def test_repeated_passages(spark):
     rows = [(key, text) for key, text in documents() if not text or len(text) < 5000]
     seen, wanted = set(), {}
