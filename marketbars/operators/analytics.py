@@ -345,8 +345,9 @@ def return_clusters(returns: DataFrame, k: int = 5, seed: int = 7, max_iter: int
 
     Each symbol becomes one vector indexed by calendar day over the span of
     ``returns`` (0 where it has no return); vectors are assembled per symbol on
-    the executors and k-means runs distributed. Only the span and the symbol
-    count, one summary row, reach the driver.
+    the executors and k-means runs distributed until it converges: a fit that
+    reaches ``max_iter`` is repeated with twice the limit. Only the span and the
+    symbol count, one summary row, reach the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -366,8 +367,10 @@ def return_clusters(returns: DataFrame, k: int = 5, seed: int = 7, max_iter: int
     )
     vec = F.transform(F.sequence(F.lit(0), F.lit(n_days - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
     feats = per.select("symbol", "days", "mean_ret", array_to_vector(vec).alias("features"))
-    model = KMeans(k=max(1, min(k, n_sym)), seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(feats)
+    limit = max(1, max_iter)
+    kmeans = KMeans(k=max(1, min(k, n_sym)), seed=seed, featuresCol="features", predictionCol="cluster")
+    while (model := kmeans.setMaxIter(limit).fit(feats)).summary.numIter >= limit:
+        limit *= 2
     return model.transform(feats).select("symbol", F.col("cluster").cast("int").alias("cluster"), "days", "mean_ret")
 
 

@@ -574,3 +574,16 @@ def test_return_clusters_recover_planted_groups(spark):
     for g in range(3):
         assert len({got[f"g{g}s{j}"] for j in range(5)}) == 1
     assert len(set(got.values())) == 3
+
+
+def test_return_clusters_converge_whatever_the_first_limit(spark):
+    from marketbars.operators.analytics import return_clusters
+
+    # Made-up returns without groups, which take k-means many iterations.
+    points = np.random.default_rng(3).uniform(-1, 1, size=(200, 2))
+    data = [(f"s{i}", dt.date(2024, 1, 1 + day), float(ret)) for i, point in enumerate(points) for day, ret in enumerate(point)]
+    df = spark.createDataFrame(data, "symbol string, date date, ret double")
+    got = {r.symbol: r.cluster for r in return_clusters(df, k=5, max_iter=1).collect()}
+    own = np.array([got[f"s{i}"] for i in range(len(points))])
+    centres = np.array([points[own == cluster].mean(axis=0) for cluster in range(5)])
+    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == own).all()
