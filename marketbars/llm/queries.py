@@ -12,7 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, embedding_join, language, ngram_join, packing, pii, quality, sharding, suffix_dedup, toxicity
+from marketbars.llm import (
+    centroids, decontamination, embedding_join, language, lexical_search, mixing, ngram_join, packing, pii, quality,
+    sharding, suffix_dedup, toxicity,
+)
+from marketbars.session import scratch_path
 
 SHARDS = 24
 PSEUDONYM_KEY = "corpus-pseudonyms"
@@ -106,3 +110,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps once passages of earlier documents are removed."""
     cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """40 clusters of the embeddings after five rounds of exact integer k-means."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, weighted 1, 2, 3."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"), scratch_path(spark, "search-index"))
+    return lexical_search.top_documents(index, read_table(spark, folder, "benchmark"))
