@@ -287,8 +287,9 @@ def _bounds(index: DataFrame, shared, corpus: Corpus, k: int) -> list[Bounds]:
     """Each item's bounds, from the largest contributions of its terms and of its pairs
     of neighbouring terms over all segments.
 
-    The ``k``-th largest contribution within any one segment is a score that ``k``
-    documents reach, so the item's result needs no lower one.
+    Each partition also ranks its first segment in full: the ``k``-th best score of any
+    one segment is one that ``k`` documents reach, so the item's result needs no lower
+    one.
     """
     terms = shared.value.terms
     ranked = [own[np.lexsort((own, corpus.weights[own]))] for own in shared.value.items]
@@ -297,9 +298,11 @@ def _bounds(index: DataFrame, shared, corpus: Corpus, k: int) -> list[Bounds]:
     pairs = np.unique(np.concatenate(links).astype(np.int64))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        largest, kth = np.zeros((2, len(pairs)), np.int64)
+        largest, floors = np.zeros(len(pairs), np.int64), None
         for segment in _segments(batches):
             scorer = Scorer(segment, terms, corpus)
+            if floors is None:
+                floors = np.array([kth_score(scorer, own, k) for own in ranked], np.int64)
             first, second = np.divmod(pairs, len(terms))
             here = np.flatnonzero((scorer.at[first] >= 0) & (scorer.at[second] >= 0))
             row, filled = np.zeros(len(segment.lengths), np.int64), -1
@@ -316,23 +319,32 @@ def _bounds(index: DataFrame, shared, corpus: Corpus, k: int) -> list[Bounds]:
                     joint = (joint + other)[other > 0]
                 if len(joint):
                     largest[at] = max(largest[at], joint.max())
-                if len(joint) >= k:
-                    kth[at] = max(kth[at], np.partition(joint, len(joint) - k)[len(joint) - k])
-        some = np.flatnonzero(largest)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(largest[some]), pa.array(kth[some])], ["pair", "largest", "kth"])
-
-    largest, kth = np.zeros((2, len(pairs)), np.int64)
-    parts = index.drop("ids").mapInArrow(measure, "pair long, largest long, kth long")
-    for pair, most, reached in parts.groupBy("pair").agg(F.max("largest"), F.max("kth")).collect():
-        largest[pair], kth[pair] = most, reached
+        # The items' floors follow after the pairs.
+        values = np.r_[largest, floors] if floors is not None else largest
+        some = np.flatnonzero(values)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(values[some])], ["pair", "largest"])
+
+    largest = np.zeros(len(pairs) + len(ranked), np.int64)
+    parts = index.drop("ids").mapInArrow(measure, "pair long, largest long")
+    for pair, most in parts.groupBy("pair").agg(F.max("largest")).collect():
+        largest[pair] = most
     out = []
-    for own in ranked:
+    for own, floor in zip(ranked, largest[len(pairs) :]):
         alone = np.searchsorted(pairs, own * (len(terms) + 1))
         joint = np.searchsorted(pairs, own[:-1] * len(terms) + own[1:])
-        out.append(Bounds(own, combined(largest[alone], largest[joint]), int(max(kth[alone].max(initial=0), kth[joint].max(initial=0)))))
+        out.append(Bounds(own, combined(largest[alone], largest[joint]), int(floor)))
     return out
 
 
+def kth_score(scorer: Scorer, terms: np.ndarray, k: int) -> int:
+    """The ``k``-th best score of the segment's documents, 0 if there are fewer."""
+    scores = np.zeros(len(scorer.segment.lengths), np.int64)
+    for term in terms:
+        docs, added = scorer.added(term)
+        scores[docs] += added
+    return int(np.partition(scores, len(scores) - k)[len(scores) - k]) if len(scores) >= k else 0
+
+
 def combined(alone: np.ndarray, joint: np.ndarray) -> np.ndarray:
     """The most that the first 0, 1, 2, ... terms add to a document: each term counts by
     itself or with its neighbour, whichever makes the sum smaller."""
