@@ -10,19 +10,22 @@ Every window of passage length is filed under its smallest 16-byte beginning by
 hash, which equal windows share. Neighbouring windows filed under one beginning
 form a context. A context that a smaller identifier holds too goes as a whole, so
 copies of texts, lines and passages never travel. What is left is one copy of each
-context whose beginning occurs in others as well; these copies are brought together
-and refined, bucket by bucket.
+context whose beginning occurs in others as well. Contexts that share a passage also
+agree on half of what the passage has beside the beginning, to its left or to its
+right; short hashes of both sides tell most others apart. The copies that remain are
+brought together and refined, bucket by bucket.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.text_arrays import Hasher, TextBlock, mix, text_blocks
@@ -32,12 +35,15 @@ BEGINNING = 16
 BUCKET_BYTES = 2_000_000
 # Small enough for a block's arrays to stay in a processor's cache.
 BLOCK_BYTES = 1 << 16
+# Bits of the hash of each side of a beginning, kept in the beginning's own low bits.
+SIDE_BITS = 12
 
 
 class Contexts(NamedTuple):
     """Runs of neighbouring windows filed under one beginning: the hashes of the
-    beginning and of all bytes of the run, its text, and its first and last byte's
-    position in the block (the last one exclusive)."""
+    beginning (with those of its two sides in the low bits) and of all bytes of the
+    run, its text, and its first and last byte's position in the block (the last one
+    exclusive)."""
 
     begin: np.ndarray
     content: np.ndarray
@@ -70,7 +76,14 @@ def contexts(block: TextBlock, hasher: Hasher, passage: int) -> Contexts:
     new[1:] = (chosen[1:] != chosen[:-1]) | (np.diff(whole) != 1)
     first, last = runs(new)
     start, end = whole[first], whole[last] + passage
-    return Contexts(begins[chosen[first].astype(np.int64)], hasher.spans(sums, start, end), row[start], start, end)
+    content, at, row = hasher.spans(sums, start, end), chosen[first].astype(np.int64), row[start]
+    begin, half = begins[at] >> np.uint64(2 * SIDE_BITS), (passage - BEGINNING) // 2
+    for left, right in ((at - half, at), (at + BEGINNING, at + BEGINNING + half)):
+        # A side that the text cuts short is shared by no passage; it may hold anything.
+        inside = (left >= block.starts[row]) & (right <= block.starts[row + 1])
+        side = np.where(inside, hasher.spans(sums, np.where(inside, left, 0), np.where(inside, right, 0)), content)
+        begin = begin << np.uint64(SIDE_BITS) | side >> np.uint64(64 - SIDE_BITS)
+    return Contexts(begin, content, row, start, end)
 
 
 def runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +114,8 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
     A byte goes if it lies in ``passage`` equal bytes that also start in a document
     with a smaller identifier; ``kept`` is what is left of the UTF-8 text, joined.
     Texts are compared as they came in, matches never cross documents, and a null text
-    counts as empty. ``id_col`` is a unique integer; repeated rows keep what no smaller
-    identifier holds.
+    counts as empty. ``id_col`` is an integer; rows that repeat one, with the same text or
+    another, keep what no smaller identifier holds, and rows without one keep everything.
     """
     inputs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     size = inputs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -145,14 +158,18 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
                 texts = [block.data[a:b].tobytes() for a, b in zip(unsure.start.tolist(), unsure.end.tolist())]
                 ids = batch.column("id").take(pa.array(row + block.first))
                 # Spans that are settled are spread by position; they need no company.
-                key = np.concatenate([mix(ids.to_numpy()[: len(first)].astype(np.uint64) + start[: len(first)].astype(np.uint64)), unsure.begin])
+                key = np.concatenate([
+                    mix(ids.to_numpy()[: len(first)].astype(np.uint64) + start[: len(first)].astype(np.uint64)),
+                    unsure.begin >> np.uint64(2 * SIDE_BITS),
+                ])
+                check = np.array([zlib.crc32(block.data[a:b]) for a, b in zip(block.starts[:-1], block.starts[1:])], np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(key.view(np.int64)), ids, pa.array(start), pa.array(end),
+                    pa.array(key.view(np.int64)), ids, pa.array(check[row]), pa.array(start), pa.array(end),
                     pa.array([None] * len(first) + texts, pa.binary()),
-                ], ["key", "id", "start", "end", "bytes"])
+                ], ["key", "id", "check", "start", "end", "bytes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        settled = table.filter(pc.is_null(table["bytes"])).select(["id", "start", "end"])
+        settled = table.filter(pc.is_null(table["bytes"])).select(["id", "check", "start", "end"])
         table = table.filter(pc.is_valid(table["bytes"]))
         if not len(table):
             return settled
@@ -170,8 +187,8 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
         new = np.ones(len(repeated), bool)
         new[1:] = (np.diff(repeated) != 1) | (np.diff(row[repeated]) != 0)
         begin, end = (repeated[edge] for edge in runs(new))
-        start = table["start"].to_numpy()[row[begin]]
-        found = pa.table({"id": ids[begin], "start": start + within[begin], "end": start + within[end] + passage})
+        start, check = (table[name].to_numpy()[row[begin]] for name in ("start", "check"))
+        found = pa.table({"id": ids[begin], "check": check, "start": start + within[begin], "end": start + within[end] + passage})
         return pa.concat_tables([settled, found])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +198,9 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
                 data = np.frombuffer(text.as_buffer(), np.uint8) if len(text.as_buffer()) else np.zeros(0, np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
                 if spans.is_valid:
-                    np.add.at(edges, spans.values.field("start").to_numpy(), 1)
-                    np.add.at(edges, spans.values.field("end").to_numpy(), -1)
+                    own = spans.values.field("check").to_numpy() == zlib.crc32(data)
+                    np.add.at(edges, spans.values.field("start").to_numpy()[own], 1)
+                    np.add.at(edges, spans.values.field("end").to_numpy()[own], -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 out.append((len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes()))
             n_bytes, n_removed, n_spans, kept = zip(*out) if out else ((),) * 4
@@ -191,30 +209,43 @@ def remove_repeats(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", t
                 pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary()),
             ], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    # Both windows use one shuffle and one sort.
-    filed = Window.partitionBy("begin").orderBy("content", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same = Window.partitionBy("begin", "content").orderBy("id")
+    begin = F.shiftrightunsigned("begin", 2 * SIDE_BITS)
+    left, right = F.shiftright("begin", SIDE_BITS).bitwiseAND(F.lit((1 << SIDE_BITS) - 1)), F.col("begin").bitwiseAND(F.lit((1 << SIDE_BITS) - 1))
+    # All windows use one shuffle, the first two also one sort.
+    filed = Window.partitionBy("beginning").orderBy("content", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = Window.partitionBy("beginning", "content").orderBy("id")
     held_before = F.col("id") > F.col("holder")
     in_company = (F.col("low") < F.col("high")) & (F.col("lowest") < F.col("highest"))
+
+    def others(side: str) -> Column:
+        """Another document's context agrees on the side, copies aside."""
+        alike, first_copy = Window.partitionBy("beginning", side), F.when(~held_before, F.col("id"))
+        return F.min(first_copy).over(alike) < F.max(first_copy).over(alike)
+
     shared = (
         inputs.where("id is not null").mapInArrow(file, "begin long, content long, id long")
+        .repartition(begin)
+        .select(begin.alias("beginning"), "begin", "content", "id")
         .select(
             "*", F.first("content").over(filed).alias("low"), F.last("content").over(filed).alias("high"),
             F.min("id").over(filed).alias("lowest"), F.max("id").over(filed).alias("highest"),
         )
         .withColumn("holder", F.first("id").over(same))
         .where(held_before | in_company)
+        .select("beginning", "content", "id", "holder", left.alias("left"), right.alias("right"))
+        .select("id", "content", held_before.alias("held"), others("left").alias("left"), others("right").alias("right"))
+        .where("held or left or right")
         .groupBy("id").agg(
-            F.collect_list(F.when(held_before, F.col("content"))).alias("gone"),
-            F.collect_list(F.when(~held_before, F.col("content"))).alias("unsure"),
+            F.collect_list(F.when(F.col("held"), F.col("content"))).alias("gone"),
+            F.collect_list(F.when(~F.col("held"), F.col("content"))).alias("unsure"),
         )
     )
     # A left join, like the last one below, so that both read one shuffle of the texts.
     gathered = inputs.join(shared.hint("merge"), "id", "left").select("id", "text", "gone", "unsure").mapInArrow(
-        gather, "key long, id long, start long, end long, bytes binary"
+        gather, "key long, id long, check long, start long, end long, bytes binary"
     )
-    spans = gathered.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "id long, start long, end long")
-    by_document = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = gathered.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "id long, check long, start long, end long")
+    by_document = spans.groupBy("id").agg(F.collect_list(F.struct("check", "start", "end")).alias("spans"))
     result = inputs.join(by_document.hint("merge"), "id", "left").select("id", "text", "spans").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

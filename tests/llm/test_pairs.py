@@ -95,6 +95,15 @@ def test_repeated_passages(spark):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found} == wanted
 
 
+def test_repeats_where_identifiers_repeat_or_are_null(spark):
+    rng = random.Random(3)
+    first, second, third = (sentence(rng, 40) for _ in range(3))
+    rows = [(1, first), (2, f"{second} {first}"), (2, third), (2, third), (None, first), (3, f"{third} end")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [(1, first), (2, second), (2, third), (2, third), (None, first), (3, " end")]
+    assert sorted((str(r[0]), bytes(r[4]).decode().rstrip() if r[0] == 2 else bytes(r[4]).decode()) for r in found) == sorted((str(a), b) for a, b in kept)
+
+
 def test_benchmark_items_inside_long_documents(spark):
     rows = documents()
     long_text = rows[-1][1].split()
