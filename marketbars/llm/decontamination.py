@@ -97,6 +97,33 @@ def find_items(
     return reduce(DataFrame.unionAll, found).withColumnsRenamed({"id": id_col, "item": item_col})
 
 
+def without_items(
+    docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, text_col: str = "text", item_text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that hold less than the share ``containment`` of every item's
+    shingles, with all their columns. Each row is judged by its own text, so identifiers
+    may repeat or be missing. Odd texts and large tables of items are treated as in
+    ``find_items``."""
+    known = items.select(F.coalesce(F.col(f"`{item_text_col}`"), F.lit("")).alias("text")).distinct()
+    groups = (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SCAN_BYTES + 1
+    for number in range(groups):
+        texts = known.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == number).toArrow()["text"].combine_chunks()
+        shared_texts = docs.sparkSession.sparkContext.broadcast(texts)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared_texts=shared_texts) -> Iterator[pa.RecordBatch]:
+            index, hasher = ItemIndex(shared_texts.value, containment), Hasher()
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for block in text_blocks(batch.column(text_col)):
+                    found, of = text_shingles(block, hasher)
+                    for row in index.candidates(found, of):
+                        clean[block.first + row] = not len(index.contained(found[of[row] : of[row + 1]])[0])
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
+
+
 def _scan(docs: DataFrame, items: DataFrame, containment: float, id_col: str, text_col: str) -> DataFrame:
     table = items.toArrow().combine_chunks()
     names = table["item"].combine_chunks()

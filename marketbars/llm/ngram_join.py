@@ -20,6 +20,7 @@ tests per document instead of all pairs, and no link between components is lost.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -219,10 +220,11 @@ def near_copies(
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 found, of = distinct_shingles(block, hasher, words)
+                checks = [zlib.crc32(block.data[a:b]) for a, b in zip(block.starts[:-1], block.starts[1:])]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(block.first, block.count), pa.array(np.diff(of)), pa.array(set_ids(found, of)),
-                    pa.array(group_counts(found, of), pa.binary()),
-                ], ["id", "size", "set_id", "counts"])
+                    batch.column("id").slice(block.first, block.count), pa.array(checks, pa.int64()), pa.array(np.diff(of)),
+                    pa.array(set_ids(found, of)), pa.array(group_counts(found, of), pa.binary()),
+                ], ["id", "check", "size", "set_id", "counts"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, blocks, seen = Hasher(lower=True), BlockKeys(similarity), set()
@@ -237,10 +239,11 @@ def near_copies(
                     [pa.array(key[new].view(np.int64)), pa.array(names[row[new]])], ["key", "set_id"]
                 )
 
-    described = inputs.mapInArrow(describe, f"id {id_type}, size long, set_id long, counts binary").checkpoint()
+    described = inputs.mapInArrow(describe, f"id {id_type}, check long, size long, set_id long, counts binary").checkpoint()
     sets = (
         described.where("size > 0").groupBy("set_id")
-        .agg(F.min("id").alias("first_id"), F.first("size").alias("size"), F.first("counts").alias("counts"))
+        # The checksum tells rows apart whose identifiers repeat or are null.
+        .agg(F.min(F.struct("id", "check")).alias("first"), F.first("size").alias("size"), F.first("counts").alias("counts"))
         .checkpoint()
     )
     leaf = Window.partitionBy("key").orderBy("set_id")
@@ -319,11 +322,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, inputs: DataFrame, words: int,
         return pa.array(out, pa.bool_())
 
     wanted = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")).distinct()
-    wanted = sets.join(wanted, "set_id").select("set_id", F.col("first_id").alias("id")).checkpoint()
+    wanted = sets.join(wanted, "set_id").select("set_id", F.col("first.id").alias("named"), "first.check").checkpoint()
     # Leaves out most texts before the shuffle; never more than PLACES rows are broadcast.
-    place = F.pmod(F.xxhash64("id"), F.lit(PLACES))
-    places = F.broadcast(wanted.select(place.alias("place")).distinct())
-    texts = inputs.join(places, place == places["place"], "left_semi").join(wanted.hint("merge"), "id")
+    places = F.broadcast(wanted.select(F.pmod(F.xxhash64("named"), F.lit(PLACES)).alias("place")).distinct())
+    texts = inputs.join(places, F.pmod(F.xxhash64("id"), F.lit(PLACES)) == places["place"], "left_semi").join(
+        wanted.hint("merge"), F.col("id").eqNullSafe(F.col("named")) & (F.crc32(F.col("text").cast("binary")) == F.col("check"))
+    )
     known = texts.dropDuplicates(["set_id"]).select("set_id", shingle_set("text").alias("shingles"))
     return (
         pairs.join(known.withColumnsRenamed({"set_id": "a", "shingles": "set_a"}), "a")

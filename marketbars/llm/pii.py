@@ -62,6 +62,12 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{
 ACCOUNT = _account_pattern()
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
+# First code point and number of lower-case letters or characters that follow one another:
+# Latin-1, Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, kana, Chinese, Hangul.
+SCRIPTS = (
+    (0xE0, 23), (0xF8, 8), (0x3B1, 25), (0x430, 32), (0x5D0, 27), (0x641, 10), (0x628, 19), (0x905, 53), (0xE01, 46),
+    (0x3041, 86), (0x30A1, 90), (0x4E00, 20992), (0xAC00, 11172),
+)
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}|\d{2}-\d{2}-\d{4})(?![./-]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)"
 PHONE = _phone_pattern()
@@ -137,10 +143,11 @@ def _number(digest: Column) -> Column:
 
 
 def _permuted(value: Column, key: str, letters: int = 26) -> Column:
-    """Feistel permutation of a string of ASCII digits and letters, in lower case.
+    """Feistel permutation of a string of digits and letters, in lower case.
 
-    A digit stays a digit and a letter one of the first ``letters`` letters; other
-    characters stay. The halves swap roles each round.
+    An ASCII digit stays a digit, an ASCII letter one of the first ``letters`` letters, a
+    letter of ``SCRIPTS`` in its script; other characters stay. The halves swap roles
+    each round.
     """
     value = F.lower(value)
     half = F.floor(F.length(value) / 2).cast("int")
@@ -149,10 +156,15 @@ def _permuted(value: Column, key: str, letters: int = 26) -> Column:
         def one(char: Column, at: Column) -> Column:
             step = F.conv(F.substr(digest, 2 * (at % 64) + 1, F.lit(2)), 16, 10).cast("int")
             code = F.ascii(char)
+            moved = F.lit(None).cast("int")
+            for first, size in SCRIPTS:
+                moved = F.when(code.between(first, first + size - 1), (code - first + step) % size + first).otherwise(moved)
+            other = F.decode(F.unhex(F.lpad(F.hex(moved), 4, "0")), "UTF-16BE")
             return (
                 F.when(char.rlike("[0-9]"), F.char((code - 48 + step) % 10 + 48))
                 .when(char.rlike("[a-z]"), F.char((code - 97 + step) % letters + 97))
-                .otherwise(char)
+                .when(code < 128, char)
+                .otherwise(F.coalesce(other, char))
             )
 
         return F.array_join(F.transform(F.split(part, ""), one), "")
@@ -179,7 +191,7 @@ def _refill(value: Column, filling: Column, places: str) -> Column:
         def one(char: Column, at: Column) -> Column:
             before = F.length(F.regexp_replace(F.substr(value, F.lit(1), at), places.replace("[", "[^", 1), ""))
             new = F.substr(filling, before + 1, F.lit(1))
-            return F.when(char.rlike(places), F.when(char.rlike("[A-Z]"), F.upper(new)).otherwise(new)).otherwise(char)
+            return F.when(char.rlike(places), F.when(char.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)).otherwise(char)
 
         return F.array_join(F.transform(F.split(value, ""), one), "")
 
@@ -190,8 +202,8 @@ def _email(value: Column, key: str) -> Column:
     """Local part and domain change; dots and the top-level domain stay."""
     top = F.regexp_extract(value, r"\.\p{L}+\z", 0)
     name = F.substr(value, F.lit(1), F.length(value) - F.length(top))
-    plain = F.regexp_replace(name, "[^0-9A-Za-z]", "")
-    return F.concat(_refill(name, _permuted(plain, key), "[0-9A-Za-z]"), top)
+    plain = F.regexp_replace(name, r"[^0-9\p{L}]", "")
+    return F.concat(_refill(name, _permuted(plain, key), r"[0-9\p{L}]"), top)
 
 
 def _luhn(digits: Column) -> Column:

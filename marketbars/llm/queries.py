@@ -8,6 +8,7 @@ Each query takes (spark, folder) and covers its whole table; the folder holds
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from marketbars.llm import (
 from marketbars.session import scratch_path
 
 SHARDS = 24
-PSEUDONYM_KEY = "corpus-pseudonyms"
+#: Pseudonyms are linked across runs that are given the same key; without one, each process makes its own.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 GOOD_GRADE = 1
 KEEP_CHANCE = 0.5
 SEQUENCE_TOKENS = 2048
@@ -47,18 +49,30 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected quality grade of every document, and whether it is worth keeping."""
     docs = read_table(spark, folder, "documents")
-    model = quality.fit_quality(docs, read_table(spark, folder, "labels"), "quality")
-    graded = quality.with_quality(docs.select("doc_id", "text"), model, GOOD_GRADE)
+    graded = grade(docs.select("doc_id", "text"), docs, read_table(spark, folder, "labels"), "quality")
     return graded.select(
         "doc_id", "quality.expected_grade", "quality.good_chance",
         (F.col("quality.good_chance") >= KEEP_CHANCE).alias("keep"),
     )
 
 
+def grade(texts: DataFrame, docs: DataFrame, labels: DataFrame, out_col: str) -> DataFrame:
+    """``texts`` with their grade by a model of the rated ``docs``. Where nothing is rated,
+    no text can be told to be poor: all have a chance of 1 and no expected grade."""
+    try:
+        model = quality.fit_quality(docs, labels, "quality")
+    except ValueError:
+        unknown = F.struct(F.lit(None).cast("double").alias("expected_grade"), F.lit(1.0).alias("good_chance"))
+        return texts.withColumn(out_col, unknown)
+    return quality.with_quality(texts, model, GOOD_GRADE, out_col=out_col)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of them."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    if docs.where(~held_out & F.col("lang").isNotNull()).isEmpty():
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit(language.UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     model = language.fit_languages(docs.where(~held_out))
     return language.with_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score"
@@ -96,6 +110,17 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     )
 
 
+def token_pieces_in_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of ``docs`` with their token ids (little-endian unsigned 32-bit numbers),
+    sequence and offset: a sequence is the ids of its pieces in the order of offsets."""
+    spark, path = docs.sparkSession, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    written = scratch_path(spark, "token-pieces")
+    packing.token_pieces(docs, path, SEQUENCE_TOKENS).withColumn("row", F.monotonically_increasing_id()).write.parquet(written)
+    pieces = spark.read.parquet(written)
+    placed = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return placed.join(pieces.select("row", "ids"), "row").drop("row")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.near_copies(read_table(spark, folder, "documents"), words=3, similarity=0.9)

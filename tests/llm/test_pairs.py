@@ -136,3 +136,14 @@ def test_empty_tables(spark):
     assert remove_repeats(docs).isEmpty()
     assert find_items(docs, spark.createDataFrame([], "item_id int, text string")).isEmpty()
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.98).isEmpty()
+
+
+def test_copies_link_through_rows_without_identifier(spark):
+    """Two variants are linked only through an original whose identifier is null or repeated."""
+    rng = random.Random(9)
+    for name in (None, 7):
+        words = sentence(rng, 100).split()
+        variants = [" ".join(words[:at] + ["changed"] + words[at + 1 :]) for at in (20, 70)]
+        rows = [(name, " ".join(words)), (name, sentence(rng, 50)), (name, sentence(rng, 50)), (11, variants[0]), (12, variants[1])]
+        found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 0.93).collect()
+        assert {r["component_id"] for r in found if r["doc_id"] in (11, 12)} == {11 if name is None else 7}
