@@ -9,20 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, ngram_join, pii, quality, queries
+from marketbars.llm import decontamination, ngram_join, pii, queries
 from marketbars.session import scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-ROW = "_row"
+ROW, GRADE = "_document_row", "_document_grade"
+#: Texts that go to Python at once. Spark's default takes more memory than an executor of 3 GB has to spare.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lowers the session's Arrow batch size for the stages that hand texts to Python."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than not, by a model of the rated ones, with
-    row numbers for the next stage."""
-    model = quality.fit_quality(docs, queries.read_table(spark, sf_dir, "labels"), "quality")
-    graded = quality.with_quality(docs, model, queries.GOOD_GRADE, out_col="_quality")
-    return numbered(graded.where(F.col("_quality.good_chance") >= queries.KEEP_CHANCE).select(docs.columns))
+    row numbers for the next stage. All stay where nothing is rated."""
+    small_batches(spark)
+    graded = queries.grade(docs, docs, queries.read_table(spark, sf_dir, "labels"), GRADE)
+    return numbered(graded.where(F.col(f"{GRADE}.good_chance") >= queries.KEEP_CHANCE).select(docs.columns))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -34,6 +41,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest identifier of each group of near copies, and one
     of them where identifiers repeat or are null."""
+    small_batches(spark)
     columns = [name for name in docs.columns if name != ROW]
     if ROW not in docs.columns:
         path = scratch_path(spark, "numbered")
@@ -47,20 +55,24 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontamination.find_items(docs, queries.read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    small_batches(spark)
+    return decontamination.without_items(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data."""
+    """All documents, with pseudonyms for personal data, and ``n_chars`` (if there is such
+    a column) as the new text has it."""
     hidden = pii.pseudonymise(docs, queries.PSEUDONYM_KEY)
+    if "n_chars" not in docs.columns:
+        return hidden
     length = F.char_length("text").cast("long")
     return hidden.withColumn("n_chars", F.when(F.col("text").isNotNull(), length).otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of a document in sequences of 2,048 tokens."""
-    return queries.pack_documents(docs)
+    """Every piece of a document with its token ids and its place in sequences of 2,048 tokens."""
+    small_batches(spark)
+    return queries.token_pieces_in_sequences(docs)
 
 
 STAGES = [
