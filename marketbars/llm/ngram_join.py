@@ -13,9 +13,11 @@ R-tree holds the whole count vectors in nested boxes, and pairs of boxes are
 followed only while their summed minima allow a link.
 
 Pairs that survive are verified on the exact sets. Leaves first test each member
-against its neighbours in the leaf; only members that stay in different
-components are searched further, so a large family of near copies costs a few
-tests per document instead of all pairs, and no link between components is lost.
+against its neighbours in the leaf and against the leaf's centre, the member that
+meets the most others in all its leaves: the original in a family of near copies.
+Only members that stay in different components are searched further, so a large
+family costs a few tests per document instead of all pairs, and no link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -256,7 +258,8 @@ def near_copies(
         .select("key", "set_id", "before")
         .checkpoint()
     )
-    shown = leaves.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
+    neighbours = leaves.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b"))
+    shown = neighbours.unionAll(_to_centres(leaves)).distinct()
     links = _verified(_possible(shown, sets, similarity), sets, inputs, words, similarity).checkpoint()
     parts = connected_components(links)
     rest = _verified(_across(leaves, parts, sets, similarity), sets, inputs, words, similarity)
@@ -277,6 +280,16 @@ def near_copies(
     )
 
 
+def _to_centres(leaves: DataFrame) -> DataFrame:
+    """Each leaf's members paired with its centre. Leaves of two are neighbours anyway."""
+    full = leaves.groupBy("key").agg(F.count("*").alias("members")).where("members > 2")
+    members = leaves.select("key", "set_id").join(full, "key")
+    met = members.groupBy("set_id").agg(F.sum("members").alias("met"))
+    centres = members.join(met, "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("centre"))
+    pairs = members.join(centres.select("key", F.col("centre.set_id").alias("centre")), "key").where("set_id != centre")
+    return pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs whose summed minima allow a link."""
 
