@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators import analytics, calendar, listings, ticks
+from marketbars.operators import analytics, calendar, listings, order_flow, strategies, ticks
 from marketbars.operators.actions import align_actions, label_actions, merge_actions, ordered_actions as _ordered
 from marketbars.operators.bars import (
     bars_for_symbol as _bars_for_symbol,
@@ -21,6 +21,7 @@ from marketbars.operators.bars import (
     filter_equals as _filter_equals,
     first_per_day,
     of_class,
+    read_ordered,
     symbols_by_class as _symbols_by_class,
     table_extent as _table_extent,
 )
@@ -72,6 +73,11 @@ def load_holidays(spark: SparkSession, root: str) -> DataFrame:
     return parse_holiday_lines(Landed(spark, root).holiday_lines)
 
 
+def ordered_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """All listed closed days in date order, repeated ones kept."""
+    return read_ordered(load_holidays(spark, root), ("date",))
+
+
 def merge_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot bars newer than each symbol's history in the landed .day files."""
     return _derived(spark, root).appended_bars
@@ -172,6 +178,11 @@ def compute_hfq_factors(spark: SparkSession, root: str) -> DataFrame:
     return _derived(spark, root).factors
 
 
+def symbol_basics_history(spark: SparkSession, root: str, symbol: str = "sz302132") -> DataFrame:
+    """One symbol's daily basics in date order, from that symbol's inputs alone."""
+    return read_ordered(Derived(_OneSymbol(Landed(spark, root), symbol)).basics, ("date",), symbol)
+
+
 def latest_factors(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's factor on its latest date, the forward-adjustment anchor."""
     return _latest_factors(_derived(spark, root).factors)
@@ -385,6 +396,43 @@ def ex_rights_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# -- strategies and studies --------------------------------------------------------------
+
+def volatility_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day squared return of each stock and etf, forecast by monthly refits, and the actual one."""
+    return strategies.volatility_forecasts(daily_returns(spark, root))
+
+
+def momentum_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly returns of five groups of stocks ranked by six-month return."""
+    return strategies.momentum_portfolios(_stock_metrics(_derived(spark, root)))
+
+
+def dividend_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Mean return beyond the market's around ex-dividend bars."""
+    return strategies.dividend_event_study(_stock_metrics(_derived(spark, root)))
+
+
+def index_constituent_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Equal- and float-weighted return of each block's members, beside its index."""
+    d, members = _derived(spark, root), refresh_block_members(spark, root)
+    index = analytics.block_index_series(analytics.block_daily_stats(d.metrics, members))
+    return strategies.index_constituent_returns(d.metrics, members, index)
+
+
+def trend_following_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of a 20/60-bar moving-average strategy on every stock."""
+    return strategies.trend_following_trades(_stock_metrics(_derived(spark, root)))
+
+
+def similar_price_patterns(spark: SparkSession, root: str, symbol: str = "sz302132", bars: int = 20) -> DataFrame:
+    """The 50 symbols with a stretch most like one symbol's latest bars, and what followed."""
+    own = Derived(_OneSymbol(Landed(spark, root), symbol)).metrics.where(F.col("symbol") == symbol)
+    latest = own.orderBy(F.desc("date")).limit(bars).select((F.col("close") * F.col("hfq_factor")).alias("P")).collect()
+    pattern = [row["P"] for row in reversed(latest)] if len(latest) == bars else []
+    return strategies.similar_price_patterns(_derived(spark, root).metrics, pattern)
+
+
 # -- calendar and quality --------------------------------------------------------------
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -464,6 +512,16 @@ def minute_bars_5min(spark: SparkSession, root: str) -> DataFrame:
     return ticks.resample_minute_bars(ticks_to_minute_bars(spark, root))
 
 
+def order_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Bought, sold and unsigned volume per symbol and minute, inferred from price moves."""
+    return order_flow.order_flow_imbalance(Landed(spark, root).ticks)
+
+
+def minute_vwap_bands(spark: SparkSession, root: str) -> DataFrame:
+    """The day's average price so far at each minute, and the band of its deviation."""
+    return order_flow.minute_vwap_bands(ticks_to_minute_bars(spark, root))
+
+
 def tick_daily_vwap(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and day: vwap, volume, tick count, first and last tick."""
     return ticks.tick_daily_vwap(_clean_ticks(spark, root))
