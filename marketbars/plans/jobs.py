@@ -2,15 +2,18 @@
 
 Each job reads the warehouse's committed state, computes with Spark, and commits
 each table with the warehouse's marker, so a failed run leaves every table
-readable and a rerun resumes from what was committed. Only one-row summaries
-(the freshness plan, a day count) reach the driver.
+readable and a rerun does what was left. Loads and refreshes end by publishing the
+price views over the stored tables. Only one-row summaries (the freshness plan, a
+day count) reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from marketbars.operators.listings import build_block_info, build_block_members,
 from marketbars.operators.metrics import basics_of, daily_metrics, factors_of
 from marketbars.operators.snapshots import APPENDED_LOAD_ORDER, new_bars_only, snapshot_to_bars
 from marketbars.operators.analytics import bar_quality
+from marketbars.operators.views import publish_views
 from marketbars.operators.ticks import clean_ticks, quarantined_ticks, ticks_to_minute_bars
 from marketbars.sinks.warehouse import Warehouse
 from marketbars.sources.bar_files import read_daily_bars
@@ -31,6 +35,7 @@ from marketbars.sources.holidays import parse_holiday_lines
 log = logging.getLogger(__name__)
 
 MINUTE_BACKLOG_LIMIT = 30
+REFRESH = "refresh"
 
 
 class BacklogError(RuntimeError):
@@ -42,21 +47,32 @@ def init_warehouse(spark: SparkSession, day_files: DataFrame, warehouse: Warehou
 
     Checks and stamps the schema version, loads nothing when the daily bars
     table already has rows, writes the bars range-partitioned and sorted by
-    (symbol, date) and derives the symbol class table. A run that was lost between
-    the two is completed by the next one.
+    (symbol, date), derives the symbol class table and publishes the price views,
+    which show raw prices until the first refresh. A run that was lost in between is
+    completed by the next one.
     """
     warehouse.check_version()
     warehouse.create_tables()
     warehouse.stamp_version()
-    load = warehouse.read("raw_kline_daily").isEmpty()
+    load = not warehouse.extent("raw_kline_daily").rows
     if load:
         bars = read_daily_bars(day_files).select(*BAR_COLUMNS, F.col("record").alias("load_order"))
         warehouse.replace("raw_kline_daily", bars)
     if load or not warehouse.exists("raw_symbol_class"):
         warehouse.replace("raw_symbol_class", build_symbol_class(warehouse.read("raw_kline_daily")))
+    publish_price_views(warehouse)
     return load
 
 
+def publish_price_views(warehouse: Warehouse) -> list[str]:
+    """Makes the six price views available to Spark SQL by name, over the tables as they
+    are stored now. Another session that wants them calls this too."""
+    return publish_views(
+        warehouse.spark, warehouse.read("raw_kline_daily"), warehouse.read("raw_basic_daily"),
+        warehouse.read("raw_adjust_factor"), warehouse.read("raw_symbol_class"),
+    )
+
+
 @dataclass
 class RefreshInputs:
     """Landed inputs of one daily refresh (any of them may be an empty frame)."""
@@ -68,6 +84,17 @@ class RefreshInputs:
     symbol_listings: DataFrame
     block_listings: DataFrame
     block_members: DataFrame
+    # Given, the refresh also adds minute bars.
+    ticks: DataFrame | None = None
+
+
+class RefreshTask(NamedTuple):
+    """``run`` returns a warning where it left its tables as they were. An error in a task
+    that is not ``vital`` doesn't stop the refresh."""
+
+    needed: bool
+    vital: bool
+    run: Callable[[], str | None]
 
 
 @dataclass
@@ -100,73 +127,111 @@ def append_new_bars(warehouse: Warehouse, candidates: DataFrame) -> int:
     return count
 
 
+def stored_freshness(warehouse: Warehouse, today: dt.date) -> dict:
+    """What the refresh must update, from the tables' stored extents; of the tables'
+    rows only the holidays are read."""
+    spark = warehouse.spark
+
+    def latest(table: str) -> DataFrame:
+        return spark.createDataFrame([(warehouse.extent(table).last,)], "date date")
+
+    tables = (latest(name) for name in ("raw_kline_daily", "raw_basic_daily", "raw_adjust_factor"))
+    return freshness_report(*tables, warehouse.read("raw_holidays"), today, spark).first().asDict()
+
+
+def store_basics_and_factors(warehouse: Warehouse) -> str | None:
+    """Replace basics and factors together with those of the stored bars; an empty result
+    keeps the old tables."""
+    stored = warehouse.read("raw_kline_daily")
+    metrics = daily_metrics(of_class(distinct_bars(stored), "stock", "etf"), warehouse.read("raw_gbbq"))
+    stage = f"{warehouse.root}/_staging/metrics-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    metrics.write.mode("errorifexists").parquet(stage)
+    staged = warehouse.spark.read.parquet(stage)
+    if staged.isEmpty():
+        return "empty result, old tables kept"
+    warehouse.replace("raw_basic_daily", basics_of(staged))
+    warehouse.replace("raw_adjust_factor", factors_of(staged))
+    return None
+
+
 def daily_refresh(spark: SparkSession, inputs: RefreshInputs, warehouse: Warehouse, today: dt.date) -> RefreshReport:
     """Plan from table freshness, then update tables in dependency order.
 
-    Bars, actions, basics and factors stop the run on error; holidays, names and
-    blocks only warn. When the plan needs nothing, no table changes and names
-    and blocks are skipped too. Basics and factors are replaced together and an
-    empty result keeps the old table. The need for actions and holidays is read off
-    the bars, so bars come after them: a rerun after a lost run still sees the need.
+    Bars, actions, basics and factors stop the run on error; holidays, names, blocks and
+    minute bars only warn. When the plan needs nothing, no table changes. What a run
+    planned and did not finish, because it was lost or only warned, is left to the next
+    one, whatever its own plan says.
     """
     warehouse.check_version(loaded=True)
-    bars = warehouse.read("raw_kline_daily")
-    if bars.isEmpty():
+    if not warehouse.extent("raw_kline_daily").rows:
         raise RuntimeError("the daily bars table is empty: run the full load first")
-    plan_row = freshness_report(
-        bars, warehouse.read("raw_basic_daily"), warehouse.read("raw_adjust_factor"),
-        warehouse.read("raw_holidays"), today, spark,
-    ).first()
-    plan = plan_row.asDict()
+    plan = stored_freshness(warehouse, today)
     report = RefreshReport(plan=plan)
-    needs = [plan[k] for k in ("need_daily", "need_gbbq", "need_holidays", "need_basic", "need_factor")]
-    if not any(needs):
+    tasks = _refresh_tasks(inputs, warehouse, plan, today)
+    left = warehouse.open_tasks(REFRESH)
+    todo = [name for name, task in tasks.items() if task.needed or name in left]
+    if not todo:
+        publish_price_views(warehouse)
         return report
-
-    def warn(task, fn):
+    warehouse.plan_tasks(REFRESH, todo)
+    for name in todo:
         try:
-            fn()
-            report.ran.append(task)
-        except Exception as exc:  # a warning task must not stop the refresh
-            log.warning("%s failed: %s", task, exc)
-            report.warnings.append(f"{task}: {exc}")
-
-    if plan["need_gbbq"]:
-        warehouse.replace("raw_gbbq", decode_action_records(inputs.action_records))
-        report.ran.append("actions")
-    if plan["need_holidays"]:
-        warn("holidays", lambda: warehouse.replace("raw_holidays", parse_holiday_lines(inputs.holiday_lines)))
-    if plan["need_daily"]:
-        append_new_bars(warehouse, snapshot_to_bars(inputs.snapshot_codes, inputs.snapshot_quotes))
-        report.ran.append("bars")
-    if plan["need_basic"] or plan["need_factor"]:
-        stored = warehouse.read("raw_kline_daily")
-        metrics = daily_metrics(of_class(distinct_bars(stored), "stock", "etf"), warehouse.read("raw_gbbq"))
-        stage = f"{warehouse.root}/_staging/metrics-{dt.datetime.now():%Y%m%d%H%M%S%f}"
-        metrics.write.mode("errorifexists").parquet(stage)
-        staged = spark.read.parquet(stage)
-        if staged.isEmpty():
-            report.warnings.append("basics_and_factors: empty result, old tables kept")
+            warning = tasks[name].run()
+        except Exception as exc:
+            if tasks[name].vital:
+                raise
+            log.warning("%s failed: %s", name, exc)
+            report.warnings.append(f"{name}: {exc}")
+            continue
+        warehouse.finish_task(REFRESH, name)
+        if warning:
+            report.warnings.append(f"{name}: {warning}")
         else:
-            warehouse.replace("raw_basic_daily", basics_of(staged))
-            warehouse.replace("raw_adjust_factor", factors_of(staged))
-            report.ran.append("basics_and_factors")
-    warn("symbol_names", lambda: warehouse.replace("raw_symbol_name", build_symbol_names(inputs.symbol_listings)))
-    warn("block_info", lambda: warehouse.replace("raw_block_info", build_block_info(inputs.block_listings)))
-    warn("block_members", lambda: warehouse.replace(
-        "raw_block_members", build_block_members(inputs.block_members, inputs.block_listings)))
+            report.ran.append(name)
+    publish_price_views(warehouse)
     return report
 
 
+def _refresh_tasks(inputs: RefreshInputs, warehouse: Warehouse, plan: dict, today: dt.date) -> dict[str, RefreshTask]:
+    """All tasks of a refresh in dependency order."""
+    some = any(plan[name] for name in ("need_daily", "need_gbbq", "need_holidays", "need_basic", "need_factor"))
+
+    def replace(table: str, build: Callable[..., DataFrame], *landed: DataFrame) -> Callable[[], None]:
+        def run() -> None:
+            warehouse.replace(table, build(*landed))
+
+        return run
+
+    def add_bars() -> None:
+        append_new_bars(warehouse, snapshot_to_bars(inputs.snapshot_codes, inputs.snapshot_quotes))
+
+    def add_minutes() -> None:
+        update_minute_bars(inputs.ticks, warehouse, today)
+
+    tasks = {
+        "actions": RefreshTask(plan["need_gbbq"], True, replace("raw_gbbq", decode_action_records, inputs.action_records)),
+        "holidays": RefreshTask(plan["need_holidays"], False, replace("raw_holidays", parse_holiday_lines, inputs.holiday_lines)),
+        "bars": RefreshTask(plan["need_daily"], True, add_bars),
+        "basics_and_factors": RefreshTask(
+            plan["need_basic"] or plan["need_factor"], True, lambda: store_basics_and_factors(warehouse)),
+        "symbol_names": RefreshTask(some, False, replace("raw_symbol_name", build_symbol_names, inputs.symbol_listings)),
+        "block_info": RefreshTask(some, False, replace("raw_block_info", build_block_info, inputs.block_listings)),
+        "block_members": RefreshTask(
+            some, False, replace("raw_block_members", build_block_members, inputs.block_members, inputs.block_listings)),
+    }
+    if inputs.ticks is not None:
+        tasks["minute_bars"] = RefreshTask(some, False, add_minutes)
+    return tasks
+
+
 def update_minute_bars(ticks: DataFrame, warehouse: Warehouse, today: dt.date) -> DataFrame | None:
     """Append one-minute bars for the days after the table's latest up to today.
 
     An empty table starts from today. With 30 or more tick days waiting the job
     refuses (raises BacklogError) and writes nothing. Returns the appended rows.
     """
-    minute = warehouse.read("raw_kline_1min")
-    latest = minute.agg(F.max("datetime")).first()[0]
-    start = today if latest is None else latest.date() + dt.timedelta(days=1)
+    latest = warehouse.extent("raw_kline_1min").last
+    start = today if latest is None else latest + dt.timedelta(days=1)
     if start > today:
         return None
     # A range on ts reaches the Parquet scan; a bar ending at 00:00 of ``start``

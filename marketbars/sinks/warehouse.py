@@ -11,6 +11,10 @@ fails half-way leaves the previous state readable: the swap is the marker.
 Readers take the newest committed generation and all its committed batches.
 Stale uncommitted folders are never read and never reused.
 
+A batch's marker holds its row count and its first and last date, observed while it
+was written, so how far a table reaches is known without reading its data. Jobs of
+several tasks note in ``_jobs/<job>`` which of them are left.
+
 Files are written sorted by the table's key within each task and never in one
 folder per symbol, so a symbol or date filter is answered from Parquet
 statistics.
@@ -18,9 +22,12 @@ statistics.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import re
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.schemas import META, SCHEMA_VERSION, TABLES
@@ -29,12 +36,21 @@ MARKER = "_COMMITTED"
 CLUSTERED = ("raw_kline_daily", "raw_kline_1min", "raw_basic_daily", "raw_adjust_factor")
 _GEN = re.compile(r"^g(\d{8})$")
 _BATCH = re.compile(r"^b(\d{8})$")
+_RUN = re.compile(r"^r(\d{8})$")
 
 
 class SchemaVersionError(RuntimeError):
     pass
 
 
+class Extent(NamedTuple):
+    """How many rows a table holds, and their first and last date (null without dates)."""
+
+    rows: int
+    first: dt.date | None
+    last: dt.date | None
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,8 +73,21 @@ class Warehouse:
                 out.append((int(m.group(1)), f"{folder}/{name}", committed))
         return sorted(out)
 
-    def _mark(self, folder: str) -> None:
-        self._fs.create(self._Path(f"{folder}/{MARKER}"), True).close()
+    def _put(self, path: str, text: str = "") -> None:
+        out = self._fs.create(self._Path(path), True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _text(self, path: str) -> str:
+        status = self._fs.getFileStatus(self._Path(path))
+        file = self._fs.open(self._Path(path))
+        try:
+            return bytes(file.readNBytes(status.getLen())).decode("utf-8")
+        finally:
+            file.close()
+
+    def _mark(self, folder: str, summary: str = "") -> None:
+        self._put(f"{folder}/{MARKER}", summary)
 
     def _generation(self, table: str) -> tuple[int | None, int]:
         """(newest committed generation or None, next free generation number)."""
@@ -86,8 +115,44 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self._generation(table)[0] is not None
 
+    def extent(self, table: str) -> Extent:
+        """Rows and dates of the committed table, from its markers. Only batches whose
+        marker has no summary are read."""
+        found = []
+        for path in self.paths(table):
+            text = self._text(f"{path}/{MARKER}")
+            found.append(json.loads(text) if text else self._summary(self.spark.read.schema(TABLES[table][0]).parquet(path), table))
+        dates = [dt.date.fromisoformat(batch[edge]) for batch in found for edge in ("first", "last") if batch[edge]]
+        return Extent(sum(batch["rows"] for batch in found), min(dates, default=None), max(dates, default=None))
+
+    def _measures(self, table: str) -> list:
+        column = TABLES[table][2]
+        date = F.to_date(column) if column else F.lit(None).cast("date")
+        return [F.count(F.lit(1)).alias("rows"), F.min(date).cast("string").alias("first"), F.max(date).cast("string").alias("last")]
+
+    def _summary(self, rows: DataFrame, table: str) -> dict:
+        return rows.agg(*self._measures(table)).first().asDict()
+
+    # -- jobs of several tasks -----------------------------------------------
+    def open_tasks(self, job: str) -> list[str]:
+        """Tasks that the job's last run planned but did not finish."""
+        runs = self._children(f"{self.root}/_jobs/{job}", _RUN)
+        if not runs or not self._fs.exists(self._Path(f"{runs[-1][1]}/plan")):
+            return []
+        planned = self._text(f"{runs[-1][1]}/plan").split()
+        return [task for task in planned if not self._fs.exists(self._Path(f"{runs[-1][1]}/{task}.done"))]
+
+    def plan_tasks(self, job: str, tasks: list[str]) -> None:
+        """Notes what a new run of the job is about to do."""
+        runs = self._children(f"{self.root}/_jobs/{job}", _RUN)
+        self._put(f"{self.root}/_jobs/{job}/r{runs[-1][0] + 1 if runs else 1:08d}/plan", "\n".join(tasks))
+
+    def finish_task(self, job: str, task: str) -> None:
+        self._put(f"{self._children(f'{self.root}/_jobs/{job}', _RUN)[-1][1]}/{task}.done")
+
     # -- writes --------------------------------------------------------------
-    def _write(self, df: DataFrame, table: str, folder: str) -> None:
+    def _write(self, df: DataFrame, table: str, folder: str) -> dict:
+        """Writes the rows and returns their summary."""
         schema, key, _ = TABLES[table]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if key and table in CLUSTERED:
@@ -96,7 +161,9 @@ class Warehouse:
             out = out.repartitionByRange(*key).sortWithinPartitions(*key)
         elif key:
             out = out.sortWithinPartitions(*key)
-        out.write.mode("errorifexists").parquet(folder)
+        seen = Observation()
+        out.observe(seen, *self._measures(table)).write.mode("errorifexists").parquet(folder)
+        return seen.get
 
     def replace(self, table: str, df: DataFrame, keep_if_empty: bool = False) -> bool:
         """Write ``df`` as the table's new content; True when it was swapped in.
@@ -105,10 +172,10 @@ class Warehouse:
         """
         _, gen = self._generation(table)
         folder = f"{self.root}/{table}/g{gen:08d}/b{0:08d}"
-        self._write(df, table, folder)
-        if keep_if_empty and self.spark.read.parquet(folder).isEmpty():
+        summary = self._write(df, table, folder)
+        if keep_if_empty and not summary["rows"]:
             return False
-        self._mark(folder)
+        self._mark(folder, json.dumps(summary))
         self._mark(f"{self.root}/{table}/g{gen:08d}")
         return True
 
@@ -121,8 +188,7 @@ class Warehouse:
         batches = self._batches(table, gen)
         nxt = batches[-1][0] + 1 if batches else 0
         folder = f"{self.root}/{table}/g{gen:08d}/b{nxt:08d}"
-        self._write(df, table, folder)
-        self._mark(folder)
+        self._mark(folder, json.dumps(self._write(df, table, folder)))
 
     def create_tables(self) -> None:
         """Declare every table: a ``_schema.json`` beside the data of each table
@@ -130,9 +196,7 @@ class Warehouse:
         for table, (schema, _, _) in TABLES.items():
             path = self._Path(f"{self.root}/{table}/_schema.json")
             if not self._fs.exists(path):
-                out = self._fs.create(path, False)
-                out.write(bytearray(schema.json().encode("utf-8")))
-                out.close()
+                self._put(f"{self.root}/{table}/_schema.json", schema.json())
 
     # -- schema version --------------------------------------------------------
     def check_version(self, loaded: bool = False) -> None:
