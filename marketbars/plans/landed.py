@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators.actions import decode_action_records
-from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, expand_copies, of_class
+from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, expand_copies, first_per_day, of_class
 from marketbars.operators.metrics import basics_of, daily_metrics, factors_of
 from marketbars.operators.snapshots import APPENDED_LOAD_ORDER, snapshot_to_bars, with_new_bars
 from marketbars.schemas import LANDED
@@ -54,11 +54,15 @@ class Derived:
         self.landed = landed
         self.spark = landed.spark
 
+    @cached_property
+    def init_records(self) -> DataFrame:
+        """Every full-load record as it is decoded."""
+        return read_daily_bars(self.landed.day_files)
+
     @cached_property
     def init_rows(self) -> DataFrame:
         """Distinct full-load bar rows with their copies and first load order."""
-        bars = read_daily_bars(self.landed.day_files)
-        return distinct_bars(bars.select(*BAR_COLUMNS, F.col("record").alias("load_order")))
+        return distinct_bars(self.init_records.select(*BAR_COLUMNS, F.col("record").alias("load_order")))
 
     @cached_property
     def init_bars(self) -> DataFrame:
@@ -90,7 +94,18 @@ class Derived:
 
     @cached_property
     def symbol_class(self) -> DataFrame:
-        return build_symbol_class(self.stored_rows)
+        # A snapshot bar is stored or its symbol has a history already.
+        return build_symbol_class(self.init_records.select("symbol").unionAll(self.snapshot_bars.select("symbol")))
+
+    @cached_property
+    def stored_dates(self) -> DataFrame:
+        """Dates with the same first and last one as the stored bars: both ends of each
+        symbol's history, and those of the snapshot bars after it."""
+        ends = self.init_records.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+        newer = self.snapshot_bars.select("symbol", "date").join(ends, "symbol", "left")
+        return ends.select(F.explode(F.array("first", "last")).alias("date")).unionAll(
+            newer.where("last is null or date > last").select("date")
+        )
 
     @cached_property
     def actions(self) -> DataFrame:
@@ -116,4 +131,4 @@ class Derived:
     @cached_property
     def first_bars(self) -> DataFrame:
         """Stock and etf bars, first record per (symbol, date)."""
-        return self.metrics.select(*BAR_COLUMNS)
+        return first_per_day(self.adjustable_bars).select(*BAR_COLUMNS)

@@ -9,10 +9,13 @@ the warehouse tables it needs from the landed inputs in one plan (see
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.dates import ntz_literal
 from marketbars.operators import analytics, calendar, listings, order_flow, strategies, ticks
 from marketbars.operators.actions import align_actions, label_actions, merge_actions, ordered_actions as _ordered
 from marketbars.operators.bars import (
@@ -26,7 +29,7 @@ from marketbars.operators.bars import (
     table_extent as _table_extent,
 )
 from marketbars.operators.metrics import latest_factors as _latest_factors
-from marketbars.operators.views import price_view_from_metrics, view_name
+from marketbars.operators.views import VIEW_NAMES, price_view_from_metrics
 from marketbars.plans import jobs
 from marketbars.plans.landed import Derived, Landed
 from marketbars.session import scratch_path
@@ -46,6 +49,15 @@ def _derived(spark: SparkSession, root: str) -> Derived:
     return Derived(Landed(spark, root))
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame, warehouse: Warehouse | None,
+            keep_if_empty: bool = False) -> DataFrame:
+    """Replaces the table in ``warehouse``, by default a new one under the shared folder,
+    and returns it as stored."""
+    warehouse = warehouse or _fresh_warehouse(spark, table.strip("_").replace("_", "-"))
+    warehouse.replace(table, rows, keep_if_empty)
+    return warehouse.read(table).select(*rows.columns)
+
+
 # -- decoding and loading ----------------------------------------------------------
 
 def scan_bar_files(spark: SparkSession, root: str) -> DataFrame:
@@ -58,29 +70,38 @@ def init_bars(spark: SparkSession, root: str) -> DataFrame:
     return _derived(spark, root).init_bars.select(*BAR_COLUMNS)
 
 
-def build_symbol_class(spark: SparkSession, root: str) -> DataFrame:
+def build_symbol_class(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Class of every distinct symbol of the stored bars (unknown kept)."""
-    return _derived(spark, root).symbol_class
+    return _stored(spark, "raw_symbol_class", _derived(spark, root).symbol_class, warehouse)
 
 
-def load_corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+def load_corporate_actions(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Actions table from the clear-text records: codes resolved, bad dates dropped, repeats kept."""
-    return _derived(spark, root).actions
+    return _stored(spark, "raw_gbbq", _derived(spark, root).actions, warehouse)
 
 
-def load_holidays(spark: SparkSession, root: str) -> DataFrame:
+def load_holidays(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Closed days listed in the exchange holiday lines."""
+    return _stored(spark, "raw_holidays", _holidays(spark, root), warehouse)
+
+
+def _holidays(spark: SparkSession, root: str) -> DataFrame:
     return parse_holiday_lines(Landed(spark, root).holiday_lines)
 
 
 def ordered_holidays(spark: SparkSession, root: str) -> DataFrame:
     """All listed closed days in date order, repeated ones kept."""
-    return read_ordered(load_holidays(spark, root), ("date",))
+    return read_ordered(_holidays(spark, root), ("date",))
 
 
-def merge_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot bars newer than each symbol's history in the landed .day files."""
-    return _derived(spark, root).appended_bars
+def merge_daily_snapshots(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Full load, then the daily update: returns the snapshot bars that were newer than
+    each symbol's history and so were appended to the daily bars table."""
+    warehouse = warehouse or _fresh_warehouse(spark, "merge-snapshots")
+    landed = Landed(spark, root)
+    jobs.init_warehouse(spark, landed.day_files, warehouse)
+    jobs.append_new_bars(warehouse, Derived(landed).snapshot_bars)
+    return daily_updates.appended_rows(warehouse).select(*BAR_COLUMNS)
 
 
 def snapshot_to_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -88,18 +109,26 @@ def snapshot_to_bars(spark: SparkSession, root: str) -> DataFrame:
     return _derived(spark, root).snapshot_bars.select(*BAR_COLUMNS)
 
 
-def refresh_symbol_names(spark: SparkSession, root: str) -> DataFrame:
+def refresh_symbol_names(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Names of listed stocks, bstocks, etfs and indexes."""
+    return _stored(spark, "raw_symbol_name", _symbol_names(spark, root), warehouse)
+
+
+def _symbol_names(spark: SparkSession, root: str) -> DataFrame:
     return listings.build_symbol_names(Landed(spark, root).symbol_listings)
 
 
-def refresh_block_info(spark: SparkSession, root: str) -> DataFrame:
+def refresh_block_info(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per sector, concept, style, region or research block."""
-    return listings.build_block_info(Landed(spark, root).block_listings)
+    return _stored(spark, "raw_block_info", listings.build_block_info(Landed(spark, root).block_listings), warehouse)
 
 
-def refresh_block_members(spark: SparkSession, root: str) -> DataFrame:
+def refresh_block_members(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct (stock, block) membership pairs."""
+    return _stored(spark, "raw_block_members", _block_members(spark, root), warehouse)
+
+
+def _block_members(spark: SparkSession, root: str) -> DataFrame:
     landed = Landed(spark, root)
     return listings.build_block_members(landed.block_members, landed.block_listings)
 
@@ -109,13 +138,15 @@ def refresh_block_members(spark: SparkSession, root: str) -> DataFrame:
 def filter_equals(spark: SparkSession, root: str, conditions=None) -> DataFrame:
     """Full-load bars where every given column equals its value (all rows without conditions)."""
     conditions = {"symbol": "sh600000"} if conditions is None else conditions
-    return _filter_equals(init_bars(spark, root), conditions)
+    symbol = conditions.get("symbol")
+    bars = Derived(_OneSymbol(Landed(spark, root), symbol)).init_bars if symbol else _derived(spark, root).init_bars
+    return _filter_equals(bars.select(*BAR_COLUMNS), conditions)
 
 
 def bars_for_symbol(spark: SparkSession, root: str, symbol: str = "sz302132", start=dt.date(2024, 1, 1),
                     end=None) -> DataFrame:
     """One symbol's stored bars between optional inclusive dates, in date order."""
-    bars = _derived(spark, root).stored_bars.select(*BAR_COLUMNS)
+    bars = Derived(_OneSymbol(Landed(spark, root), symbol)).stored_bars.select(*BAR_COLUMNS)
     return _bars_for_symbol(bars, symbol, start, end)
 
 
@@ -132,9 +163,9 @@ def ordered_actions(spark: SparkSession, root: str, symbol: str | None = None) -
 def table_extent(spark: SparkSession, root: str) -> DataFrame:
     """Earliest date, latest date and row count of the bar, action and holiday tables."""
     d = _derived(spark, root)
-    hol = load_holidays(spark, root)
+    hol = _holidays(spark, root)
     return (
-        _table_extent(d.init_bars, "date", "daily")
+        _table_extent(d.init_records, "date", "daily")
         .unionByName(_table_extent(d.actions, "date", "actions"))
         .unionByName(_table_extent(hol, "date", "holidays"))
     )
@@ -168,14 +199,14 @@ def share_capital_by_bar(spark: SparkSession, root: str) -> DataFrame:
     return _derived(spark, root).metrics.select("symbol", "date", "float_shares", "total_shares")
 
 
-def compute_basic_daily(spark: SparkSession, root: str) -> DataFrame:
+def compute_basic_daily(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Daily basics of every stock and etf bar."""
-    return _derived(spark, root).basics
+    return _stored(spark, "raw_basic_daily", _derived(spark, root).basics, warehouse, keep_if_empty=True)
 
 
-def compute_hfq_factors(spark: SparkSession, root: str) -> DataFrame:
+def compute_hfq_factors(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Backward-adjustment factor of every basics row."""
-    return _derived(spark, root).factors
+    return _stored(spark, "raw_adjust_factor", _derived(spark, root).factors, warehouse, keep_if_empty=True)
 
 
 def symbol_basics_history(spark: SparkSession, root: str, symbol: str = "sz302132") -> DataFrame:
@@ -188,42 +219,60 @@ def latest_factors(spark: SparkSession, root: str) -> DataFrame:
     return _latest_factors(_derived(spark, root).factors)
 
 
-def _view(spark: SparkSession, root: str, cls: str, kind: str) -> DataFrame:
-    """The view computed from the landed tables, also published for SQL as v_<cls>_<kind>."""
-    d = _derived(spark, root)
-    df = price_view_from_metrics(d.stored_rows, d.metrics, cls, kind)
-    df.createOrReplaceTempView(view_name(cls, kind))
-    return df
+def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The named price view, after a load and update of the tables it reads."""
+    landed, warehouse = Landed(spark, root), _fresh_warehouse(spark, "price-views")
+    jobs.init_warehouse(spark, landed.day_files, warehouse)
+    jobs.append_new_bars(warehouse, Derived(landed).snapshot_bars)
+    warehouse.replace("raw_gbbq", Derived(landed).actions)
+    jobs.store_basics_and_factors(warehouse)
+    jobs.publish_price_views(warehouse)
+    return spark.table(name)
+
+
+def published_views(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -> DataFrame:
+    """What each of the six price views holds after a load and a refresh."""
+    landed, warehouse = Landed(spark, root), _fresh_warehouse(spark, "published-views")
+    jobs.init_warehouse(spark, landed.day_files, warehouse)
+    jobs.daily_refresh(spark, _refresh_inputs(landed), warehouse, today)
+    held = [
+        spark.table(name).agg(
+            F.lit(name).alias("view"), F.count(F.lit(1)).alias("row_count"), F.countDistinct("symbol").alias("symbols"),
+            F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.avg("close").alias("mean_close"),
+        )
+        for name in VIEW_NAMES
+    ]
+    return reduce(DataFrame.unionAll, held)
 
 
 def stock_bfq_view(spark: SparkSession, root: str) -> DataFrame:
     """Unadjusted stock view with basics and both factors."""
-    return _view(spark, root, "stock", "bfq")
+    return _view(spark, root, "v_stock_bfq")
 
 
 def stock_hfq_view(spark: SparkSession, root: str) -> DataFrame:
     """Backward-adjusted stock view, prices rounded to cents."""
-    return _view(spark, root, "stock", "hfq")
+    return _view(spark, root, "v_stock_hfq")
 
 
 def stock_qfq_view(spark: SparkSession, root: str) -> DataFrame:
     """Forward-adjusted stock view, anchored at each symbol's latest factor."""
-    return _view(spark, root, "stock", "qfq")
+    return _view(spark, root, "v_stock_qfq")
 
 
 def etf_bfq_view(spark: SparkSession, root: str) -> DataFrame:
     """Unadjusted etf view with basics and both factors."""
-    return _view(spark, root, "etf", "bfq")
+    return _view(spark, root, "v_etf_bfq")
 
 
 def etf_hfq_view(spark: SparkSession, root: str) -> DataFrame:
     """Backward-adjusted etf view, prices rounded to three places."""
-    return _view(spark, root, "etf", "hfq")
+    return _view(spark, root, "v_etf_hfq")
 
 
 def etf_qfq_view(spark: SparkSession, root: str) -> DataFrame:
     """Forward-adjusted etf view, prices rounded to three places."""
-    return _view(spark, root, "etf", "qfq")
+    return _view(spark, root, "v_etf_qfq")
 
 
 def symbol_qfq_history(spark: SparkSession, root: str, symbol: str = "sz302132") -> DataFrame:
@@ -303,7 +352,7 @@ def period_returns(spark: SparkSession, root: str) -> DataFrame:
 def latest_quote_board(spark: SparkSession, root: str) -> DataFrame:
     """Each stock's and etf's latest basics with its name and forward-adjusted close."""
     d = _derived(spark, root)
-    return analytics.latest_quote_board(d.metrics, refresh_symbol_names(spark, root))
+    return analytics.latest_quote_board(d.metrics, _symbol_names(spark, root))
 
 
 def market_breadth(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +389,7 @@ def approx_turnover_quantiles(spark: SparkSession, root: str, accuracy: int = 10
 def block_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per block and date: member bars, value, mean and float-weighted change."""
     d = _derived(spark, root)
-    return analytics.block_daily_stats(d.metrics, refresh_block_members(spark, root))
+    return analytics.block_daily_stats(d.metrics, _block_members(spark, root))
 
 
 def block_index_series(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +464,7 @@ def dividend_event_study(spark: SparkSession, root: str) -> DataFrame:
 
 def index_constituent_returns(spark: SparkSession, root: str) -> DataFrame:
     """Equal- and float-weighted return of each block's members, beside its index."""
-    d, members = _derived(spark, root), refresh_block_members(spark, root)
+    d, members = _derived(spark, root), _block_members(spark, root)
     index = analytics.block_index_series(analytics.block_daily_stats(d.metrics, members))
     return strategies.index_constituent_returns(d.metrics, members, index)
 
@@ -437,53 +486,54 @@ def similar_price_patterns(spark: SparkSession, root: str, symbol: str = "sz3021
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Each date of the bar history flagged weekend, holiday or trading day."""
-    return calendar.trading_calendar(_derived(spark, root).stored_rows, load_holidays(spark, root))
+    return calendar.trading_calendar(_derived(spark, root).stored_dates, _holidays(spark, root))
 
 
 def last_trading_day(spark: SparkSession, root: str, until=dt.date(2025, 1, 31)) -> DataFrame:
     """Latest trading day on or before each date, searching back 29 days."""
-    dates = calendar.date_span(_derived(spark, root).stored_rows, extend_to=until)
-    return calendar.last_trading_day(dates, load_holidays(spark, root))
+    dates = calendar.date_span(_derived(spark, root).stored_dates, extend_to=until)
+    return calendar.last_trading_day(dates, _holidays(spark, root))
 
 
 def pending_dates(spark: SparkSession, root: str, today=dt.date(2025, 1, 3)) -> DataFrame:
     """Status of each date after the stored bars' latest date up to today."""
     d = _derived(spark, root)
-    latest = d.init_rows.agg(F.max("date")).first()[0]
+    latest = d.init_records.agg(F.max("date")).first()[0]
     if latest is None:
         return spark.createDataFrame([], "date date, status string")
     landed = Landed(spark, root).snapshot_codes.select("date")
-    return calendar.pending_dates(latest, today, landed, load_holidays(spark, root), spark)
+    return calendar.pending_dates(latest, today, landed, _holidays(spark, root), spark)
 
 
 def freshness_report(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -> DataFrame:
     """Freshness of a warehouse just loaded by the full load: basics and factors empty."""
     d = _derived(spark, root)
     empty = spark.createDataFrame([], "date date")
-    return calendar.freshness_report(d.init_rows, empty, empty, load_holidays(spark, root), today, spark)
+    return calendar.freshness_report(d.init_records, empty, empty, _holidays(spark, root), today, spark)
 
 
 def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Symbols with bars but no name, or a name but no bars."""
-    return listings.listing_coverage(_derived(spark, root).symbol_class, refresh_symbol_names(spark, root))
+    return listings.listing_coverage(_derived(spark, root).symbol_class, _symbol_names(spark, root))
 
 
 def bars_on_closed_days(spark: SparkSession, root: str) -> DataFrame:
     """Stored bars dated on a weekend or a holiday."""
     rows = _derived(spark, root).stored_rows
-    return expand_copies(analytics.closed_day_bars(rows, load_holidays(spark, root)))
+    return expand_copies(analytics.closed_day_bars(rows, _holidays(spark, root)))
 
 
 def suspension_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of trading days without a bar inside each symbol's history."""
     d = _derived(spark, root)
-    cal = calendar.trading_calendar(d.stored_rows, load_holidays(spark, root))
+    cal = calendar.trading_calendar(d.stored_dates, _holidays(spark, root))
     return analytics.suspension_gaps(d.stored_rows, cal)
 
 
-def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Stored bars breaking a bar invariant, with the broken rules."""
-    return expand_copies(analytics.bar_quality(_derived(spark, root).stored_rows))
+def bar_quality_report(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stored bars breaking a bar invariant, with the broken rules, as put in quarantine."""
+    broken = expand_copies(analytics.bar_quality(_derived(spark, root).stored_rows))
+    return _stored(spark, "quarantine_daily", broken, warehouse)
 
 
 def duplicate_bar_report(spark: SparkSession, root: str) -> DataFrame:
@@ -497,9 +547,9 @@ def _clean_ticks(spark: SparkSession, root: str) -> DataFrame:
     return ticks.clean_ticks(Landed(spark, root).ticks)
 
 
-def clean_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Ticks with a price and a volume, once per seq."""
-    return _clean_ticks(spark, root)
+def clean_ticks(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ticks with a price and a volume, once per seq; the others go to the tick quarantine."""
+    return jobs.quarantine_ticks(Landed(spark, root).ticks, warehouse or _fresh_warehouse(spark, "clean-ticks"))
 
 
 def ticks_to_minute_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -578,6 +628,29 @@ def daily_refresh(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -
     return wh.read("raw_kline_daily").select(*BAR_COLUMNS)
 
 
+def nightly_refreshes(
+    spark: SparkSession, root: str, evenings=(dt.date(2024, 12, 2), dt.date(2024, 12, 23), dt.date(2024, 12, 31)),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Full load, then a refresh with minute bars on each evening, which sees what had
+    landed by then and catches up on the days since the last one; returns the minute bars."""
+    landed, warehouse = Landed(spark, root), warehouse or _fresh_warehouse(spark, "nightly-refreshes")
+    jobs.init_warehouse(spark, landed.day_files, warehouse)
+    for today in evenings:
+        jobs.daily_refresh(spark, _landed_by(landed, today), warehouse, today)
+    return warehouse.read("raw_kline_1min")
+
+
+def _landed_by(landed: Landed, today: dt.date) -> jobs.RefreshInputs:
+    """Refresh inputs with the snapshots and ticks up to ``today``."""
+    by_then = F.col("date") <= F.lit(today)
+    return replace(
+        _refresh_inputs(landed), snapshot_codes=landed.snapshot_codes.where(by_then),
+        snapshot_quotes=landed.snapshot_quotes.where(by_then),
+        ticks=landed.ticks.where(F.col("ts") < ntz_literal(dt.datetime.combine(today + dt.timedelta(days=1), dt.time()))),
+    )
+
+
 def update_minute_bars(spark: SparkSession, root: str, today=dt.date(2024, 12, 31)) -> DataFrame:
     """Minute bars appended to an empty minute table for ``today``."""
     wh = _fresh_warehouse(spark, "minute-update")
