@@ -19,15 +19,17 @@ ROW, GRADE = "_document_row", "_document_grade"
 BATCH_ROWS = 1000
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Lowers the session's Arrow batch size for the stages that hand texts to Python."""
+def spare_memory_and_disk(spark: SparkSession) -> None:
+    """Sets the session to hand texts to Python in small batches, and to remove a query's
+    shuffle files when it ends; otherwise they stay until the JVM collects garbage."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than not, by a model of the rated ones, with
     row numbers for the next stage. All stay where nothing is rated."""
-    small_batches(spark)
+    spare_memory_and_disk(spark)
     graded = queries.grade(docs, docs, queries.read_table(spark, sf_dir, "labels"), GRADE)
     return numbered(graded.where(F.col(f"{GRADE}.good_chance") >= queries.KEEP_CHANCE).select(docs.columns))
 
@@ -41,7 +43,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest identifier of each group of near copies, and one
     of them where identifiers repeat or are null."""
-    small_batches(spark)
+    spare_memory_and_disk(spark)
     columns = [name for name in docs.columns if name != ROW]
     if ROW not in docs.columns:
         path = scratch_path(spark, "numbered")
@@ -55,7 +57,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    small_batches(spark)
+    spare_memory_and_disk(spark)
     return decontamination.without_items(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -71,7 +73,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of a document with its token ids and its place in sequences of 2,048 tokens."""
-    small_batches(spark)
+    spare_memory_and_disk(spark)
     return queries.token_pieces_in_sequences(docs)
 
 
