@@ -130,6 +130,34 @@ def test_near_vectors(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in found} == {i: sum(i in link for link in links) for i in label}
 
 
+def test_traversal_measures_few_pairs_of_clustered_vectors():
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(40, 32)), 25, axis=0) + rng.normal(0, 0.02, (1000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tree = embedding_join.CoverTree(vectors)
+    rows, columns, measured = tree.near_leaves(tree, 0.2)
+    compared = sum(len(tree.leaves[i]) * len(tree.leaves[j]) for i, j in zip(rows, columns))
+    assert measured + compared < len(vectors) ** 2 / 10
+    held = {(a, b) for i, j in zip(rows, columns) for a in tree.leaves[i] for b in tree.leaves[j]}
+    assert held >= set(zip(*(at.tolist() for at in np.nonzero(vectors @ vectors.T >= 0.98))))
+
+
+def test_large_labels_send_vectors_to_near_balls_only(spark, monkeypatch):
+    """Four times the clusters give about four times the rows, not sixteen times."""
+    monkeypatch.setattr(embedding_join, "BLOCK_VECTORS", 40)
+    rng = np.random.default_rng(5)
+    dealt_rows = []
+    for clusters in (16, 64):
+        centres = rng.normal(size=(clusters, 32))
+        vectors = [(i, 1, (centres[i % clusters] + rng.normal(0, 0.01, 32)).tolist(), 1) for i in range(clusters * 20)]
+        points = spark.createDataFrame(vectors, "first long, copies long, vector array<double>, label int")
+        dealt, splits = embedding_join.deal_into_balls(points)
+        assert sorted(r[0] for r in dealt.select("first").collect()) == list(range(len(vectors)))
+        pairs = embedding_join.near_balls(points, splits, 0.2)
+        dealt_rows.append(embedding_join.deal_to_tasks(dealt, pairs).count())
+    assert dealt_rows[1] < 8 * dealt_rows[0]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert near_copies(docs, 5, 0.8).isEmpty()
