@@ -36,7 +36,12 @@ def snapshot_to_bars(codes: DataFrame, quotes: DataFrame) -> DataFrame:
         .select("market", "date", "seq", "position", F.concat(F.col("market"), F.rtrim(F.col("code"))).alias("symbol"))
     )
     q = traded_quotes(quotes.dropDuplicates(["market", "date", "seq"]))
-    joined = c.join(q, ["market", "date", "seq"], "inner")
+    return paired_to_bars(c.join(q, ["market", "date", "seq"], "inner"))
+
+
+def paired_to_bars(joined: DataFrame) -> DataFrame:
+    """Bars of traded quotes that carry their ``symbol`` and code ``position``; of several
+    rows for one symbol and day the first by position counts."""
     div = price_divisor("symbol")
 
     def tick(x: str):

@@ -659,13 +659,13 @@ def update_minute_bars(spark: SparkSession, root: str, today=dt.date(2024, 12, 3
 
 
 def stream_daily_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Full load, then the landed snapshot codes as a stream; returns the appended bars."""
+    """Full load, then the landed snapshot codes and quotes as streams; returns the appended bars."""
     landed = Landed(spark, root)
     wh = _fresh_warehouse(spark, "stream-daily")
     jobs.init_warehouse(spark, landed.day_files, wh)
     checkpoint = scratch_path(spark, "stream-daily-checkpoint")
-    daily_updates.stream_daily_updates(spark, root, landed.snapshot_quotes, wh, checkpoint,
-                                       file_filter="snapshot_codes.parquet")
+    daily_updates.stream_daily_updates(spark, root, root, wh, checkpoint, codes_filter="snapshot_codes.parquet",
+                                       quotes_filter="snapshot_quotes.parquet")
     return daily_updates.appended_rows(wh).select(*BAR_COLUMNS)
 
 

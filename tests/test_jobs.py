@@ -115,20 +115,27 @@ def _split_landing(spark, df, folder, key):
     return folder
 
 
+def _land_quotes(spark, quotes):
+    """Quote rows landed week by week, so that they wait for the codes of their day."""
+    named = quotes.withColumn("landing", F.date_trunc("week", "date"))
+    return _split_landing(spark, named, tempfile.mkdtemp(prefix="quotes-") + "/in", "landing") + "/*"
+
+
 def test_stream_daily_updates_matches_batch_and_survives_restart(spark, sf001):
     landed = Landed(spark, sf001)
     wh = fresh(spark)
     jobs.init_warehouse(spark, landed.day_files, wh)
     landing = _split_landing(spark, landed.snapshot_codes, tempfile.mkdtemp(prefix="codes-") + "/in", "date")
+    quotes = _land_quotes(spark, landed.snapshot_quotes)
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
     inputs = [f"{landing}/{d}" for d in sorted(os.listdir(landing))]
     assert len(inputs) > 3
-    stream_daily_updates(spark, landing + "/*", landed.snapshot_quotes, wh, ckpt)
+    stream_daily_updates(spark, landing + "/*", quotes, wh, ckpt)
     got = rows(appended_rows(wh), BARS)
     want = rows(q.merge_daily_snapshots(spark, sf001), BARS)
     assert_multiset_match(got, want, BARS)
     # A restart over the same landing and checkpoint appends nothing more.
-    stream_daily_updates(spark, landing + "/*", landed.snapshot_quotes, wh, ckpt)
+    stream_daily_updates(spark, landing + "/*", quotes, wh, ckpt)
     assert appended_rows(wh).count() == len(want)
 
 
@@ -228,6 +235,7 @@ def test_stream_daily_updates_recovers_from_a_failed_batch(spark, sf001, monkeyp
     wh = fresh(spark)
     jobs.init_warehouse(spark, landed.day_files, wh)
     landing = _split_landing(spark, landed.snapshot_codes, tempfile.mkdtemp(prefix="codes-") + "/in", "date")
+    quotes = _land_quotes(spark, landed.snapshot_quotes)
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
     real = du.append_new_bars
     calls = []
@@ -241,9 +249,9 @@ def test_stream_daily_updates_recovers_from_a_failed_batch(spark, sf001, monkeyp
 
     monkeypatch.setattr(du, "append_new_bars", crash_after_appending)
     with pytest.raises(Exception):
-        du.stream_daily_updates(spark, landing + "/*", landed.snapshot_quotes, wh, ckpt)
+        du.stream_daily_updates(spark, landing + "/*", quotes, wh, ckpt)
     monkeypatch.setattr(du, "append_new_bars", real)
-    du.stream_daily_updates(spark, landing + "/*", landed.snapshot_quotes, wh, ckpt)
+    du.stream_daily_updates(spark, landing + "/*", quotes, wh, ckpt)
     got = rows(appended_rows(wh), BARS)
     want = rows(q.merge_daily_snapshots(spark, sf001), BARS)
     assert_multiset_match(got, want, BARS)
