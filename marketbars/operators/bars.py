@@ -61,6 +61,20 @@ def first_per_day(bars: DataFrame) -> DataFrame:
     return first.select("symbol", "date", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
+def bar_corrections(package: DataFrame, stored: DataFrame) -> DataFrame:
+    """Bars of ``package`` that ``stored`` lacks (``change`` is added) or holds with other
+    values (changed), with the package's values and load order.
+
+    The first record of each (symbol, date) counts on both sides. The aggregates that find
+    them leave both sides dealt by the key of the join.
+    """
+    before = first_per_day(stored).select("symbol", "date", F.struct(*VALUE_COLUMNS).alias("_before"))
+    compared = first_per_day(package).join(before, ["symbol", "date"], "left")
+    change = F.when(F.col("_before").isNull(), "added").when(
+        ~F.struct(*VALUE_COLUMNS).eqNullSafe(F.col("_before")), "changed")
+    return compared.withColumn("change", change).where(F.col("change").isNotNull()).drop("_before")
+
+
 def filter_equals(df: DataFrame, conditions: Mapping[str, Any] | None = None) -> DataFrame:
     """Rows where every given column equals its value; no conditions keeps all rows.
 

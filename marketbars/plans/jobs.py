@@ -1,4 +1,4 @@
-"""Warehouse jobs: full load, daily refresh and minute-bar update.
+"""Warehouse jobs: full load, daily refresh, repair, and minute-bar update and import.
 
 Each job reads the warehouse's committed state, computes with Spark, and commits
 each table with the warehouse's marker, so a failed run leaves every table
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.dates import ntz_literal
 from marketbars.operators.actions import decode_action_records
-from marketbars.operators.bars import BAR_COLUMNS, build_symbol_class, distinct_bars, expand_copies, of_class
+from marketbars.operators.bars import (
+    BAR_COLUMNS, VALUE_COLUMNS, bar_corrections, build_symbol_class, distinct_bars, expand_copies, of_class,
+)
 from marketbars.operators.calendar import freshness_report
 from marketbars.operators.listings import build_block_info, build_block_members, build_symbol_names
 from marketbars.operators.metrics import basics_of, daily_metrics, factors_of
@@ -29,13 +31,14 @@ from marketbars.operators.analytics import bar_quality
 from marketbars.operators.views import publish_views
 from marketbars.operators.ticks import clean_ticks, quarantined_ticks, ticks_to_minute_bars
 from marketbars.sinks.warehouse import Warehouse
-from marketbars.sources.bar_files import read_daily_bars
+from marketbars.sources.bar_files import check_lengths, read_daily_bars, read_minute_bars
 from marketbars.sources.holidays import parse_holiday_lines
 
 log = logging.getLogger(__name__)
 
 MINUTE_BACKLOG_LIMIT = 30
 REFRESH = "refresh"
+REPAIR = "repair"
 
 
 class BacklogError(RuntimeError):
@@ -192,6 +195,43 @@ def daily_refresh(spark: SparkSession, inputs: RefreshInputs, warehouse: Warehou
     return report
 
 
+def repair_daily_bars(day_files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Correct the stored daily bars by a full history package, and return the corrections
+    (see ``bar_corrections``).
+
+    A corrected day holds the package's bar alone; all other stored rows stay. Classes,
+    basics and factors follow from the corrected bars. The bars change in one swap, so a
+    repair that fails before it changes nothing, and one lost after it is completed by the
+    next run, which finds nothing to correct.
+    """
+    warehouse.check_version(loaded=True)
+    stored = warehouse.read("raw_kline_daily")
+    package = read_daily_bars(day_files).select(*BAR_COLUMNS, F.col("record").alias("load_order"))
+    stage = f"{warehouse.root}/_staging/repair-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    bar_corrections(package, stored).write.mode("errorifexists").parquet(stage)
+    corrections = warehouse.spark.read.parquet(stage)
+
+    def correct_bars() -> None:
+        kept = stored.join(corrections.select("symbol", "date"), ["symbol", "date"], "left_anti")
+        warehouse.replace("raw_kline_daily", kept.unionByName(corrections.drop("change")))
+
+    tasks = {
+        "bars": correct_bars,
+        "classes": lambda: warehouse.replace("raw_symbol_class", build_symbol_class(warehouse.read("raw_kline_daily"))),
+        "basics_and_factors": lambda: store_basics_and_factors(warehouse),
+    }
+    if corrections.isEmpty():
+        todo = [name for name in warehouse.open_tasks(REPAIR) if name != "bars"]
+    else:
+        todo = list(tasks)
+        warehouse.plan_tasks(REPAIR, todo)
+    for name in todo:
+        tasks[name]()
+        warehouse.finish_task(REPAIR, name)
+    publish_price_views(warehouse)
+    return corrections.select("symbol", "date", "change", *VALUE_COLUMNS)
+
+
 def _refresh_tasks(inputs: RefreshInputs, warehouse: Warehouse, plan: dict, today: dt.date) -> dict[str, RefreshTask]:
     """All tasks of a refresh in dependency order."""
     some = any(plan[name] for name in ("need_daily", "need_gbbq", "need_holidays", "need_basic", "need_factor"))
@@ -249,6 +289,27 @@ def update_minute_bars(ticks: DataFrame, warehouse: Warehouse, today: dt.date) -
     return todo
 
 
+def import_minute_files(files: DataFrame, warehouse: Warehouse) -> int:
+    """Append the bars of landed minute files for each symbol's days of which the minute
+    table has no bar; returns how many.
+
+    Days that are stored in part are not topped up. A file that is no whole number of
+    records fails the import before anything is written, and files that landed twice
+    count once.
+    """
+    check_lengths(files, ".01")
+    day = F.to_date("datetime").alias("day")
+    stored_days = warehouse.read("raw_kline_1min").select("symbol", day).distinct()
+    bars = read_minute_bars(files).distinct().select("*", day)
+    stage = f"{warehouse.root}/_staging/minutes-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    bars.join(stored_days, ["symbol", "day"], "left_anti").drop("day").write.mode("errorifexists").parquet(stage)
+    staged = warehouse.spark.read.parquet(stage)
+    count = staged.count()
+    if count:
+        warehouse.append("raw_kline_1min", staged)
+    return count
+
+
 def quarantine_ticks(ticks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the tick quarantine with the ticks missing a price or a volume
     (once per seq) and return the validated ticks."""

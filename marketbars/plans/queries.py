@@ -38,6 +38,7 @@ from marketbars.sinks.warehouse import Warehouse
 from marketbars.sources.csv_files import read_table_csv, write_table_csv
 from marketbars.streaming import daily_updates
 from marketbars.streaming.minute_bars import MinuteBarStream
+from marketbars.streaming.price_alerts import PriceAlertStream
 from marketbars.sources.bar_files import scan_bar_files as _scan_bar_files
 from marketbars.sources.holidays import parse_holiday_lines
 
@@ -677,6 +678,14 @@ def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("raw_kline_1min")
 
 
+def stream_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The tick table as a stream: stretches in which a price moved 3 % within five minutes."""
+    wh = _fresh_warehouse(spark, "stream-alerts")
+    PriceAlertStream(spark, wh, scratch_path(spark, "stream-alerts-checkpoint")).run(
+        root, complete=True, file_filter="ticks.parquet")
+    return wh.read("price_alerts")
+
+
 def write_day_files(spark: SparkSession, root: str) -> DataFrame:
     """Bytes that the daily snapshot update appends to each symbol's .day file."""
     d = _derived(spark, root)

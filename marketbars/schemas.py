@@ -79,6 +79,9 @@ MEMBER_LISTINGS = _schema("block_code string, market int, code string")
 
 TICK_QUARANTINE = _schema("symbol string, ts timestamp_ntz, seq bigint, price double, volume bigint")
 BAR_QUARANTINE = T.StructType(DAILY_BARS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()), True)])
+PRICE_ALERTS = _schema(
+    "symbol string, started timestamp_ntz, ended timestamp_ntz, ticks bigint, max_rise double, max_fall double"
+)
 
 # Warehouse tables: name -> (schema, sort key, date column).
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...], str | None]] = {
@@ -95,6 +98,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...], str | None]] = {
     "_meta": (META, ("key",), None),
     "quarantine_ticks": (TICK_QUARANTINE, ("symbol", "ts"), "ts"),
     "quarantine_daily": (BAR_QUARANTINE, ("symbol", "date"), "date"),
+    "price_alerts": (PRICE_ALERTS, ("symbol", "started"), "started"),
 }
 
 LANDED: dict[str, T.StructType] = {

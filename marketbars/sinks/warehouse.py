@@ -150,6 +150,15 @@ class Warehouse:
     def finish_task(self, job: str, task: str) -> None:
         self._put(f"{self._children(f'{self.root}/_jobs/{job}', _RUN)[-1][1]}/{task}.done")
 
+    # -- notes of streams ----------------------------------------------------
+    def note(self, name: str) -> str:
+        """The text last set under ``name``, empty without one."""
+        path = f"{self.root}/_notes/{name}"
+        return self._text(path) if self._fs.exists(self._Path(path)) else ""
+
+    def set_note(self, name: str, text: str) -> None:
+        self._put(f"{self.root}/_notes/{name}", text)
+
     # -- writes --------------------------------------------------------------
     def _write(self, df: DataFrame, table: str, folder: str) -> dict:
         """Writes the rows and returns their summary."""

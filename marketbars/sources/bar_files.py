@@ -76,6 +76,15 @@ def scan_bar_files(files: DataFrame, suffix: str = ".day") -> DataFrame:
     return listed.select("path", checked.alias("symbol"))
 
 
+def check_lengths(files: DataFrame, suffix: str) -> None:
+    """Raises a ValueError when a listed file is not a whole number of records."""
+    length = F.col("length") if "length" in files.columns else F.octet_length("content")
+    listed = files.where(F.col("path").endswith(suffix) & file_stem(F.col("path"), suffix).rlike(SYMBOL_PATTERN))
+    bad = listed.where(length % RECORD_BYTES != 0).select("path").first()
+    if bad:
+        raise ValueError(f"bar file length is not a multiple of {RECORD_BYTES}: {bad['path']}")
+
+
 def _records_of_batch(batch: pa.RecordBatch, layout: np.dtype) -> pa.RecordBatch:
     symbols = batch.column("symbol")
     content = batch.column("content")

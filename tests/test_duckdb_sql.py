@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from helpers import assert_multiset_match
-from marketbars.operators import actions, listings, order_flow, snapshots, ticks
+from marketbars.operators import actions, listings, order_flow, price_alerts, snapshots, ticks
 from marketbars.plans import queries as q
 from marketbars.schemas import LANDED
 from marketbars.sources import holidays
@@ -17,6 +17,7 @@ CASES = {
     "clean_ticks": (q.clean_ticks, ticks.CLEAN_TICKS_SQL),
     "ticks_to_minute_bars": (q.ticks_to_minute_bars, ticks.MINUTE_BARS_SQL),
     "order_flow_imbalance": (q.order_flow_imbalance, order_flow.ORDER_FLOW_SQL),
+    "stream_price_alerts": (q.stream_price_alerts, price_alerts.PRICE_ALERTS_SQL),
     "minute_bars_5min": (q.minute_bars_5min, ticks.FIVE_MINUTE_BARS_SQL),
     "tick_daily_vwap": (q.tick_daily_vwap, ticks.TICK_DAILY_VWAP_SQL),
     "intraday_volume_profile": (q.intraday_volume_profile, ticks.INTRADAY_VOLUME_PROFILE_SQL),
